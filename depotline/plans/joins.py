@@ -1,0 +1,66 @@
+"""Joins that stay balanced when a few keys hold a large share of the rows.
+
+A left join of a large fact to a dimension keyed by the join key sends all
+rows of one key to one task.  When a single product holds a tenth (or a
+third) of all order lines, that task dominates the stage.  ``salted_left_join``
+finds the most frequent keys with one cheap aggregate, splits each hot key's
+fact rows into several salted sub-keys by a deterministic hash of the row,
+and replicates only the hot dimension rows once per sub-key.  Cold keys join
+unchanged.  The hot-key list is capped (``top_keys`` rows), so it is safe to
+broadcast.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from depotline.config import DEFAULT_SKEW, SkewPolicy
+
+_SALT = "_salt"
+_SPLITS = "_splits"
+
+
+def hot_keys(fact: DataFrame, key: str, policy: SkewPolicy) -> DataFrame:
+    """At most ``policy.top_keys`` keys with at least ``policy.min_rows`` rows,
+    with the number of sub-keys each should be split into."""
+    counts = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    top = counts.where(F.col("_rows") >= policy.min_rows).orderBy(F.col("_rows").desc(), F.col(key)).limit(
+        policy.top_keys
+    )
+    splits = F.least(
+        F.lit(policy.max_splits).cast("bigint"),
+        F.ceil(F.col("_rows") / F.lit(policy.rows_per_split)).cast("bigint"),
+    )
+    return top.select(key, F.greatest(F.lit(1).cast("bigint"), splits).alias(_SPLITS))
+
+
+def salted_left_join(
+    fact: DataFrame,
+    dim: DataFrame,
+    key: str,
+    policy: SkewPolicy = DEFAULT_SKEW,
+    salt_columns: list[str] | None = None,
+) -> DataFrame:
+    """``fact LEFT JOIN dim USING (key)`` with hot keys split across tasks.
+
+    ``dim`` must hold at most one row per key.  ``salt_columns`` are the fact
+    columns hashed to pick a sub-key (default: all fact columns); the hash is
+    deterministic, so a recomputed task produces the same rows.
+    """
+    if not policy.enabled:
+        return fact.join(dim, key, "left")
+    hot = F.broadcast(hot_keys(fact, key, policy))
+    cols = salt_columns or fact.columns
+    salted_fact = fact.join(hot, key, "left").withColumn(
+        _SALT,
+        F.when(
+            F.col(_SPLITS).isNotNull(),
+            F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.col(_SPLITS)),
+        ).otherwise(F.lit(0).cast("bigint")),
+    ).drop(_SPLITS)
+    salted_dim = dim.join(hot, key, "left").withColumn(
+        _SALT,
+        F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce(F.col(_SPLITS), F.lit(1).cast("bigint")) - 1)),
+    ).drop(_SPLITS)
+    return salted_fact.join(salted_dim, [key, _SALT], "left").drop(_SALT)
