@@ -21,11 +21,14 @@ from depotline.functions.expr import (
 )
 from depotline.sources.readers import is_status
 
-DELIVERED = is_status("Delivered")
+
+def is_delivered():
+    """Rows whose OrderStatus is exactly 'Delivered'."""
+    return is_status("Delivered")
 
 
 def delivered(orders: DataFrame) -> DataFrame:
-    return orders.where(DELIVERED)
+    return orders.where(is_delivered())
 
 
 def delivery_totals(orders: DataFrame) -> DataFrame:
@@ -35,22 +38,22 @@ def delivery_totals(orders: DataFrame) -> DataFrame:
     data add up to the totals of the whole – the streaming job keeps them
     as running state.
     """
-    lead = F.when(DELIVERED, F.col("LeadTime"))
+    lead = F.when(is_delivered(), F.col("LeadTime"))
     return orders.agg(*delivery_total_columns(lead))
 
 
 def delivery_total_columns(lead=None):
-    lead = F.when(DELIVERED, F.col("LeadTime")) if lead is None else lead
+    lead = F.when(is_delivered(), F.col("LeadTime")) if lead is None else lead
     return [
         F.count(F.lit(1)).alias("rows"),
-        count_where(DELIVERED).alias("delivered"),
+        count_where(is_delivered()).alias("delivered"),
         count_where(is_status("Cancelled")).alias("cancelled"),
         count_where(is_status("In Transit")).alias("in_transit"),
-        count_where(DELIVERED & F.col("OnTime")).alias("on_time"),
+        count_where(is_delivered() & F.col("OnTime")).alias("on_time"),
         F.coalesce(F.sum(lead.cast("double")), F.lit(0.0)).alias("lead_sum"),
         F.count(lead).alias("lead_n"),
-        sum_or_zero(F.when(DELIVERED, F.col("QuantityReceived"))).alias("received"),
-        sum_or_zero(F.when(DELIVERED, F.col("DefectQuantity"))).alias("defects"),
+        sum_or_zero(F.when(is_delivered(), F.col("QuantityReceived"))).alias("received"),
+        sum_or_zero(F.when(is_delivered(), F.col("DefectQuantity"))).alias("defects"),
     ]
 
 
@@ -79,7 +82,7 @@ def delivery_kpis(orders: DataFrame) -> DataFrame:
 def otd_percent(orders: DataFrame) -> DataFrame:
     """One row: OTDPercent over delivered rows (0 without delivered rows)."""
     return orders.agg(
-        (ratio_or_zero(count_where(DELIVERED & F.col("OnTime")), count_where(DELIVERED)) * 100).alias("OTDPercent")
+        (ratio_or_zero(count_where(is_delivered() & F.col("OnTime")), count_where(is_delivered())) * 100).alias("OTDPercent")
     )
 
 
@@ -101,8 +104,8 @@ def otd_gauge(orders: DataFrame, high: float | None = None, low: float | None =
 def delivery_reliability(orders: DataFrame) -> DataFrame:
     """Two rows: delivered rows on time, and the other delivered rows."""
     counts = orders.agg(
-        count_where(DELIVERED & F.col("OnTime")).alias("on_time"),
-        count_where(DELIVERED & ~F.col("OnTime")).alias("late"),
+        count_where(is_delivered() & F.col("OnTime")).alias("on_time"),
+        count_where(is_delivered() & ~F.col("OnTime")).alias("late"),
     )
     return counts.select(
         F.inline(
@@ -116,9 +119,9 @@ def delivery_reliability(orders: DataFrame) -> DataFrame:
 
 def quality_totals(orders: DataFrame) -> DataFrame:
     return orders.agg(
-        sum_or_zero(F.when(DELIVERED, F.col("QuantityReceived"))).alias("q_received"),
-        sum_or_zero(F.when(DELIVERED, F.col("DefectQuantity"))).alias("q_defects"),
-        count_where(DELIVERED).alias("q_rows"),
+        sum_or_zero(F.when(is_delivered(), F.col("QuantityReceived"))).alias("q_received"),
+        sum_or_zero(F.when(is_delivered(), F.col("DefectQuantity"))).alias("q_defects"),
+        count_where(is_delivered()).alias("q_rows"),
     )
 
 
@@ -150,7 +153,7 @@ def monthly_sales(orders: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> D
     The target window runs over the monthly result (one row per month).
     """
     months = (
-        orders.where(DELIVERED & F.col("OrderDate").isNotNull())
+        orders.where(is_delivered() & F.col("OrderDate").isNotNull())
         .groupBy(month_text("OrderDate").alias("OrderMonth"))
         .agg(F.sum("QuantityReceived").alias("QuantityReceived"))
     )
@@ -167,7 +170,7 @@ def monthly_sales(orders: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> D
 def monthly_lead_time(orders: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Mean lead time per order month against the target."""
     return (
-        orders.where(DELIVERED & F.col("OrderDate").isNotNull())
+        orders.where(is_delivered() & F.col("OrderDate").isNotNull())
         .groupBy(month_text("OrderDate").alias("OrderMonth"))
         .agg(mean("LeadTime").alias("AvgLeadTime"))
         .withColumn("TargetDays", F.lit(settings.lead_time_target_days).cast("int"))
@@ -177,7 +180,7 @@ def monthly_lead_time(orders: DataFrame, settings: Settings = DEFAULT_SETTINGS)
 def carrier_audit(orders: DataFrame) -> DataFrame:
     """Per carrier over delivered rows: deliveries, lead time, delay, damage."""
     return (
-        orders.where(DELIVERED & F.col("CarrierName").isNotNull())
+        orders.where(is_delivered() & F.col("CarrierName").isNotNull())
         .groupBy("CarrierName")
         .agg(
             F.count(F.lit(1)).alias("Deliveries"),
@@ -192,7 +195,7 @@ def carrier_audit(orders: DataFrame) -> DataFrame:
 
 def late_deliveries(orders: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Delivered rows that arrived more than ``late_after_days`` late."""
-    return orders.where(DELIVERED & (F.col("Delay") > settings.late_after_days)).select(
+    return orders.where(is_delivered() & (F.col("Delay") > settings.late_after_days)).select(
         "OrderID", "SupplierName", "ProductName", "ExpectedDeliveryDate", "ActualDeliveryDate", "Delay"
     )
 

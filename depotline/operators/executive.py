@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from depotline.config import DEFAULT_SETTINGS, Settings
 from depotline.functions.expr import count_where, mean_or_zero, ratio_or_zero, sum_or_zero
-from depotline.operators.delivery import DELIVERED, ribbon_quality, summary_quality
+from depotline.operators.delivery import is_delivered, ribbon_quality, summary_quality
 from depotline.operators.finance import profit_by_product, sales_by_product
 from depotline.operators.inventory import health_status, inventory_kpis
 from depotline.operators.supplier import supplier_scorecard, supplier_summary
@@ -21,17 +21,17 @@ from depotline.plans.facts import VALUE_TYPE
 
 def _order_figures(orders: DataFrame) -> DataFrame:
     """All one-row order figures used by the summaries, in one pass."""
-    received = F.when(DELIVERED, F.col("QuantityReceived"))
+    received = F.when(is_delivered(), F.col("QuantityReceived"))
     return orders.agg(
         F.count_distinct("OrderID").alias("distinct_orders"),
         F.coalesce(F.sum("ShippingCost"), F.lit(0)).cast(VALUE_TYPE).alias("freight"),
         F.coalesce(F.sum("Revenue"), F.lit(0)).cast(VALUE_TYPE).alias("revenue"),
         F.coalesce(F.sum("Profit"), F.lit(0)).cast(VALUE_TYPE).alias("profit"),
-        count_where(DELIVERED).alias("delivered"),
-        count_where(DELIVERED & F.col("OnTime")).alias("on_time"),
-        mean_or_zero(F.when(DELIVERED, F.col("LeadTime"))).alias("lead"),
+        count_where(is_delivered()).alias("delivered"),
+        count_where(is_delivered() & F.col("OnTime")).alias("on_time"),
+        mean_or_zero(F.when(is_delivered(), F.col("LeadTime"))).alias("lead"),
         sum_or_zero(received).alias("received"),
-        sum_or_zero(F.when(DELIVERED, F.col("DefectQuantity"))).alias("defects"),
+        sum_or_zero(F.when(is_delivered(), F.col("DefectQuantity"))).alias("defects"),
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotline.functions.expr import mean_or_zero, sum_or_zero
-from depotline.operators.delivery import DELIVERED
+from depotline.operators.delivery import is_delivered
 from depotline.plans.facts import VALUE_TYPE
 from depotline.plans.ranking import number_rows
 
@@ -19,16 +19,16 @@ from depotline.plans.ranking import number_rows
 def financial_kpis(orders: DataFrame) -> DataFrame:
     """Units sold, revenue, profit, distinct orders, average delivery time."""
     return orders.agg(
-        sum_or_zero(F.when(DELIVERED, F.col("QuantityReceived"))).alias("GadgetsSold"),
+        sum_or_zero(F.when(is_delivered(), F.col("QuantityReceived"))).alias("GadgetsSold"),
         sum_or_zero("Revenue", VALUE_TYPE).cast(VALUE_TYPE).alias("Revenue"),
         sum_or_zero("Profit", VALUE_TYPE).cast(VALUE_TYPE).alias("Profit"),
         F.count_distinct("OrderID").alias("Orders"),
-        mean_or_zero(F.when(DELIVERED, F.col("LeadTime"))).alias("AvgDeliveryTime"),
+        mean_or_zero(F.when(is_delivered(), F.col("LeadTime"))).alias("AvgDeliveryTime"),
     )
 
 
 def _delivered_by(orders: DataFrame, key: str) -> DataFrame:
-    return orders.where(DELIVERED & F.col(key).isNotNull()).groupBy(key)
+    return orders.where(is_delivered() & F.col(key).isNotNull()).groupBy(key)
 
 
 def sales_by_product(orders: DataFrame) -> DataFrame:

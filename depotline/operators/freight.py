@@ -23,13 +23,11 @@ from depotline.functions.expr import (
     ratio_or_zero,
     sum_or_zero,
 )
-from depotline.operators.delivery import DELIVERED
+from depotline.operators.delivery import is_delivered
 from depotline.plans.ranking import number_small
 
-COST = F.col("ShippingCost")
-MILES = F.col("DistanceMiles")
-AIR = F.coalesce(F.col("TransitMode") == "Air", F.lit(False))
-ROAD = F.coalesce(F.col("TransitMode") == "Road", F.lit(False))
+def _mode_is(mode: str) -> F.Column:
+    return F.coalesce(F.col("TransitMode") == mode, F.lit(False))
 
 
 def _dsum(c) -> F.Column:
@@ -41,10 +39,10 @@ def transport_kpis(orders: DataFrame, settings: Settings = DEFAULT_SETTINGS) ->
     """Freight cost, fuel share, shipments, units, distance, unit costs, transit."""
     transit = F.col("TransitDays")
     base = orders.agg(
-        _dsum(COST).alias("TotalCost"),
+        _dsum(F.col("ShippingCost")).alias("TotalCost"),
         F.count_distinct("OrderID").alias("Shipments"),
         sum_or_zero("UnitsForCost").alias("Units"),
-        _dsum(MILES).alias("Distance"),
+        _dsum(F.col("DistanceMiles")).alias("Distance"),
         mean_or_zero(F.when(transit >= 0, transit)).alias("AvgTransitDays"),
     )
     c = F.col
@@ -64,8 +62,8 @@ def transport_kpis(orders: DataFrame, settings: Settings = DEFAULT_SETTINGS) ->
 def freight_summary(orders: DataFrame) -> DataFrame:
     """Cost, distance, shipments, cost per shipment and per mile."""
     base = orders.agg(
-        _dsum(COST).alias("TotalCost"),
-        _dsum(MILES).alias("TotalDistance"),
+        _dsum(F.col("ShippingCost")).alias("TotalCost"),
+        _dsum(F.col("DistanceMiles")).alias("TotalDistance"),
         F.count_distinct("OrderID").alias("Shipments"),
     )
     c = F.col
@@ -84,14 +82,14 @@ def freight_savings(orders: DataFrame, permissive: bool = False) -> DataFrame:
     Strict (control tower): the cost gap counts only when both modes occur.
     Permissive (delivery page): a missing mode's mean cost counts as 0.
     """
-    d = orders.where(DELIVERED)
+    d = orders.where(is_delivered())
     base = d.agg(
-        F.sum(F.when(AIR, COST)).alias("air_sum"),
-        count_where(AIR).alias("air_n"),
-        F.sum(F.when(ROAD, COST)).alias("road_sum"),
-        count_where(ROAD).alias("road_n"),
-        count_where(AIR & (F.col("Delay") <= 0)).alias("NonUrgentAir"),
-        _dsum(COST).alias("ActualSpend"),
+        F.sum(F.when(_mode_is("Air"), F.col("ShippingCost"))).alias("air_sum"),
+        count_where(_mode_is("Air")).alias("air_n"),
+        F.sum(F.when(_mode_is("Road"), F.col("ShippingCost"))).alias("road_sum"),
+        count_where(_mode_is("Road")).alias("road_n"),
+        count_where(_mode_is("Air") & (F.col("Delay") <= 0)).alias("NonUrgentAir"),
+        _dsum(F.col("ShippingCost")).alias("ActualSpend"),
     )
     c = F.col
     air = F.when(c("air_n") > 0, c("air_sum").cast("double") / c("air_n"))
@@ -118,7 +116,7 @@ def _by_ship_month(orders: DataFrame) -> DataFrame:
 
 
 def monthly_freight(orders: DataFrame) -> DataFrame:
-    return _by_ship_month(orders).agg(_dsum(COST).alias("TransportationCost"))
+    return _by_ship_month(orders).agg(_dsum(F.col("ShippingCost")).alias("TransportationCost"))
 
 
 def _rate(settings: Settings):
@@ -128,7 +126,7 @@ def _rate(settings: Settings):
 def monthly_freight_variance(orders: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Per ship month: actual cost, distance, per-mile budget and variance."""
     rate = _rate(settings)
-    months = _by_ship_month(orders).agg(F.sum(COST).alias("cost"), F.sum(MILES).alias("miles"))
+    months = _by_ship_month(orders).agg(F.sum(F.col("ShippingCost")).alias("cost"), F.sum(F.col("DistanceMiles")).alias("miles"))
     expected = F.col("miles") * rate
     return months.select(
         "Month",
@@ -144,7 +142,7 @@ def freight_variance_total(orders: DataFrame, settings: Settings = DEFAULT_SETTI
     rate = _rate(settings)
     shipped = F.col("ShipDate").isNotNull()
     total = orders.agg(
-        F.coalesce(F.sum(F.when(shipped, COST - MILES * rate)), F.lit(0)).cast("double").alias("TotalVariance")
+        F.coalesce(F.sum(F.when(shipped, F.col("ShippingCost") - F.col("DistanceMiles") * rate)), F.lit(0)).cast("double").alias("TotalVariance")
     )
     return total.select(
         "TotalVariance",
@@ -160,21 +158,21 @@ def _by(orders: DataFrame, *keys: str):
 
 
 def freight_by_hub(orders: DataFrame) -> DataFrame:
-    return _by(orders, "WarehouseLocation").agg(_dsum(COST).alias("ShippingCost"))
+    return _by(orders, "WarehouseLocation").agg(_dsum(F.col("ShippingCost")).alias("ShippingCost"))
 
 
 def freight_by_mode(orders: DataFrame) -> DataFrame:
     """Shipment lines (rows), cost and distance per transit mode."""
     return _by(orders, "TransitMode").agg(
         F.count(F.lit(1)).alias("Shipments"),
-        _dsum(COST).alias("TotalShippingCost"),
-        _dsum(MILES).alias("TotalDistance"),
+        _dsum(F.col("ShippingCost")).alias("TotalShippingCost"),
+        _dsum(F.col("DistanceMiles")).alias("TotalDistance"),
     )
 
 
 def mode_freight_ranking(orders: DataFrame) -> DataFrame:
     grouped = _by(orders, "TransitMode").agg(
-        F.count_distinct("OrderID").alias("Shipments"), _dsum(COST).alias("FreightCost")
+        F.count_distinct("OrderID").alias("Shipments"), _dsum(F.col("ShippingCost")).alias("FreightCost")
     )
     ranked = number_small(grouped, [F.col("FreightCost").desc(), F.col("TransitMode").asc()], "Rank")
     return ranked.select("Rank", "TransitMode", "Shipments", "FreightCost")
@@ -183,8 +181,8 @@ def mode_freight_ranking(orders: DataFrame) -> DataFrame:
 def carrier_freight_ranking(orders: DataFrame) -> DataFrame:
     grouped = _by(orders, "CarrierName").agg(
         F.count_distinct("OrderID").alias("Shipments"),
-        _dsum(COST).alias("FreightCost"),
-        _dsum(MILES).alias("Distance"),
+        _dsum(F.col("ShippingCost")).alias("FreightCost"),
+        _dsum(F.col("DistanceMiles")).alias("Distance"),
     )
     ranked = number_small(grouped, [F.col("FreightCost").desc(), F.col("CarrierName").asc()], "Rank")
     return ranked.select("Rank", "CarrierName", "Shipments", "FreightCost", "Distance")
@@ -194,8 +192,8 @@ def mode_efficiency(orders: DataFrame) -> DataFrame:
     """Per mode: distinct orders, cost, distance, transit days, unit costs."""
     grouped = _by(orders, "TransitMode").agg(
         F.count_distinct("OrderID").alias("Shipments"),
-        _dsum(COST).alias("TotalCost"),
-        _dsum(MILES).alias("TotalDistance"),
+        _dsum(F.col("ShippingCost")).alias("TotalCost"),
+        _dsum(F.col("DistanceMiles")).alias("TotalDistance"),
         mean("TransitDays").alias("AvgTransitDays"),
     )
     return grouped.select(
@@ -222,7 +220,7 @@ def carrier_mode_cost(orders: DataFrame) -> DataFrame:
     """Per (mode, carrier): distinct orders, total and mean cost, ranked."""
     grouped = _by(orders, "TransitMode", "CarrierName").agg(
         F.count_distinct("OrderID").alias("Shipments"),
-        F.sum(COST).alias("cost"),
+        F.sum(F.col("ShippingCost")).alias("cost"),
         F.count(F.lit(1)).alias("rows"),
     )
     shaped = grouped.select(
@@ -243,8 +241,8 @@ def route_performance(orders: DataFrame, settings: Settings = DEFAULT_SETTINGS)
     grouped = _by(orders, "WarehouseLocation", "TransitMode").agg(
         F.count(F.lit(1)).alias("TotalShipments"),
         mean("TransitDays").alias("AvgTransitTime"),
-        _dsum(MILES).alias("TotalDistance"),
-        _dsum(COST).alias("TotalCost"),
+        _dsum(F.col("DistanceMiles")).alias("TotalDistance"),
+        _dsum(F.col("ShippingCost")).alias("TotalCost"),
         count_where(F.col("OnTime")).cast("bigint").alias("OnTimeCount"),
         count_where(F.col("Delay") > settings.late_after_days).cast("bigint").alias("DelayedShipments"),
     )
@@ -269,12 +267,12 @@ def hub_map(orders: DataFrame, hubs: DataFrame, variant: str = "inner", settings
     hub_cols = hubs.select("Warehouse", "Region", "lat", "lon")
     if variant == "inner":
         groups = _by(orders, "WarehouseLocation").agg(
-            _dsum(COST).alias("Cost"), F.count(F.lit(1)).alias("Shipments")
+            _dsum(F.col("ShippingCost")).alias("Cost"), F.count(F.lit(1)).alias("Shipments")
         )
         joined = hub_cols.join(groups, hub_cols["Warehouse"] == groups["WarehouseLocation"], "inner")
         return joined.select("Warehouse", "Region", "lat", "lon", "Cost", "Shipments")
     groups = _by(orders, "WarehouseLocation").agg(
-        _dsum(COST).alias("Cost"), F.count_distinct("OrderID").alias("Shipments")
+        _dsum(F.col("ShippingCost")).alias("Cost"), F.count_distinct("OrderID").alias("Shipments")
     )
     joined = hub_cols.join(groups, hub_cols["Warehouse"] == groups["WarehouseLocation"], "left")
     shipments = F.coalesce(F.col("Shipments"), F.lit(settings.hub_missing_shipments).cast("bigint"))
@@ -291,9 +289,9 @@ def hub_map(orders: DataFrame, hubs: DataFrame, variant: str = "inner", settings
 def air_vs_road(orders: DataFrame) -> DataFrame:
     """Mean cost and transit days of Air and Road, only when both occur."""
     grouped = (
-        orders.where(AIR | ROAD)
+        orders.where(_mode_is("Air") | _mode_is("Road"))
         .groupBy(F.col("TransitMode").alias("Mode"))
-        .agg(mean(COST).alias("AverageCost"), mean("TransitDays").alias("AverageTransitDays"))
+        .agg(mean(F.col("ShippingCost")).alias("AverageCost"), mean("TransitDays").alias("AverageTransitDays"))
     )
     # At most two groups: counting them over the result is a two-row window.
     both = F.count(F.lit(1)).over(Window.partitionBy())
@@ -307,12 +305,12 @@ def mode_recommendation_by_category(orders: DataFrame) -> DataFrame:
     """
     transit = F.col("TransitDays")
     grouped = _by(orders, "Category").agg(
-        count_where(AIR).alias("air_n"),
-        count_where(ROAD).alias("road_n"),
-        F.sum(F.when(AIR, COST)).alias("air_cost"),
-        F.sum(F.when(ROAD, COST)).alias("road_cost"),
-        mean(F.when(AIR, transit)).alias("AirTransitDays"),
-        mean(F.when(ROAD, transit)).alias("RoadTransitDays"),
+        count_where(_mode_is("Air")).alias("air_n"),
+        count_where(_mode_is("Road")).alias("road_n"),
+        F.sum(F.when(_mode_is("Air"), F.col("ShippingCost"))).alias("air_cost"),
+        F.sum(F.when(_mode_is("Road"), F.col("ShippingCost"))).alias("road_cost"),
+        mean(F.when(_mode_is("Air"), transit)).alias("AirTransitDays"),
+        mean(F.when(_mode_is("Road"), transit)).alias("RoadTransitDays"),
     )
     c = F.col
     both = grouped.where((c("air_n") > 0) & (c("road_n") > 0))
@@ -335,7 +333,7 @@ def mode_recommendation_by_category(orders: DataFrame) -> DataFrame:
 
 def carrier_mode_recommendation(orders: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Per (carrier, mode) over delivered rows: damage, delay and routing advice."""
-    grouped = _by(orders.where(DELIVERED), "CarrierName", "TransitMode").agg(
+    grouped = _by(orders.where(is_delivered()), "CarrierName", "TransitMode").agg(
         F.count(F.lit(1)).alias("Deliveries"),
         mean("LeadTime").alias("AvgLeadTime"),
         mean("Delay").alias("AvgDelay"),
@@ -398,7 +396,7 @@ def approx_shipments_by_carrier(orders: DataFrame, relative_sd: float = 0.01, ex
     carriers = orders.where(F.col("CarrierName").isNotNull())
     approx = carriers.groupBy("CarrierName").agg(
         F.approx_count_distinct("OrderID", relative_sd).alias("approx"),
-        _dsum(COST).alias("FreightCost"),
+        _dsum(F.col("ShippingCost")).alias("FreightCost"),
     )
     small = approx.where(F.col("approx") < exact_below).select("CarrierName")
     exact = (

@@ -17,8 +17,10 @@ from depotline.functions.expr import count_where, sum_or_zero
 from depotline.plans.facts import VALUE_TYPE
 from depotline.plans.ranking import number_or_top
 
-LOW = F.col("CurrentStock") < F.col("SafetyStock")
-OUT = F.col("CurrentStock") == 0
+
+def _low() -> F.Column:
+    """Line below its safety stock."""
+    return F.col("CurrentStock") < F.col("SafetyStock")
 
 
 def inventory_kpis(inv: DataFrame) -> DataFrame:
@@ -31,8 +33,8 @@ def inventory_kpis(inv: DataFrame) -> DataFrame:
     per_product = inv.groupBy("ProductID").agg(
         F.sum("CurrentStock").alias("stock"),
         F.sum("StockValue").alias("value"),
-        F.max(LOW.cast("int")).alias("low"),
-        F.max(OUT.cast("int")).alias("out"),
+        F.max(_low().cast("int")).alias("low"),
+        F.max((F.col("CurrentStock") == 0).cast("int")).alias("out"),
     )
     return per_product.agg(
         sum_or_zero("stock").alias("TotalStock"),
@@ -156,7 +158,7 @@ def low_stock_alerts(inv: DataFrame, limit: int | None = None) -> DataFrame:
         F.col("WarehouseLocation").asc(),
         F.col("LineNo").asc(),
     ]
-    rows = inv.where(LOW).select(
+    rows = inv.where(_low()).select(
         "LineNo",
         "ProductID",
         "WarehouseLocation",
@@ -199,7 +201,7 @@ def warehouse_inventory(inv: DataFrame) -> DataFrame:
     "Low anywhere" is a per-product flag computed with a window partitioned
     by ProductID (a product has a handful of lines), so no join is needed.
     """
-    low_here = LOW.cast("int")
+    low_here = _low().cast("int")
     flagged = inv.select(
         "WarehouseLocation",
         "CurrentStock",

@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from depotline.config import DEFAULT_SETTINGS, ScorecardPreset, Settings
 from depotline.functions.expr import band, clip, count_where, mean, mean_or_zero, nonzero, ratio_nonzero, ratio_or_zero
-from depotline.operators.delivery import DELIVERED
+from depotline.operators.delivery import is_delivered
 from depotline.plans.ranking import number_small
 
 _CLIPPED = {"OTDPercent", "QualityRate", "OrderAccuracy"}
 
 
 def _supplier_groups(orders: DataFrame):
-    return orders.where(DELIVERED & F.col("SupplierName").isNotNull()).groupBy("SupplierName")
+    return orders.where(is_delivered() & F.col("SupplierName").isNotNull()).groupBy("SupplierName")
 
 
 def inverse_minmax(c: str) -> F.Column:
@@ -115,7 +115,7 @@ def supplier_summary(orders: DataFrame) -> DataFrame:
 
 def supplier_kpis(orders: DataFrame) -> DataFrame:
     """Active suppliers, lead time, OTD % and delayed orders (delivered rows)."""
-    d = orders.where(DELIVERED)
+    d = orders.where(is_delivered())
     return d.agg(
         F.count_distinct("SupplierName").alias("ActiveSuppliers"),
         mean_or_zero("LeadTime").alias("AvgLeadTime"),
