@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from depotline.config import DEFAULT_SETTINGS, DEFAULT_SKEW
 from depotline.operators import delivery, executive, finance, freight, inventory, selection, supplier
-from depotline.plans import facts
+from depotline.plans import facts, pages
 from depotline.plans.storage import materialize
-from depotline.sources.readers import Sources
+from depotline.sources.readers import Sources, table_path
 from depotline.sources.validate import validate_sources as _validate
+from depotline.streaming import live
 
 
 def stock_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -349,3 +350,56 @@ def action_plan(spark, data_dir):
 
 def top_performers(spark, data_dir):
     return executive.top_performers(order_fact(spark, data_dir))
+
+
+# -- continuously updated figures ---------------------------------------------------
+
+
+def live_delivery_kpis(spark, data_dir):
+    """Process every order line not yet seen, then return the current figures."""
+    location = live.stream_location(spark, "live_delivery_kpis", table_path(data_dir, "supplier_orders"))
+    shipments = Sources(spark, data_dir).shipments()
+    query = live.start_live_delivery_kpis(
+        spark, data_dir, shipments, location, file_pattern="supplier_orders.parquet"
+    )
+    query.awaitTermination()
+    return live.live_delivery_kpis_result(spark, location)
+
+
+def live_freight_by_mode(spark, data_dir):
+    """Process every shipment line not yet seen, then return the current figures."""
+    location = live.stream_location(spark, "live_freight_by_mode", table_path(data_dir, "transportation"))
+    orders = Sources(spark, data_dir).raw("supplier_orders").select("OrderID")
+    query = live.start_live_freight_by_mode(
+        spark, data_dir, orders, location, file_pattern="transportation.parquet"
+    )
+    query.awaitTermination()
+    return live.live_freight_by_mode_result(spark, location)
+
+
+# -- page jobs -------------------------------------------------------------------------
+
+
+def inventory_analytics_page(spark, data_dir, warehouse=None, category=None, product=None):
+    """Stock page: writes its side outputs, returns the stock KPIs."""
+    return pages.run_page(spark, data_dir, "inventory_analytics_page", pages.Selection(warehouse, category, product))
+
+
+def delivery_operations_page(spark, data_dir, category=None, product=None):
+    """Delivery page: writes its side outputs, returns the delivery KPIs."""
+    return pages.run_page(spark, data_dir, "delivery_operations_page", pages.Selection(None, category, product))
+
+
+def executive_logistics_page(spark, data_dir, category=None, product=None):
+    """Logistics page: writes its side outputs, returns supplier scorecard A."""
+    return pages.run_page(spark, data_dir, "executive_logistics_page", pages.Selection(None, category, product))
+
+
+def executive_summary_page(spark, data_dir, warehouse=None, category=None, product=None):
+    """Executive page: writes its side outputs, returns the executive summary."""
+    return pages.run_page(spark, data_dir, "executive_summary_page", pages.Selection(warehouse, category, product))
+
+
+def control_tower_page(spark, data_dir, warehouse=None, category=None, product=None):
+    """Control tower: writes its side outputs, returns the KPI ribbon."""
+    return pages.run_page(spark, data_dir, "control_tower_page", pages.Selection(warehouse, category, product))
