@@ -5,6 +5,7 @@ from depotline.functions.expr import (
     band,
     clip,
     count_where,
+    display_round,
     mean,
     mean_or_zero,
     month_text,
@@ -25,6 +26,7 @@ __all__ = [
     "band",
     "clip",
     "count_where",
+    "display_round",
     "is_missing",
     "mean",
     "mean_or_zero",

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, DoubleType, FloatType
 
 
 def _col(c: str | Column) -> Column:
@@ -82,3 +83,17 @@ def band(value: Column, bands, fallback: str) -> Column:
         cond = F.coalesce(value >= F.lit(bound), F.lit(False))
         out = F.when(cond, F.lit(label)) if out is None else out.when(cond, F.lit(label))
     return F.lit(fallback) if out is None else out.otherwise(F.lit(fallback))
+
+
+def display_round(df, digits: int = 2):
+    """Round every DOUBLE and DECIMAL column half-to-even for display.
+
+    Reports return unrounded values; this is only for presenting them.
+    """
+    cols = []
+    for field in df.schema.fields:
+        if isinstance(field.dataType, (DoubleType, FloatType, DecimalType)):
+            cols.append(F.bround(F.col(field.name), digits).alias(field.name))
+        else:
+            cols.append(F.col(field.name))
+    return df.select(*cols)

@@ -57,6 +57,14 @@ def _orders(src: Sources, sel: Selection, settings: Settings) -> DataFrame:
     return materialize(select_orders(fact, sel.category, sel.product), "page_orders")
 
 
+def _both(src: Sources, sel: Selection, settings: Settings) -> tuple[DataFrame, DataFrame]:
+    """Stock and order facts of a page, written concurrently."""
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        stock = pool.submit(_stock, src, sel)
+        orders = pool.submit(_orders, src, sel, settings)
+        return stock.result(), orders.result()
+
+
 def inventory_analytics_page(src: Sources, sel: Selection = Selection(), settings: Settings = DEFAULT_SETTINGS) -> Page:
     stock = _stock(src, sel)
     # Receipts need only the selected orders' product and quantity.
@@ -118,8 +126,7 @@ def executive_logistics_page(
 
 
 def executive_summary_page(src: Sources, sel: Selection = Selection(), settings: Settings = DEFAULT_SETTINGS) -> Page:
-    stock = _stock(src, sel)
-    orders = _orders(src, sel, settings)
+    stock, orders = _both(src, sel, settings)
     summary = executive.executive_summary(stock, orders)
     ranking = supplier.supplier_summary(orders)
     return Page(
@@ -156,8 +163,7 @@ def executive_summary_page(src: Sources, sel: Selection = Selection(), settings:
 
 
 def control_tower_page(src: Sources, sel: Selection = Selection(), settings: Settings = DEFAULT_SETTINGS) -> Page:
-    stock = _stock(src, sel)
-    orders = _orders(src, sel, settings)
+    stock, orders = _both(src, sel, settings)
     ribbon = executive.kpi_ribbon(stock, orders, settings)
     card_b = supplier.supplier_scorecard(orders, "b", settings)
     return Page(
@@ -192,7 +198,7 @@ PAGES = {
 }
 
 
-def write_page(page: Page, out_dir: str, parallelism: int = 4) -> dict[str, str]:
+def write_page(page: Page, out_dir: str, parallelism: int = 8) -> dict[str, str]:
     """Write every side output of ``page`` below ``out_dir`` (a new folder)."""
 
     def write(item):

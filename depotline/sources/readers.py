@@ -34,8 +34,30 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
     return reader.format(fmt).load(path)
 
 
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A table stored as one large row group is read by a single task, which
+    would then type every line alone.  Such a scan is redistributed
+    round-robin (deterministically, so retried tasks see the same rows) to
+    the default parallelism; scans that already have enough partitions, as
+    any large table does, are left untouched.  Filters and column pruning
+    still reach the file scan below the redistribution.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 class Sources:
-    """The five source tables of one data folder."""
+    """The five source tables of one data folder.
+
+    The order and shipment exports feed every order report; their scans are
+    spread over the cluster's cores when the files offer too few splits.
+    """
+
+    SPREAD = ("supplier_orders", "transportation")
 
     def __init__(self, spark: SparkSession, data_dir: str, fmt: str = "parquet"):
         self.spark = spark
@@ -43,7 +65,8 @@ class Sources:
         self.fmt = fmt
 
     def raw(self, name: str) -> DataFrame:
-        return read_table(self.spark, table_path(self.data_dir, name, self.fmt), name, self.fmt)
+        df = read_table(self.spark, table_path(self.data_dir, name, self.fmt), name, self.fmt)
+        return spread_scan(df) if name in self.SPREAD else df
 
     def products(self) -> DataFrame:
         return typed_products(self.raw("products"))
