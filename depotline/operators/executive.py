@@ -198,11 +198,21 @@ def best_supplier_name(scorecard: DataFrame, fallback: str = "Top Supplier") ->
     )
 
 
-def action_plan(inv: DataFrame, orders: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Low stock, stockouts, OTD, lead time, best supplier (scorecard B), quality."""
-    ribbon = kpi_ribbon(inv, orders, settings)
+def action_plan(
+    inv: DataFrame,
+    orders: DataFrame,
+    settings: Settings = DEFAULT_SETTINGS,
+    ribbon: DataFrame | None = None,
+    card_b: DataFrame | None = None,
+) -> DataFrame:
+    """Low stock, stockouts, OTD, lead time, best supplier (scorecard B), quality.
+
+    The KPI ribbon and scorecard B of the same data may be passed in.
+    """
+    ribbon = kpi_ribbon(inv, orders, settings) if ribbon is None else ribbon
+    card_b = supplier_scorecard(orders, "b", settings) if card_b is None else card_b
     stock = inventory_kpis(inv)
-    best = best_supplier_name(supplier_scorecard(orders, "b", settings))
+    best = best_supplier_name(card_b)
     return stock.crossJoin(ribbon.select("OTDPercent", "AvgLeadTime", "QualityRate")).crossJoin(best).select(
         F.col("LowStockProducts").alias("LowStockItems"),
         "Stockouts",
@@ -225,14 +235,23 @@ def _leader(df: DataFrame, label: str, name_col: str, value_col: str) -> DataFra
     )
 
 
-def top_performers(orders: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Best seller, top profit product and best supplier of each scorecard."""
+def top_performers(
+    orders: DataFrame,
+    settings: Settings = DEFAULT_SETTINGS,
+    card_a: DataFrame | None = None,
+    card_b: DataFrame | None = None,
+) -> DataFrame:
+    """Best seller, top profit product and best supplier of each scorecard.
+
+    Scorecards already computed for the same orders may be passed in.
+    """
     parts = [
         _leader(sales_by_product(orders), "Best seller", "ProductName", "QuantityReceived"),
         _leader(profit_by_product(orders), "Top profit product", "ProductName", "Profit"),
     ]
+    cards = {"a": card_a, "b": card_b}
     for preset, label in (("a", "Best supplier A"), ("b", "Best supplier B")):
-        card = supplier_scorecard(orders, preset, settings)
+        card = cards[preset] if cards[preset] is not None else supplier_scorecard(orders, preset, settings)
         parts.append(
             card.where(F.col("Rank") == 1).select(
                 F.lit(label).alias("Leader"),

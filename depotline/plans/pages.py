@@ -3,7 +3,9 @@
 A page job applies its slicer selections to the facts, writes the selected
 facts once to the shared folder (so the work of reading, typing and joining
 the sources runs once and lineage is cut), then derives the page's headline
-result and its side outputs from those written tables.
+result and its side outputs from those written tables.  The executive
+summary and supplier ranking, which several outputs of their page build on,
+are written once as well.
 
 Stock lines are filtered by warehouse, category and product; order rows by
 category and product only (orders carry only their product's primary hub).
@@ -105,10 +107,11 @@ def executive_logistics_page(
 ) -> Page:
     orders = _orders(src, sel, settings)
     hubs = src.hubs()
+    card_a = supplier.supplier_scorecard(orders, "a", settings)
     return Page(
-        supplier.supplier_scorecard(orders, "a", settings),
+        card_a,
         {
-            "top_performers": executive.top_performers(orders, settings),
+            "top_performers": executive.top_performers(orders, settings, card_a=card_a),
             "transport_kpis": freight.transport_kpis(orders, settings),
             "monthly_freight": freight.monthly_freight(orders),
             "freight_by_hub": freight.freight_by_hub(orders),
@@ -127,8 +130,10 @@ def executive_logistics_page(
 
 def executive_summary_page(src: Sources, sel: Selection = Selection(), settings: Settings = DEFAULT_SETTINGS) -> Page:
     stock, orders = _both(src, sel, settings)
-    summary = executive.executive_summary(stock, orders)
-    ranking = supplier.supplier_summary(orders)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        summary = pool.submit(materialize, executive.executive_summary(stock, orders), "page_summary")
+        ranking = pool.submit(materialize, supplier.supplier_summary(orders), "page_supplier_ranking")
+        summary, ranking = summary.result(), ranking.result()
     return Page(
         summary,
         {
@@ -184,7 +189,7 @@ def control_tower_page(src: Sources, sel: Selection = Selection(), settings: Set
             "hub_map_filled": freight.hub_map(orders, src.hubs(), "filled", settings),
             "carrier_mode_recommendation": freight.carrier_mode_recommendation(orders, settings),
             "shipment_inspector": delivery.shipment_inspector(orders, "tower", settings),
-            "action_plan": executive.action_plan(stock, orders, settings),
+            "action_plan": executive.action_plan(stock, orders, settings, ribbon=ribbon, card_b=card_b),
         },
     )
 

@@ -53,11 +53,12 @@ def spread_scan(df: DataFrame) -> DataFrame:
 class Sources:
     """The five source tables of one data folder.
 
-    The order and shipment exports feed every order report; their scans are
-    spread over the cluster's cores when the files offer too few splits.
+    The order export drives every order report (it is the streamed side of
+    the order fact's joins); its scan is spread over the cluster's cores when
+    the files offer too few splits.
     """
 
-    SPREAD = ("supplier_orders", "transportation")
+    SPREAD = ("supplier_orders",)
 
     def __init__(self, spark: SparkSession, data_dir: str, fmt: str = "parquet"):
         self.spark = spark
