@@ -17,11 +17,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotline.config import DEFAULT_SETTINGS, DEFAULT_SKEW, Settings, SkewPolicy
+from depotline.functions.derive import (
+    VALUE_TYPE,
+    delay,
+    lead_time,
+    money_or_zero,
+    on_time,
+    product_cost,
+    revenue,
+    stock_value,
+    transit_days,
+    units_for_cost,
+)
 from depotline.functions.parsing import MONEY_TYPE
 from depotline.plans.joins import salted_left_join
 
-VALUE_TYPE = "decimal(38,4)"
-
 INVENTORY_FACT_COLUMNS = [
     "LineNo",
     "ProductID",
@@ -72,10 +82,6 @@ ORDER_FACT_COLUMNS = [
 PRODUCT_COLUMNS = {"ProductName", "Category", "UnitCost", "UnitPrice", "WarehouseLocation", "Revenue", "ProductCost", "Profit"}
 
 
-def _money_or_zero(c: str):
-    return F.coalesce(F.col(c), F.lit(0).cast(MONEY_TYPE)).cast(MONEY_TYPE)
-
-
 def build_inventory_fact(inventory: DataFrame, products: DataFrame) -> DataFrame:
     """Stock fact from typed inventory lines and the typed catalog.
 
@@ -92,9 +98,9 @@ def build_inventory_fact(inventory: DataFrame, products: DataFrame) -> DataFrame
         "MaxCapacity",
         "ProductName",
         "Category",
-        _money_or_zero("UnitCost").alias("UnitCost"),
-        _money_or_zero("UnitPrice").alias("UnitPrice"),
-        (F.col("CurrentStock") * _money_or_zero("UnitCost")).cast(VALUE_TYPE).alias("StockValue"),
+        money_or_zero("UnitCost").alias("UnitCost"),
+        money_or_zero("UnitPrice").alias("UnitPrice"),
+        stock_value().alias("StockValue"),
     )
 
 
@@ -152,7 +158,6 @@ def _order_columns(joined: DataFrame, settings: Settings | None) -> DataFrame:
 
     ``settings`` is None for a fact without product columns.
     """
-    actual = F.col("ActualDeliveryDate")
     head = [
         "OrderID",
         "ProductID",
@@ -168,37 +173,29 @@ def _order_columns(joined: DataFrame, settings: Settings | None) -> DataFrame:
     shipment = [
         "CarrierName",
         "TransitMode",
-        _money_or_zero("ShippingCost").alias("ShippingCost"),
-        _money_or_zero("DistanceMiles").alias("DistanceMiles"),
+        money_or_zero("ShippingCost").alias("ShippingCost"),
+        money_or_zero("DistanceMiles").alias("DistanceMiles"),
         "ShipDate",
     ]
     delivery = [
-        F.date_diff(actual, F.col("OrderDate")).alias("LeadTime"),
-        F.date_diff(actual, F.col("ExpectedDeliveryDate")).alias("Delay"),
-        F.date_diff(actual, F.col("ShipDate")).alias("TransitDays"),
-        F.coalesce(actual <= F.col("ExpectedDeliveryDate"), F.lit(False)).alias("OnTime"),
+        lead_time().alias("LeadTime"),
+        delay().alias("Delay"),
+        transit_days().alias("TransitDays"),
+        on_time().alias("OnTime"),
     ]
-    units = (
-        F.when(F.col("QuantityReceived") > 0, F.col("QuantityReceived"))
-        .otherwise(F.col("QuantityOrdered"))
-        .alias("UnitsForCost")
-    )
+    units = units_for_cost().alias("UnitsForCost")
     if settings is None:
         return joined.select(*head, *shipment, *delivery, units)
-    unit_cost = _money_or_zero("UnitCost")
-    unit_price = _money_or_zero("UnitPrice")
-    revenue = (F.col("QuantityReceived") * unit_price).cast(VALUE_TYPE)
-    cost = (F.col("QuantityReceived") * unit_cost).cast(VALUE_TYPE)
     product = [
         "ProductName",
         "Category",
-        unit_cost.alias("UnitCost"),
-        unit_price.alias("UnitPrice"),
+        money_or_zero("UnitCost").alias("UnitCost"),
+        money_or_zero("UnitPrice").alias("UnitPrice"),
     ]
     money = [
-        revenue.alias("Revenue"),
-        cost.alias("ProductCost"),
-        (revenue - cost).cast(VALUE_TYPE).alias("Profit"),
+        revenue().alias("Revenue"),
+        product_cost().alias("ProductCost"),
+        (revenue() - product_cost()).cast(VALUE_TYPE).alias("Profit"),
     ]
     hub = F.coalesce(F.col("WarehouseLocation"), F.lit(settings.default_hub)).alias("WarehouseLocation")
     return joined.select(*head, *product, *shipment, hub, *delivery, *money, units)

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from depotline.functions.derive import lead_time, on_time
 from depotline.operators.delivery import delivery_kpis_from_totals, is_delivered
 from depotline.plans.storage import shared_root
 from depotline.sources.readers import typed_orders, typed_shipments
@@ -102,8 +103,7 @@ def delivery_counters(order_lines: DataFrame, shipments: DataFrame) -> DataFrame
         "_w", F.coalesce(F.col("_k"), F.lit(1)).cast("bigint")
     )
     w = F.col("_w")
-    lead = F.when(is_delivered(), F.date_diff(F.col("ActualDeliveryDate"), F.col("OrderDate")))
-    on_time = F.coalesce(F.col("ActualDeliveryDate") <= F.col("ExpectedDeliveryDate"), F.lit(False))
+    lead = F.when(is_delivered(), lead_time())
 
     def weighted(cond):
         return F.coalesce(F.sum(F.when(cond, w)), F.lit(0)).cast("bigint")
@@ -113,7 +113,7 @@ def delivery_counters(order_lines: DataFrame, shipments: DataFrame) -> DataFrame
         weighted(is_delivered()).alias("delivered"),
         weighted(F.coalesce(F.col("OrderStatus") == "Cancelled", F.lit(False))).alias("cancelled"),
         weighted(F.coalesce(F.col("OrderStatus") == "In Transit", F.lit(False))).alias("in_transit"),
-        weighted(is_delivered() & on_time).alias("on_time"),
+        weighted(is_delivered() & on_time()).alias("on_time"),
         F.coalesce(F.sum(lead.cast("double") * w), F.lit(0.0)).alias("lead_sum"),
         weighted(lead.isNotNull()).alias("lead_n"),
         F.coalesce(F.sum(F.when(is_delivered(), F.col("QuantityReceived") * w)), F.lit(0)).cast("bigint").alias(

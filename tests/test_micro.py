@@ -162,3 +162,24 @@ def test_empty_inputs(spark, orders, stock):
     assert freight.freight_extremes(none_orders).count() == 0
     assert executive.action_plan(none_stock, none_orders).first().BestSupplier == "Top Supplier"
     assert supplier.best_and_worst_supplier(supplier.supplier_summary(none_orders)).count() == 0
+
+
+def test_with_steps_and_named_filters(spark):
+    from depotline.functions import derive
+    from depotline.operators import selection
+
+    # Made-up stock and order rows.
+    stock = spark.createDataFrame(
+        [(5, 10, 20, "2.5000", 30), (0, 1, 0, "1.0000", 0), (-2, 1, 5, None, 4)],
+        "CurrentStock long, SafetyStock long, ReorderPoint long, UnitCost string, TotalReceived long",
+    ).withColumn("UnitCost", F.col("UnitCost").cast("decimal(18,4)"))
+    out = derive.with_turnover(derive.with_replenishment(derive.with_stock_value(stock))).collect()
+    assert [float(r.StockValue) for r in out] == [12.5, 0.0, 0.0]
+    assert [r.ReplenishmentQty for r in out] == [15, 0, 7]
+    assert [r.InventoryTurnover for r in out] == [6.0, 0.0, -2.0]
+    assert selection.low_stock(stock).count() == 3 and selection.stockouts(stock).count() == 1
+    assert selection.needs_reorder(stock).count() == 2
+    assert derive.project_present(stock, ["Nope", "CurrentStock"]).columns == ["CurrentStock"]
+    assert derive.with_default_column(stock, "WarehouseLocation", "Not Specified").first().WarehouseLocation == (
+        "Not Specified"
+    )
