@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,12 +26,19 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one source table with its fixed schema.
 
-    ``fmt`` is ``parquet`` or ``csv`` (header row, comma separated, UTF-8);
-    no schema inference happens for either.
+    ``fmt`` is ``parquet`` or ``csv`` (header row, comma separated, UTF-8,
+    blanks around values kept, since they are part of the exported text); no
+    schema inference happens for either.
     """
     reader = spark.read.schema(SCHEMAS[name])
     if fmt == "csv":
-        return reader.option("header", True).option("mode", "PERMISSIVE").csv(path)
+        return (
+            reader.option("header", True)
+            .option("mode", "PERMISSIVE")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(path)
+        )
     return reader.format(fmt).load(path)
 
 
@@ -44,10 +52,13 @@ def spread_scan(df: DataFrame) -> DataFrame:
     any large table does, are left untouched.  Filters and column pruning
     still reach the file scan below the redistribution.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except (AttributeError, NotImplementedError, PySparkException):
+        # Sessions without access to the underlying RDDs keep the scan as is.
+        return df
+    return df.repartition(target) if splits < target else df
 
 
 class Sources:
