@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotline.config import DEFAULT_SETTINGS, Settings
@@ -123,18 +123,21 @@ def receipts_by_product(orders: DataFrame) -> DataFrame:
 def turnover_by_product(inv: DataFrame, orders: DataFrame) -> DataFrame:
     """Σ over a name's stock lines of TotalReceived / stock (0 stock → 1).
 
-    The receipts are aggregated to one row per product before the join, so
-    the join is product-sized on both sides.
+    TotalReceived is the same for all lines of a product, so the sum over
+    its lines is TotalReceived × Σ 1/stock.  Both factors are aggregated to
+    one row per product before they meet, so no task ever holds all lines or
+    orders of a popular product.
     """
     receipts = receipts_by_product(orders)
     stock = F.col("CurrentStock")
-    ratio = F.coalesce(F.col("TotalReceived"), F.lit(0)).cast("double") / F.when(stock == 0, F.lit(1)).otherwise(
-        stock
-    ).cast("double")
-    return (
+    per_product = (
         inv.where(F.col("ProductName").isNotNull())
-        .select("ProductID", "ProductName", "CurrentStock")
-        .join(receipts, "ProductID", "left")
+        .groupBy("ProductID", "ProductName")
+        .agg(F.sum(F.lit(1.0) / F.when(stock == 0, F.lit(1)).otherwise(stock).cast("double")).alias("_inverse"))
+    )
+    ratio = F.coalesce(F.col("TotalReceived"), F.lit(0)).cast("double") * F.col("_inverse")
+    return (
+        per_product.join(receipts, "ProductID", "left")
         .groupBy("ProductName")
         .agg(F.sum(ratio).alias("InventoryTurnover"))
     )
@@ -198,22 +201,26 @@ def replenishment_list(inv: DataFrame, limit: int | None = 10) -> DataFrame:
 def warehouse_inventory(inv: DataFrame) -> DataFrame:
     """Per warehouse: units, value, lines of products low anywhere, lines low here.
 
-    "Low anywhere" is a per-product flag computed with a window partitioned
-    by ProductID (a product has a handful of lines), so no join is needed.
+    Lines are first reduced to one row per (warehouse, product); whether a
+    product is low anywhere is then a per-product aggregate of those rows, so
+    every shuffle and join sees at most one row per warehouse and product.
     """
-    low_here = _low().cast("int")
-    flagged = inv.select(
-        "WarehouseLocation",
-        "CurrentStock",
-        "StockValue",
-        low_here.alias("low_here"),
-        F.max(low_here).over(Window.partitionBy("ProductID")).alias("low_any"),
-    )
-    return flagged.groupBy("WarehouseLocation").agg(
-        F.sum("CurrentStock").alias("CurrentStock"),
-        F.sum("StockValue").cast(VALUE_TYPE).alias("InventoryValue"),
-        F.sum("low_any").cast("bigint").alias("LowStockProducts"),
-        F.sum("low_here").cast("bigint").alias("LowStockHere"),
+    pairs = inv.groupBy("WarehouseLocation", "ProductID").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("CurrentStock").alias("stock"),
+        F.sum("StockValue").alias("value"),
+        F.sum(_low().cast("bigint")).alias("low_here"),
+    )
+    low_products = pairs.groupBy("ProductID").agg(F.max((F.col("low_here") > 0).cast("bigint")).alias("low_any"))
+    return (
+        pairs.join(low_products, "ProductID")
+        .groupBy("WarehouseLocation")
+        .agg(
+            F.sum("stock").alias("CurrentStock"),
+            F.sum("value").cast(VALUE_TYPE).alias("InventoryValue"),
+            F.sum(F.col("lines") * F.col("low_any")).cast("bigint").alias("LowStockProducts"),
+            F.sum("low_here").cast("bigint").alias("LowStockHere"),
+        )
     )
 
 
