@@ -82,12 +82,16 @@ ORDER_FACT_COLUMNS = [
 PRODUCT_COLUMNS = {"ProductName", "Category", "UnitCost", "UnitPrice", "WarehouseLocation", "Revenue", "ProductCost", "Profit"}
 
 
-def build_inventory_fact(inventory: DataFrame, products: DataFrame) -> DataFrame:
+def build_inventory_fact(
+    inventory: DataFrame, products: DataFrame, skew: SkewPolicy = DEFAULT_SKEW
+) -> DataFrame:
     """Stock fact from typed inventory lines and the typed catalog.
 
     Lines of unknown products keep a null name and category and 0 money.
+    The catalog holds one row per ProductID; the join is salted for products
+    with very many stock lines, like the order fact's product join.
     """
-    joined = inventory.join(products, "ProductID", "left")
+    joined = salted_left_join(inventory, products, "ProductID", skew)
     return joined.select(
         "LineNo",
         "ProductID",
