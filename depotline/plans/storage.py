@@ -55,13 +55,3 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = new_table_path(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
-
-
-def write_outputs(outputs: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
-    """Write each named output below ``out_dir`` (which must not exist yet)."""
-    paths = {}
-    for name, df in outputs.items():
-        path = os.path.join(out_dir, name)
-        df.write.parquet(path)
-        paths[name] = path
-    return paths

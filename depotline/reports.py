@@ -359,10 +359,10 @@ def live_delivery_kpis(spark, data_dir):
     """Process every order line not yet seen, then return the current figures."""
     location = live.stream_location(spark, "live_delivery_kpis", table_path(data_dir, "supplier_orders"))
     shipments = Sources(spark, data_dir).shipments()
-    query = live.start_live_delivery_kpis(
+    job = live.start_live_delivery_kpis(
         spark, data_dir, shipments, location, file_pattern="supplier_orders.parquet"
     )
-    query.awaitTermination()
+    job.wait()
     return live.live_delivery_kpis_result(spark, location)
 
 
@@ -370,10 +370,10 @@ def live_freight_by_mode(spark, data_dir):
     """Process every shipment line not yet seen, then return the current figures."""
     location = live.stream_location(spark, "live_freight_by_mode", table_path(data_dir, "transportation"))
     orders = Sources(spark, data_dir).raw("supplier_orders").select("OrderID")
-    query = live.start_live_freight_by_mode(
+    job = live.start_live_freight_by_mode(
         spark, data_dir, orders, location, file_pattern="transportation.parquet"
     )
-    query.awaitTermination()
+    job.wait()
     return live.live_freight_by_mode_result(spark, location)
 
 

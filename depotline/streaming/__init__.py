@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep delivery and freight figures current."""
 
 from depotline.streaming.live import (
+    LiveJob,
     live_delivery_kpis_result,
     live_freight_by_mode_result,
     start_live_delivery_kpis,
@@ -9,6 +10,7 @@ from depotline.streaming.live import (
 )
 
 __all__ = [
+    "LiveJob",
     "live_delivery_kpis_result",
     "live_freight_by_mode_result",
     "start_live_delivery_kpis",

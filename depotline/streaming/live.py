@@ -5,7 +5,9 @@ are fixed.  Each job is a Structured Streaming query:
 
 * the fixed side is reduced to one row per OrderID with the number of its
   lines, so every arriving line joins many-to-one and carries a weight (the
-  number of fact rows it stands for) instead of multiplying rows;
+  number of fact rows it stands for) instead of multiplying rows.  That
+  reduced table is cached, hash-partitioned by OrderID, for the life of a
+  run, so micro-batches only shuffle their own new lines;
 * a global streaming aggregate keeps additive counters (counts and sums) in
   Spark's state store, checkpointed in the shared folder, so a restarted job
   resumes after the last committed micro-batch without losing or
@@ -28,6 +30,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.storagelevel import StorageLevel
 
 from depotline.functions.derive import lead_time, on_time
 from depotline.operators.delivery import delivery_kpis_from_totals, is_delivered
@@ -38,6 +41,33 @@ from depotline.sources.schemas import SUPPLIER_ORDERS, TRANSPORTATION
 _BATCH = "batch_id"
 
 
+class LiveJob:
+    """A running live job: its streaming query and the cached fixed side."""
+
+    def __init__(self, query: StreamingQuery, fixed: DataFrame):
+        self.query = query
+        self._fixed = fixed
+
+    def wait(self) -> None:
+        """Block until the query ends (an available-now run ends by itself)."""
+        try:
+            self.query.awaitTermination()
+        finally:
+            self._fixed.unpersist()
+
+    def stop(self) -> None:
+        try:
+            self.query.stop()
+        finally:
+            self._fixed.unpersist()
+
+
+def _cached_counts(df: DataFrame, name: str) -> DataFrame:
+    """Line counts per OrderID, partitioned by OrderID and kept for the run."""
+    counts = df.where(F.col("OrderID").isNotNull()).groupBy("OrderID").agg(F.count(F.lit(1)).alias(name))
+    return counts.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def stream_location(spark: SparkSession, job: str, source: str) -> str:
     """Checkpoint folder of ``job`` reading ``source``, stable across restarts."""
     digest = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:16]
@@ -92,14 +122,13 @@ _DELIVERY_COUNTERS = (
 )
 
 
-def delivery_counters(order_lines: DataFrame, shipments: DataFrame) -> DataFrame:
+def delivery_counters(order_lines: DataFrame, shipment_counts: DataFrame) -> DataFrame:
     """Weighted delivery counters of order lines against fixed shipments.
 
-    An order line stands for as many fact rows as its order has shipment
-    lines (at least one).
+    ``shipment_counts`` holds the number ``_k`` of shipment lines per
+    OrderID; an order line stands for that many fact rows (at least one).
     """
-    per_order = shipments.groupBy("OrderID").agg(F.count(F.lit(1)).alias("_k"))
-    lines = order_lines.join(per_order, "OrderID", "left").withColumn(
+    lines = order_lines.join(shipment_counts, "OrderID", "left").withColumn(
         "_w", F.coalesce(F.col("_k"), F.lit(1)).cast("bigint")
     )
     w = F.col("_w")
@@ -133,13 +162,14 @@ def start_live_delivery_kpis(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     file_pattern: str | None = None,
-) -> StreamingQuery:
+) -> LiveJob:
     """Start the stream over order-line files arriving in folder ``orders_source``.
 
     ``file_pattern`` (a glob on file names) restricts which files count.
     """
     lines = typed_orders(_file_stream(spark, SUPPLIER_ORDERS, orders_source, max_files_per_trigger, file_pattern))
-    return _start(delivery_counters(lines, shipments), location, available_now)
+    counts = _cached_counts(shipments, "_k")
+    return LiveJob(_start(delivery_counters(lines, counts), location, available_now), counts)
 
 
 def live_delivery_kpis_result(spark: SparkSession, location: str) -> DataFrame:
@@ -154,15 +184,12 @@ def live_delivery_kpis_result(spark: SparkSession, location: str) -> DataFrame:
 _FREIGHT_COUNTERS = "TransitMode string, Shipments long, cost decimal(38,4), miles decimal(38,4)"
 
 
-def freight_mode_counters(shipment_lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Shipment lines weighted by the number of order lines of their order.
+def freight_mode_counters(shipment_lines: DataFrame, order_counts: DataFrame) -> DataFrame:
+    """Shipment lines weighted by the number ``_w`` of order lines of their order.
 
     Shipment lines of unknown orders have no weight and add nothing.
     """
-    per_order = orders.where(F.col("OrderID").isNotNull()).groupBy("OrderID").agg(
-        F.count(F.lit(1)).alias("_w")
-    )
-    lines = shipment_lines.where(F.col("TransitMode").isNotNull()).join(per_order, "OrderID", "inner")
+    lines = shipment_lines.where(F.col("TransitMode").isNotNull()).join(order_counts, "OrderID", "inner")
     w = F.col("_w")
     return lines.groupBy("TransitMode").agg(
         F.sum(w).cast("bigint").alias("Shipments"),
@@ -179,7 +206,7 @@ def start_live_freight_by_mode(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     file_pattern: str | None = None,
-) -> StreamingQuery:
+) -> LiveJob:
     """Start the stream over shipment-line files arriving in folder ``shipments_source``."""
     raw = _file_stream(spark, TRANSPORTATION, shipments_source, max_files_per_trigger, file_pattern)
     lines = typed_shipments(raw).select(
@@ -188,7 +215,8 @@ def start_live_freight_by_mode(
         F.coalesce(F.col("ShippingCost"), F.lit(0)).alias("ShippingCost"),
         F.coalesce(F.col("DistanceMiles"), F.lit(0)).alias("DistanceMiles"),
     )
-    return _start(freight_mode_counters(lines, orders), location, available_now)
+    counts = _cached_counts(orders, "_w")
+    return LiveJob(_start(freight_mode_counters(lines, counts), location, available_now), counts)
 
 
 def live_freight_by_mode_result(spark: SparkSession, location: str) -> DataFrame:

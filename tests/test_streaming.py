@@ -38,7 +38,7 @@ def test_live_delivery_kpis_resume(spark, data_root, tmp_path):
     shipments = Sources(spark, data).shipments()
     for upto in (1, 3, 4, 4):  # stop and restart between arrivals, once with nothing new
         _land(files, landing, upto)
-        live.start_live_delivery_kpis(spark, landing, shipments, location, max_files_per_trigger=1).awaitTermination()
+        live.start_live_delivery_kpis(spark, landing, shipments, location, max_files_per_trigger=1).wait()
     got = live.live_delivery_kpis_result(spark, location)
     src = Sources(spark, data)
     expected = delivery.delivery_kpis(facts.build_order_fact(src.orders(), src.shipments()))
@@ -52,7 +52,7 @@ def test_live_freight_by_mode_resume(spark, data_root, tmp_path):
     orders = Sources(spark, data).raw("supplier_orders").select("OrderID")
     for upto in (2, 3):
         _land(files, landing, upto)
-        live.start_live_freight_by_mode(spark, landing, orders, location).awaitTermination()
+        live.start_live_freight_by_mode(spark, landing, orders, location).wait()
     got = live.live_freight_by_mode_result(spark, location)
     expected = reports.freight_by_mode(spark, data)
     assert_same(got.columns, rows_of(got), (expected.columns, rows_of(expected)), "live_freight_by_mode")
