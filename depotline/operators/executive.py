@@ -39,12 +39,17 @@ def _otd(c=F.col):
     return ratio_or_zero(c("on_time"), c("delivered")) * 100
 
 
-def executive_summary(inv: DataFrame, orders: DataFrame) -> DataFrame:
+def executive_summary(inv: DataFrame, orders: DataFrame, suppliers: DataFrame | None = None) -> DataFrame:
     """Stock value and alerts, orders, OTD, delivery days, quality, freight,
-    supplier OTD (plain mean over suppliers) and supplier count."""
+    supplier OTD (plain mean over suppliers) and supplier count.
+
+    ``suppliers`` is the supplier summary of the same orders, when already
+    computed.
+    """
     stock = inventory_kpis(inv)
     figures = _order_figures(orders)
-    suppliers = supplier_summary(orders).agg(
+    ranking = supplier_summary(orders) if suppliers is None else suppliers
+    suppliers = ranking.agg(
         F.coalesce(F.avg("OnTimeDeliveryRate"), F.lit(0.0)).alias("SupplierOTD"),
         F.count(F.lit(1)).alias("SupplierCount"),
     )

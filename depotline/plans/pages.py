@@ -130,10 +130,8 @@ def executive_logistics_page(
 
 def executive_summary_page(src: Sources, sel: Selection = Selection(), settings: Settings = DEFAULT_SETTINGS) -> Page:
     stock, orders = _both(src, sel, settings)
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        summary = pool.submit(materialize, executive.executive_summary(stock, orders), "page_summary")
-        ranking = pool.submit(materialize, supplier.supplier_summary(orders), "page_supplier_ranking")
-        summary, ranking = summary.result(), ranking.result()
+    ranking = materialize(supplier.supplier_summary(orders), "page_supplier_ranking")
+    summary = materialize(executive.executive_summary(stock, orders, ranking), "page_summary")
     return Page(
         summary,
         {
