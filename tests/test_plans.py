@@ -70,3 +70,25 @@ def test_scan_prunes_columns_and_pushes_filters(spark, data_root):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(SupplierName), EqualTo(SupplierName,x)]" in plan
     assert "ReadSchema: struct<OrderID:string,SupplierName:string>" in plan
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_stock_reports_aggregate_before_joining(spark, data_root):
+    from depotline import reports
+
+    data = os.path.join(data_root, "sf0.001")
+    for name in ("warehouse_inventory", "turnover_by_product", "inventory_kpis"):
+        plan = _plan(getattr(reports, name)(spark, data))
+        assert "Window" not in plan, name
+
+
+def test_reports_without_product_columns_skip_the_catalog(spark, data_root):
+    from depotline import reports
+
+    data = os.path.join(data_root, "sf0.001")
+    for name in ("delivery_kpis", "transport_kpis", "freight_by_mode", "supplier_summary"):
+        plan = _plan(getattr(reports, name)(spark, data))
+        assert "products.parquet" not in plan and "inventory.parquet" not in plan, name
