@@ -42,6 +42,8 @@ class Page:
 
 @dataclass(frozen=True)
 class Selection:
+    """Slicer values of a page; None means all."""
+
     warehouse: str | None = None
     category: str | None = None
     product: str | None = None
@@ -68,6 +70,7 @@ def _both(src: Sources, sel: Selection, settings: Settings) -> tuple[DataFrame,
 
 
 def inventory_analytics_page(src: Sources, sel: Selection = Selection(), settings: Settings = DEFAULT_SETTINGS) -> Page:
+    """Stock KPIs, stock and status by product, turnover, holding cost, low-stock lines and detail."""
     stock = _stock(src, sel)
     # Receipts need only the selected orders' product and quantity.
     orders = select_orders(
@@ -89,6 +92,7 @@ def inventory_analytics_page(src: Sources, sel: Selection = Selection(), setting
 
 
 def delivery_operations_page(src: Sources, sel: Selection = Selection(), settings: Settings = DEFAULT_SETTINGS) -> Page:
+    """Delivery KPIs, monthly sales, carrier audit, late deliveries, air-to-road savings and order detail."""
     orders = _orders(src, sel, settings)
     return Page(
         delivery.delivery_kpis(orders),
@@ -105,6 +109,7 @@ def delivery_operations_page(src: Sources, sel: Selection = Selection(), setting
 def executive_logistics_page(
     src: Sources, sel: Selection = Selection(), settings: Settings = DEFAULT_SETTINGS
 ) -> Page:
+    """Scorecard A with transport KPIs, freight by month/hub/mode, routes, hub map, mode advice and drill-down."""
     orders = _orders(src, sel, settings)
     hubs = src.hubs()
     card_a = supplier.supplier_scorecard(orders, "a", settings)
@@ -129,6 +134,7 @@ def executive_logistics_page(
 
 
 def executive_summary_page(src: Sources, sel: Selection = Selection(), settings: Settings = DEFAULT_SETTINGS) -> Page:
+    """Executive summary with financial, stock, supplier and freight summaries, targets, risks and detail."""
     stock, orders = _both(src, sel, settings)
     ranking = materialize(supplier.supplier_summary(orders), "page_supplier_ranking")
     summary = materialize(executive.executive_summary(stock, orders, ranking), "page_summary")
@@ -166,6 +172,7 @@ def executive_summary_page(src: Sources, sel: Selection = Selection(), settings:
 
 
 def control_tower_page(src: Sources, sel: Selection = Selection(), settings: Settings = DEFAULT_SETTINGS) -> Page:
+    """KPI ribbon with product, category, stock, supplier, freight and drill-down outputs and the action plan."""
     stock, orders = _both(src, sel, settings)
     ribbon = executive.kpi_ribbon(stock, orders, settings)
     card_b = supplier.supplier_scorecard(orders, "b", settings)
