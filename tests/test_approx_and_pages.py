@@ -58,3 +58,26 @@ def test_control_tower_page_writes_outputs(spark, data_root, tmp_path):
     assert len(paths) == 16
     assert spark.read.parquet(paths["action_plan"]).count() == 1
     assert page.headline.count() == 1
+
+
+def _rows(df):
+    return sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_order_pages_follow_category_and_product(spark, data_root):
+    from depotline.operators import delivery, executive, supplier
+
+    data = os.path.join(data_root, "sf0.001")
+    src = Sources(spark, data)
+    orders = reports.order_fact(spark, data)
+    product = orders.where(F.col("Category") == "Audio").select("ProductName").first().ProductName
+    sel = pages.Selection(category="Audio", product=product)
+    kept = orders.where((F.col("Category") == "Audio") & (F.col("ProductName") == product))
+    page = pages.delivery_operations_page(src, sel)
+    assert _rows(page.headline) == _rows(delivery.delivery_kpis(kept))
+    page = pages.executive_logistics_page(src, sel)
+    assert _rows(page.headline) == _rows(supplier.supplier_scorecard(kept, "a"))
+    # The warehouse slicer narrows stock lines only, never order rows.
+    tower = pages.control_tower_page(src, pages.Selection(warehouse="Northgate Warehouse"))
+    stock = reports.stock_fact(spark, data).where(F.col("WarehouseLocation") == "Northgate Warehouse")
+    assert _rows(tower.headline) == _rows(executive.kpi_ribbon(stock, orders))
