@@ -12,10 +12,11 @@ are fixed.  Each job is a Structured Streaming query:
   Spark's state store, checkpointed in the shared folder, so a restarted job
   resumes after the last committed micro-batch without losing or
   re-counting lines;
-* every micro-batch appends the full counter snapshot, tagged with its batch
-  id, to a result folder.  A replayed batch writes an identical snapshot
-  under the same id, so readers take the newest id and drop duplicates;
-  nothing is ever overwritten or deleted.
+* every micro-batch appends the full counter snapshot to its own partition
+  ``batch_id=N`` of a result folder.  A replayed batch writes an identical
+  snapshot under the same id, so readers take the newest id (found from the
+  file listing, without reading data) and drop duplicates; nothing is ever
+  overwritten or deleted.
 
 The final figures are computed from the newest snapshot with the same
 expressions as the batch reports.
@@ -25,6 +26,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +41,9 @@ from depotline.sources.readers import typed_orders, typed_shipments
 from depotline.sources.schemas import SUPPLIER_ORDERS, TRANSPORTATION
 
 _BATCH = "batch_id"
+# Version of the state and snapshot layout; a new layout starts new folders
+# instead of resuming state written in an older one.
+_LAYOUT = "v2"
 
 
 class LiveJob:
@@ -71,26 +76,35 @@ def _cached_counts(df: DataFrame, name: str) -> DataFrame:
 def stream_location(spark: SparkSession, job: str, source: str) -> str:
     """Checkpoint folder of ``job`` reading ``source``, stable across restarts."""
     digest = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:16]
-    return os.path.join(shared_root(spark), "streams", f"{job}-{digest}")
+    return os.path.join(shared_root(spark), "streams", f"{job}-{_LAYOUT}-{digest}")
 
 
 def _snapshot_writer(result_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(_BATCH, F.lit(batch_id).cast("bigint")).coalesce(1).write.mode("append").parquet(
-            result_dir
+        (
+            batch.withColumn(_BATCH, F.lit(batch_id).cast("bigint"))
+            .coalesce(1)
+            .write.mode("append")
+            .partitionBy(_BATCH)
+            .parquet(result_dir)
         )
 
     return write
 
 
+_BATCH_DIR = re.compile(_BATCH + r"=(\d+)")
+
+
 def latest_snapshot(spark: SparkSession, result_dir: str, schema: str) -> DataFrame:
     """Rows of the newest committed snapshot (empty before the first one)."""
     try:
         rows = spark.read.parquet(result_dir)
     except AnalysisException:
         return spark.createDataFrame([], schema)
-    newest = rows.agg(F.max(_BATCH).alias(_BATCH))
-    return rows.join(newest, _BATCH).drop(_BATCH).dropDuplicates()
+    ids = [int(m.group(1)) for m in map(_BATCH_DIR.search, rows.inputFiles()) if m]
+    if not ids:
+        return spark.createDataFrame([], schema)
+    return rows.where(F.col(_BATCH) == max(ids)).drop(_BATCH).dropDuplicates()
 
 
 def _file_stream(spark, schema, folder, max_files_per_trigger, file_pattern) -> DataFrame:
