@@ -287,7 +287,8 @@ def freight_extremes(spark, data_dir):
 
 
 def approx_shipments_by_carrier(spark, data_dir):
-    return freight.approx_shipments_by_carrier(order_fact(spark, data_dir, False))
+    src = Sources(spark, data_dir)
+    return freight.approx_shipments_from_lines(src.orders(), src.shipments())
 
 
 # -- suppliers -----------------------------------------------------------------

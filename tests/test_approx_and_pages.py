@@ -81,3 +81,13 @@ def test_order_pages_follow_category_and_product(spark, data_root):
     tower = pages.control_tower_page(src, pages.Selection(warehouse="Northgate Warehouse"))
     stock = reports.stock_fact(spark, data).where(F.col("WarehouseLocation") == "Northgate Warehouse")
     assert _rows(tower.headline) == _rows(executive.kpi_ribbon(stock, orders))
+
+
+def test_approx_from_lines_equals_fact_version(spark, data_root):
+    data = os.path.join(data_root, "odd")
+    src = Sources(spark, data)
+    from_lines = freight.approx_shipments_from_lines(src.orders(), src.shipments(), exact_below=10**9)
+    from_fact = freight.approx_shipments_by_carrier(reports.order_fact(spark, data, False), exact_below=10**9)
+    got = {r.CarrierName: (r.ApproxShipments, round(r.FreightCost, 4)) for r in from_lines.collect()}
+    want = {r.CarrierName: (r.ApproxShipments, round(r.FreightCost, 4)) for r in from_fact.collect()}
+    assert got == want
