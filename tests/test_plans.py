@@ -92,3 +92,17 @@ def test_reports_without_product_columns_skip_the_catalog(spark, data_root):
     for name in ("delivery_kpis", "transport_kpis", "freight_by_mode", "supplier_summary"):
         plan = _plan(getattr(reports, name)(spark, data))
         assert "products.parquet" not in plan and "inventory.parquet" not in plan, name
+
+
+def test_order_fact_same_with_hot_products_split(spark, data_root):
+    from depotline.plans import facts
+
+    src = Sources(spark, os.path.join(data_root, "sf0.001"))
+    forced = SkewPolicy(top_keys=8, min_rows=50, rows_per_split=40, max_splits=16)
+    args = (src.orders(), src.shipments(), src.products(), src.inventory())
+    salted = facts.build_order_fact(*args, skew=forced)
+    plain = facts.build_order_fact(*args, skew=SkewPolicy(enabled=False))
+    assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
+    stock_salted = facts.build_inventory_fact(src.inventory(), src.products(), SkewPolicy(min_rows=2, rows_per_split=1))
+    stock_plain = facts.build_inventory_fact(src.inventory(), src.products(), SkewPolicy(enabled=False))
+    assert stock_salted.exceptAll(stock_plain).count() == 0 and stock_plain.exceptAll(stock_salted).count() == 0
