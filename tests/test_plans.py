@@ -106,3 +106,9 @@ def test_order_fact_same_with_hot_products_split(spark, data_root):
     stock_salted = facts.build_inventory_fact(src.inventory(), src.products(), SkewPolicy(min_rows=2, rows_per_split=1))
     stock_plain = facts.build_inventory_fact(src.inventory(), src.products(), SkewPolicy(enabled=False))
     assert stock_salted.exceptAll(stock_plain).count() == 0 and stock_plain.exceptAll(stock_salted).count() == 0
+
+
+def test_number_rows_of_nothing(spark):
+    empty = spark.createDataFrame([], "k long")
+    out = number_rows(empty, [F.col("k").asc()])
+    assert out.columns == ["k", "Position"] and out.count() == 0
