@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotline.llm import exact_duplicates, packing, quality, source_mix
+from depotline.llm import credentials, exact_duplicates, packing, quality, source_mix
+from depotline.llm import page_text as page_texts
+from depotline.llm import token_counts as token_counter
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,3 +39,27 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every tokenised document lies in the training sequences."""
     pieces = packing.pack_documents(_documents(spark, data_dir), _tokenizer("word_bpe_49k.json"), end_id=2)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return page_texts.main_text(spark.read.parquet(f"{data_dir}/pages.parquet"))
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words and unigram tokens of every document."""
+    return token_counter.count_tokens(_documents(spark, data_dir), _tokenizer("piece_bpe_32k.model"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts of the base kinds, a digest of their spans, and all spans."""
+    found = credentials.find_secrets(_documents(spark, data_dir))
+    base = [rule.kind for rule in credentials.BASE_RULES]
+    of_kind = lambda *kinds: F.filter("spans", lambda span: span["kind"].isin(*kinds))
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    return found.select(
+        "doc_id",
+        *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in base],
+        F.sha2(joined(of_kind(*base)), 256).alias("base_sha256"),
+        joined(F.col("spans")).alias("spans"),
+    )
