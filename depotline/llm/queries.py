@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotline.llm import credentials, exact_duplicates, packing, quality, source_mix
+from depotline.llm import credentials, exact_duplicates, packing, quality, source_mix, toxicity
 from depotline.llm import page_text as page_texts
 from depotline.llm import token_counts as token_counter
 
@@ -63,3 +63,13 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(joined(of_kind(*base)), 256).alias("base_sha256"),
         joined(F.col("spans")).alias("spans"),
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each document is toxic; a quarter of the documents is held out from learning."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % 4
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    documents = _documents(spark, data_dir)
+    model = toxicity.learn_toxicity(documents, labels.where(fold != 2))
+    scores = toxicity.score_toxicity(documents, model)
+    return scores.select("doc_id", (fold == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
