@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotline.llm import credentials, exact_duplicates, packing, quality, source_mix, toxicity
+from depotline.llm import credentials, exact_duplicates, near_duplicates, packing, quality, source_mix, toxicity
 from depotline.llm import page_text as page_texts
 from depotline.llm import token_counts as token_counter
 
@@ -73,3 +73,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.learn_toxicity(documents, labels.where(fold != 2))
     scores = toxicity.score_toxicity(documents, model)
     return scores.select("doc_id", (fold == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes of documents that share most of their text."""
+    return near_duplicates.mark_near_duplicates(_documents(spark, data_dir))
