@@ -30,51 +30,70 @@ CELLS = 4_000_000
 #: A list of more texts or documents than this is joined by shuffling instead of broadcasting; an entry has 8 bytes.
 BROADCAST_ROWS = 2_000_000
 
+#: Texts whose signatures are computed together.
+SETS_AT_ONCE = 50
+
 _STEP, _SPLIT = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1B54A32D192ED03)
 
 
-def dart_minhash(elements: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
-    """Signature of a weighted set; coordinates agree as often as the weighted Jaccard similarity says.
+def dart_minhash(sets: list[np.ndarray], size: int, weights: list[np.ndarray] | None = None) -> np.ndarray:
+    """Signatures of weighted sets, one row each.
 
-    Each unit of weight of an element is a region on which darts land at random
-    but fixed places, one after another.  A last, partly covered region keeps
-    only the darts that land on the covered part.  Darts are thrown until about
-    ``size * (log(size) + 4)`` have landed, which leaves no coordinate empty in
-    nearly all cases; otherwise twice as many are thrown.
+    Two signatures agree on a coordinate as often as the weighted Jaccard
+    similarity says.  Each unit of weight of an element is a region on which
+    darts land at random but fixed places, one after another; a last, partly
+    covered region keeps only the darts that land on the covered part.  About
+    ``size * (log(size) + 3)`` darts are thrown at a set, which rarely leaves a
+    coordinate empty; otherwise twice as many are thrown.  Weights default to 1.
     """
-    regions = np.ceil(weights).astype(np.int64)
-    if (regions == 1).all():
-        keys, cover = mix(elements), weights
-    else:
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    keys, cover = np.concatenate(sets), np.ones(len(owner))
+    total = np.bincount(owner, minlength=len(sets)).astype(float)
+    if weights is not None:
+        heights = np.concatenate(weights)
+        total = np.bincount(owner, heights, len(sets))
+        regions = np.ceil(heights).astype(np.int64)
         layer = np.arange(regions.sum()) - np.repeat(np.cumsum(regions) - regions, regions)
-        keys = mix(np.repeat(elements, regions) + layer.astype(np.uint64) * _SPLIT)
-        cover = np.minimum(np.repeat(weights, regions) - layer, 1.0)
-    last_rank = size * (np.log(size) + 4) / weights.sum()
-    while True:
-        found = _throw(keys, cover, last_rank, size)
-        if len(found) == size:
-            return found
-        last_rank *= 2
-
-
-def _throw(keys: np.ndarray, cover: np.ndarray, last_rank: float, size: int) -> np.ndarray:
-    """The earliest darts up to ``last_rank``, in the order of their coordinates."""
-    at_once = int(np.clip(last_rank + 2, 2, 64))
-    ranks, darts, thrown, before = [], [], 0, np.zeros(len(keys))
+        keys, owner = np.repeat(keys, regions) + layer.astype(np.uint64) * _SPLIT, np.repeat(owner, regions)
+        cover = np.minimum(np.repeat(heights, regions) - layer, 1.0)
+    keys = mix(keys)
+    last_rank = size * (np.log(size) + 3) / total
+    signatures = np.zeros((len(sets), size), np.uint64)
+    while len(owner):
+        empty = _throw(keys, cover, owner, last_rank, signatures)
+        again = empty[owner]
+        keys, cover, owner, last_rank = keys[again], cover[again], owner[again], last_rank * 2
+    return signatures
+
+
+def _throw(keys: np.ndarray, cover: np.ndarray, owner: np.ndarray, last_rank: np.ndarray, signatures: np.ndarray) -> np.ndarray:
+    """Write the earliest dart of each coordinate into the signatures; tells which sets have empty coordinates."""
+    size = signatures.shape[1]
+    earliest = np.full(signatures.size, np.inf)
+    thrown, at_once, before, landed_darts = 0, 3, np.zeros(len(keys)), []
+    sets = np.unique(owner)
     while len(keys):
         dart = mix(keys[:, None] + np.arange(thrown + 1, thrown + at_once + 1, dtype=np.uint64) * _STEP)
         # Gaps between the ranks of darts on one region follow the exponential distribution.
         rank = before[:, None] - np.log(((dart >> np.uint64(11)) + np.uint64(1)) * 2.0**-53).cumsum(axis=1)
-        landed = rank <= last_rank
+        landed = rank <= last_rank[owner][:, None]
+        row, _ = np.nonzero(landed)
+        ranks, darts = rank[landed], mix(dart[landed] + _SPLIT)
+        slots = owner[row] * size + ((darts >> np.uint64(32)) * np.uint64(size) >> np.uint64(32)).astype(np.int64)
+        if cover.min() < 1:
+            hit = (mix(darts) >> np.uint64(11)) * 2.0**-53 < cover[row]
+            ranks, darts, slots = ranks[hit], darts[hit], slots[hit]
+        np.minimum.at(earliest, slots, ranks)
+        landed_darts.append((slots, ranks, darts))
         more = landed[:, -1]
-        dart = dart * _SPLIT
-        hit = landed & ((mix(dart) >> np.uint64(11)) * 2.0**-53 < cover[:, None]) if cover.min() < 1 else landed
-        ranks.append(rank[hit])
-        darts.append(dart[hit])
-        keys, cover, before, thrown = keys[more], cover[more], rank[more, -1], thrown + at_once
-    dart = np.concatenate(darts)[np.argsort(np.concatenate(ranks))]
-    _, first = np.unique((mix(dart + _STEP) >> np.uint64(32)) * np.uint64(size) >> np.uint64(32), return_index=True)
-    return dart[first]
+        keys, cover, owner, before = keys[more], cover[more], owner[more], rank[more, -1]
+        thrown, at_once = thrown + at_once, min(2 * at_once, 256)
+    for slots, ranks, darts in landed_darts:
+        first = ranks == earliest[slots]
+        signatures.ravel()[slots[first]] = darts[first]
+    empty = np.zeros(len(signatures), bool)
+    empty[sets] = np.isinf(earliest).reshape(signatures.shape)[sets].any(axis=1)
+    return empty
 
 
 def shingles(words: np.ndarray) -> np.ndarray:
@@ -85,16 +104,16 @@ def shingles(words: np.ndarray) -> np.ndarray:
     width = min(SHINGLE_WORDS, len(words))
     rolled = np.full(max(len(words) - width + 1, 1), width, np.uint64)
     for at in range(width):
-        rolled = mix(rolled + words[at : at + len(rolled)])
-    return np.unique(rolled)
+        rolled = rolled * _STEP + words[at : at + len(rolled)]
+    return np.unique(mix(rolled))
 
 
-def band_keys(signature: np.ndarray) -> np.ndarray:
-    """One number for each band of the signature."""
-    rows = signature.reshape(BANDS, BAND_ROWS)
+def band_keys(signatures: np.ndarray) -> np.ndarray:
+    """One number for each band of each signature."""
+    rows = signatures.reshape(-1, BANDS, BAND_ROWS)
     keys = np.arange(BANDS, dtype=np.uint64)
     for at in range(BAND_ROWS):
-        keys = mix(keys + rows[:, at])
+        keys = mix(keys + rows[:, :, at])
     return keys
 
 
@@ -105,16 +124,15 @@ _HASHES = WordHashes()
 @F.arrow_udf(_SKETCH)
 def _sketch(texts: pa.Array) -> pa.Array:
     """Identity of the shingle set, band keys and shingles as sorted 32-bit numbers."""
-    nodes, bands, sets = [], [], []
-    for text in utf8_values(texts):
-        found = shingles(_HASHES.of(text.split()))
-        nodes.append(xxhash.xxh3_64_intdigest(found.tobytes()))
-        bands.append(band_keys(dart_minhash(found, np.ones(len(found)), BANDS * BAND_ROWS)).view(np.int64))
-        sets.append(np.unique((found >> np.uint64(32)).astype("<u4")).tobytes())
-    band_values = pa.array(np.concatenate(bands) if bands else np.zeros(0, np.int64))
-    offsets = pa.array(np.arange(len(bands) + 1) * BANDS, pa.int32())
+    found = [shingles(_HASHES.of(text.split())) for text in utf8_values(texts)]
+    nodes = np.array([xxhash.xxh3_64_intdigest(each.tobytes()) for each in found], np.uint64)
+    bands = [np.zeros(0, np.uint64)]
+    for at in range(0, len(found), SETS_AT_ONCE):
+        bands.append(band_keys(dart_minhash(found[at : at + SETS_AT_ONCE], BANDS * BAND_ROWS)).ravel())
+    sets = [np.unique((each >> np.uint64(32)).astype("<u4")).tobytes() for each in found]
+    offsets = pa.array(np.arange(len(found) + 1) * BANDS, pa.int32())
     return pa.StructArray.from_arrays(
-        [pa.array(np.array(nodes, np.uint64).view(np.int64)), pa.ListArray.from_arrays(offsets, band_values), pa.array(sets, pa.binary())],
+        [pa.array(nodes.view(np.int64)), pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(bands).view(np.int64))), pa.array(sets, pa.binary())],
         names=["node", "bands", "shingles"],
     )
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotline.llm import credentials, exact_duplicates, near_duplicates, packing, quality, source_mix, toxicity
+from depotline.llm import credentials, exact_duplicates, language_model, near_duplicates, packing, quality, source_mix, toxicity
 from depotline.llm import page_text as page_texts
 from depotline.llm import token_counts as token_counter
 
@@ -78,3 +78,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classes of documents that share most of their text."""
     return near_duplicates.mark_near_duplicates(_documents(spark, data_dir))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document; a fifth of the documents is held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    scores = language_model.score_texts(_documents(spark, data_dir), ~held_out, _tokenizer("piece_bpe_32k.model"))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
