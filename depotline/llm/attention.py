@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 
 WINDOW, STRIDE = 24, 16
-CLASSES, WIDTH = 48, 16
+CLASSES, WIDTH = 128, 16
 #: Subwords with an input vector of their own; the others share one for each class.
 OWN_VECTORS = 2_000
 #: Windows computed together.

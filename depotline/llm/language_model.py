@@ -32,7 +32,7 @@ FREQUENT_WORDS = 200_000
 #: Training documents that the attention weights are fitted to, at most.
 SAMPLE_DOCUMENTS = 1_500
 #: Part of the mixture that picks whole words.
-WHOLE_SHARE = 0.75
+WHOLE_SHARE = 0.5
 #: Distinct words counted before a partition hands them on, and remembered while scoring.
 CACHE_WORDS = 800_000
 #: Documents scored together.
