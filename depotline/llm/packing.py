@@ -24,7 +24,9 @@ CACHE_WORDS = 1_000_000
 #: Input rows whose pieces are handed on together.
 ROWS_PER_BATCH = 500
 #: Words given to the tokenizer in one call.
-WORDS_PER_CALL = 4_000
+WORDS_PER_CALL = 1_000
+#: Stands between them; a single token, and no part of ordinary text.
+SEPARATOR = b" \x01 "
 
 
 def piece_lengths(tokens: int, longest: int) -> list[int]:
@@ -44,15 +46,22 @@ class WordTokenizer:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
+        (self.separator,) = self._ids(SEPARATOR.decode())
 
     def learn(self, words: list[bytes]) -> None:
         for at in range(0, len(words), WORDS_PER_CALL):
             part = words[at : at + WORDS_PER_CALL]
-            found = self.tokenizer.encode([w.decode() for w in part], is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(found.ids, "<u4").tobytes()
-            owner = np.array([-1 if w is None else w for w in found.word_ids], np.int64)
-            cuts = (4 * np.searchsorted(owner, np.arange(len(part) + 1))).tolist()
-            self.known.update((w, ids[a:b]) for w, a, b in zip(part, cuts, cuts[1:]))
+            ids = np.array(self._ids(SEPARATOR.join(part).decode()), "<u4")
+            cuts = np.flatnonzero(ids == self.separator)
+            if len(cuts) == len(part) - 1:
+                ends = [*(4 * cuts).tolist(), 4 * len(ids)]
+                ids = ids.tobytes()
+                self.known.update((word, ids[a:b]) for word, a, b in zip(part, [0, *(end + 4 for end in ends)], ends))
+            else:  # a word holds the separator itself
+                self.known.update((word, np.array(self._ids(word.decode()), "<u4").tobytes()) for word in part)
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         split = [text.split() for text in texts]
