@@ -10,6 +10,7 @@ needs padding.  Training batches take sequences of one length, which
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from tokenizers import Tokenizer
 from depotline.llm.text import utf8_values
 
 #: Distinct words whose token ids one Python worker remembers before it starts afresh.
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 1_600_000
 #: Input rows whose pieces are handed on together.
 ROWS_PER_BATCH = 500
 #: Words given to the tokenizer in one call.
@@ -47,6 +48,9 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
         (self.separator,) = self._ids(SEPARATOR.decode())
+        normalizer = self.tokenizer.normalizer
+        self.lowers = normalizer is not None and normalizer.normalize_str(ascii_uppercase) == ascii_lowercase
+        self.special = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
 
     def learn(self, words: list[bytes]) -> None:
         for at in range(0, len(words), WORDS_PER_CALL):
@@ -64,11 +68,14 @@ class WordTokenizer:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
+        if self.lowers:  # fewer distinct words; special tokens are found before letters are lowered
+            lowered = [text.lower() for text in texts]
+            texts = [text if any(token in low for token in self.special) else low for text, low in zip(texts, lowered)]
         split = [text.split() for text in texts]
-        new = set().union(*split).difference(self.known)
+        words = set().union(*split)
+        new = words.difference(self.known)
         if len(self.known) + len(new) > CACHE_WORDS:
-            self.known.clear()
-            new = set().union(*split)
+            self.known = {word: self.known[word] for word in words.difference(new)}
         self.learn(list(new))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
