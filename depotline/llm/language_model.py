@@ -29,7 +29,7 @@ from depotline.plans.storage import materialize
 
 #: Most frequent words that every task holds; some 5 MB.
 FREQUENT_WORDS = 200_000
-#: Training documents that the attention weights are fitted to, at most.
+#: Training documents that the attention weights are fitted to, about; chosen by a hash.
 SAMPLE_DOCUMENTS = 1_500
 #: Part of the mixture that picks whole words.
 WHOLE_SHARE = 0.5
@@ -146,6 +146,17 @@ def _fit(sample: list[bytes], frequent: dict[bytes, int], path: str) -> Attentio
     return train(np.concatenate(texts), np.array([len(t) for t in texts]), counts)
 
 
+def _least_frequent(counts: DataFrame) -> int:
+    """The smallest count such that at most ``FREQUENT_WORDS`` words have it or a larger one."""
+    left, least = FREQUENT_WORDS, 2**62
+    for row in counts.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).toLocalIterator():
+        left -= row.words
+        if left < 0:
+            break
+        least = row.n
+    return least
+
+
 def score_texts(docs: DataFrame, training: Column, subword_model: str) -> DataFrame:
     """Score every text by word frequency and by the language model.
 
@@ -166,8 +177,10 @@ def score_texts(docs: DataFrame, training: Column, subword_model: str) -> DataFr
     texts = learned.count()
     total, distinct = words + texts, distinct + (texts > 0)
     space = total + 0.5 * (distinct + 1)
-    top = {bytes(row.word): row.n for row in counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toLocalIterator()}
-    sample = [(row.text or "").encode() for row in learned.orderBy(F.xxhash64("text")).limit(SAMPLE_DOCUMENTS).collect()]
+    top = {bytes(row.word): row.n for row in counts.where(F.col("n") >= _least_frequent(counts)).toLocalIterator()}
+    part = SAMPLE_DOCUMENTS / max(texts, 1)
+    chosen = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_003)) < F.lit(int(part * 1_000_003))
+    sample = [(row.text or "").encode() for row in narrow.where("training").where(chosen | F.lit(part >= 1)).limit(2 * SAMPLE_DOCUMENTS).select("text").collect()]
     model = _fit(sample or [b""], top, subword_model)
     shared = docs.sparkSession.sparkContext.broadcast((top, model))
     scorer = _scorer(subword_model, shared, texts, space)
