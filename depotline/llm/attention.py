@@ -59,11 +59,12 @@ class AttentionModel:
         scores = q @ k.transpose(0, 2, 1)
         scores += _MASK
         scores += np.where(windows == self.padding, np.float32(-30), np.float32(0))[:, None, :]
-        np.exp(np.minimum(scores, 30, out=scores), out=scores)
+        np.exp(np.clip(scores, -60, 30, out=scores), out=scores)
         scores /= scores.sum(axis=2, keepdims=True)
         hidden = last + scores @ v
         logits = hidden.reshape(-1, WIDTH) @ w["out"]
         logits += w["next"][windows[:, WINDOW - STRIDE :].ravel()]
+        np.clip(logits, -60, 60, out=logits)
         total = np.log(np.exp(logits).sum(axis=1))
         return logits, total, x, last, q, k, v, scores, hidden
 
