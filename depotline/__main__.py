@@ -30,8 +30,9 @@ def _runnable() -> dict:
     }
 
 
-def _value(text: str):
-    return int(text) if text.lstrip("-").isdigit() else text
+def _value(name: str, text: str):
+    """Only a limit is a whole number; a product or warehouse name made of digits stays text."""
+    return int(text) if name == "limit" else text
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -45,7 +46,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     params = dict(p.split("=", 1) for p in args.param)
     spark = SparkSession.builder.appName(f"depotline-{args.report}").getOrCreate()
-    result = runnable[args.report](spark, args.data_dir, **{k: _value(v) for k, v in params.items()})
+    result = runnable[args.report](spark, args.data_dir, **{k: _value(k, v) for k, v in params.items()})
     if args.out:
         result.write.parquet(args.out)
     else:

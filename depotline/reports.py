@@ -8,6 +8,8 @@ product join never changes the number of order rows).
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from depotline.config import DEFAULT_SETTINGS, DEFAULT_SKEW
@@ -86,8 +88,9 @@ def turnover_by_product(spark, data_dir):
     return inventory.turnover_by_product(stock_fact(spark, data_dir), order_fact(spark, data_dir, False))
 
 
-def holding_cost_by_product(spark, data_dir):
-    return inventory.holding_cost_by_product(stock_fact(spark, data_dir))
+def holding_cost_by_product(spark, data_dir, rate=None):
+    settings = DEFAULT_SETTINGS if rate is None else replace(DEFAULT_SETTINGS, holding_rate=str(rate))
+    return inventory.holding_cost_by_product(stock_fact(spark, data_dir), settings)
 
 
 def low_stock_alerts(spark, data_dir, limit=None):
@@ -127,8 +130,9 @@ def delivery_kpis(spark, data_dir):
     return delivery.delivery_kpis(order_fact(spark, data_dir, False))
 
 
-def otd_gauge(spark, data_dir):
-    return delivery.otd_gauge(order_fact(spark, data_dir, False))
+def otd_gauge(spark, data_dir, high=None, low=None):
+    high, low = (None if bound is None else float(bound) for bound in (high, low))
+    return delivery.otd_gauge(order_fact(spark, data_dir, False), high, low)
 
 
 def delivery_reliability(spark, data_dir):
@@ -222,8 +226,9 @@ def monthly_freight(spark, data_dir):
     return freight.monthly_freight(order_fact(spark, data_dir, False))
 
 
-def monthly_freight_variance(spark, data_dir):
-    return freight.monthly_freight_variance(order_fact(spark, data_dir, False))
+def monthly_freight_variance(spark, data_dir, rate=None):
+    settings = DEFAULT_SETTINGS if rate is None else replace(DEFAULT_SETTINGS, freight_rate_per_mile=str(rate))
+    return freight.monthly_freight_variance(order_fact(spark, data_dir, False), settings)
 
 
 def freight_variance_total(spark, data_dir):
@@ -356,13 +361,20 @@ def top_performers(spark, data_dir):
 # -- continuously updated figures ---------------------------------------------------
 
 
+def _landing_place(spark, data_dir, table):
+    """The folder whose files make up a table, and the pattern of their names."""
+    location = table_path(data_dir, table)
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+    return (location, "*.parquet") if status.isDirectory() else (data_dir, path.getName())
+
+
 def live_delivery_kpis(spark, data_dir):
     """Process every order line not yet seen, then return the current figures."""
     location = live.stream_location(spark, "live_delivery_kpis", table_path(data_dir, "supplier_orders"))
     shipments = Sources(spark, data_dir).shipments()
-    job = live.start_live_delivery_kpis(
-        spark, data_dir, shipments, location, file_pattern="supplier_orders.parquet"
-    )
+    folder, pattern = _landing_place(spark, data_dir, "supplier_orders")
+    job = live.start_live_delivery_kpis(spark, folder, shipments, location, file_pattern=pattern)
     job.wait()
     return live.live_delivery_kpis_result(spark, location)
 
@@ -371,9 +383,8 @@ def live_freight_by_mode(spark, data_dir):
     """Process every shipment line not yet seen, then return the current figures."""
     location = live.stream_location(spark, "live_freight_by_mode", table_path(data_dir, "transportation"))
     orders = Sources(spark, data_dir).raw("supplier_orders").select("OrderID")
-    job = live.start_live_freight_by_mode(
-        spark, data_dir, orders, location, file_pattern="transportation.parquet"
-    )
+    folder, pattern = _landing_place(spark, data_dir, "transportation")
+    job = live.start_live_freight_by_mode(spark, folder, orders, location, file_pattern=pattern)
     job.wait()
     return live.live_freight_by_mode_result(spark, location)
 
