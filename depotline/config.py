@@ -1,8 +1,7 @@
-"""Thresholds, weights and tuning knobs shared by the operators.
+"""Thresholds and weights shared by the operators.
 
-Business values (targets, bands, weights, rates) are the ones the inventory
-and logistics reports use; tuning values only change how work is spread over
-the cluster, never the results.
+Targets, bands, weights and rates are the ones the inventory and logistics
+reports use.
 """
 
 from __future__ import annotations
@@ -90,22 +89,4 @@ class Settings:
     scorecard_b: ScorecardPreset = field(default=SCORECARD_B)
 
 
-@dataclass(frozen=True)
-class SkewPolicy:
-    """How the order fact spreads products that hold a large share of lines.
-
-    The ``top_keys`` most frequent ProductIDs holding at least
-    ``min_rows`` order lines are split into ``ceil(lines / rows_per_split)``
-    salted sub-keys (at most ``max_splits``).  The list of hot keys is capped
-    at ``top_keys`` rows, so broadcasting it is always safe.
-    """
-
-    top_keys: int = 32
-    min_rows: int = 200_000
-    rows_per_split: int = 100_000
-    max_splits: int = 512
-    enabled: bool = True
-
-
 DEFAULT_SETTINGS = Settings()
-DEFAULT_SKEW = SkewPolicy()

@@ -384,59 +384,21 @@ def freight_extremes(orders: DataFrame) -> DataFrame:
     )
 
 
-def approx_shipments_from_lines(
-    orders: DataFrame, shipments: DataFrame, relative_sd: float = 0.01, exact_below: int = 2000
-) -> DataFrame:
-    """:func:`approx_shipments_by_carrier` straight from typed order and
-    shipment lines, without building the order fact.
-
-    Order lines are first reduced to one row per OrderID with their count;
-    each shipment line then joins many-to-one and carries that count as the
-    number of fact rows it stands for.  Repeated order lines therefore never
-    multiply shipment rows, and the join input is pre-aggregated.
+def approx_shipments_by_carrier(orders: DataFrame, shipments: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """Approximate distinct orders per carrier, exact freight cost.
+
+    Takes typed order and shipment lines.  Order lines are first reduced to one
+    row per OrderID with their count; each shipment line joins many-to-one and
+    carries that count as the number of order rows it stands for.
+
+    One theta sketch of ``2 ** sketch_bits`` entries per carrier counts the
+    orders: exactly up to that many, and within about 1 % (one standard
+    deviation at 14 bits) beyond.
     """
     per_order = orders.where(F.col("OrderID").isNotNull()).groupBy("OrderID").agg(F.count(F.lit(1)).alias("_w"))
     lines = shipments.where(F.col("CarrierName").isNotNull()).join(per_order, "OrderID")
     cost = F.coalesce(F.col("ShippingCost"), F.lit(0)) * F.col("_w")
-    approx = lines.groupBy("CarrierName").agg(
-        F.approx_count_distinct("OrderID", relative_sd).alias("approx"),
+    return lines.groupBy("CarrierName").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("OrderID", sketch_bits)).cast("bigint").alias("ApproxShipments"),
         _dsum(cost).alias("FreightCost"),
     )
-    small = approx.where(F.col("approx") < exact_below).select("CarrierName")
-    exact = (
-        lines.join(small, "CarrierName", "left_semi")
-        .groupBy("CarrierName")
-        .agg(F.count_distinct("OrderID").alias("exact"))
-    )
-    return approx.join(exact, "CarrierName", "left").select(
-        "CarrierName",
-        F.coalesce(F.col("exact"), F.col("approx")).cast("bigint").alias("ApproxShipments"),
-        "FreightCost",
-    )
-
-
-def approx_shipments_by_carrier(orders: DataFrame, relative_sd: float = 0.01, exact_below: int = 2000) -> DataFrame:
-    """Approximate distinct orders per carrier, exact freight cost.
-
-    A HyperLogLog++ sketch per carrier (partial sketches merged, no shuffle
-    of order IDs) estimates distinct orders within about ``relative_sd``.
-    Carriers whose estimate is below ``exact_below`` are counted exactly
-    over their own rows only, which keeps small carriers exact at a cost
-    bounded by ``exact_below`` orders per such carrier.
-    """
-    carriers = orders.where(F.col("CarrierName").isNotNull())
-    approx = carriers.groupBy("CarrierName").agg(
-        F.approx_count_distinct("OrderID", relative_sd).alias("approx"),
-        _dsum(F.col("ShippingCost")).alias("FreightCost"),
-    )
-    small = approx.where(F.col("approx") < exact_below).select("CarrierName")
-    exact = (
-        carriers.join(small, "CarrierName", "left_semi")
-        .groupBy("CarrierName")
-        .agg(F.count_distinct("OrderID").alias("exact"))
-    )
-    return approx.join(exact, "CarrierName", "left").select(
-        "CarrierName",
-        F.coalesce(F.col("exact"), F.col("approx")).cast("bigint").alias("ApproxShipments"),
-        "FreightCost",
-    )

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotline.config import DEFAULT_SETTINGS, DEFAULT_SKEW, Settings, SkewPolicy
+from depotline.config import DEFAULT_SETTINGS, Settings
 from depotline.functions.derive import (
     VALUE_TYPE,
     delay,
@@ -30,7 +30,6 @@ from depotline.functions.derive import (
     units_for_cost,
 )
 from depotline.functions.parsing import MONEY_TYPE
-from depotline.plans.joins import salted_left_join
 
 INVENTORY_FACT_COLUMNS = [
     "LineNo",
@@ -82,16 +81,13 @@ ORDER_FACT_COLUMNS = [
 PRODUCT_COLUMNS = {"ProductName", "Category", "UnitCost", "UnitPrice", "WarehouseLocation", "Revenue", "ProductCost", "Profit"}
 
 
-def build_inventory_fact(
-    inventory: DataFrame, products: DataFrame, skew: SkewPolicy = DEFAULT_SKEW
-) -> DataFrame:
+def build_inventory_fact(inventory: DataFrame, products: DataFrame) -> DataFrame:
     """Stock fact from typed inventory lines and the typed catalog.
 
     Lines of unknown products keep a null name and category and 0 money.
-    The catalog holds one row per ProductID; the join is salted for products
-    with very many stock lines, like the order fact's product join.
+    The catalog holds one row per ProductID.
     """
-    joined = salted_left_join(inventory, products, "ProductID", skew)
+    joined = inventory.join(products, "ProductID", "left")
     return joined.select(
         "LineNo",
         "ProductID",
@@ -221,7 +217,6 @@ def build_order_fact(
     products: DataFrame | None = None,
     inventory: DataFrame | None = None,
     settings: Settings = DEFAULT_SETTINGS,
-    skew: SkewPolicy = DEFAULT_SKEW,
 ) -> DataFrame:
     """The order fact.
 
@@ -231,10 +226,11 @@ def build_order_fact(
     columns, which is all the delivery and freight figures need (the product
     join never changes the number of rows).
 
-    The product join is salted for hot products (see
-    :func:`depotline.plans.joins.salted_left_join`); the shipment join is a
-    shuffle join on OrderID, where no key is expected to be hot and adaptive
-    execution splits any skewed partition.
+    A single product may hold a large share of all lines.  Adaptive execution
+    splits such a product's lines over several tasks, whatever their number,
+    but only where both sides of the join come straight from a shuffle.  The
+    product dimension is the result of an aggregate, so it is rebalanced
+    first; it has one row per product and is small beside the order lines.
     """
     if products is None:
         return order_lines(orders, shipments)
@@ -243,5 +239,5 @@ def build_order_fact(
             [], "ProductID string, WarehouseLocation string, LineNo bigint"
         )
     dim = product_dimension(products, inventory)
-    with_product = salted_left_join(orders, dim, "ProductID", skew)
-    return _order_columns(with_product.join(shipments, "OrderID", "left"), settings)
+    lines = orders.join(shipments, "OrderID", "left")
+    return _order_columns(lines.join(dim.hint("rebalance"), "ProductID", "left"), settings)

@@ -24,7 +24,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depotline.config import DEFAULT_SETTINGS, DEFAULT_SKEW, Settings
+from depotline.config import DEFAULT_SETTINGS, Settings
 from depotline.operators import delivery, executive, finance, freight, inventory, supplier
 from depotline.operators.selection import select_orders, select_stock
 from depotline.plans import facts
@@ -56,7 +56,7 @@ def _stock(src: Sources, sel: Selection) -> DataFrame:
 
 def _orders(src: Sources, sel: Selection, settings: Settings) -> DataFrame:
     fact = facts.build_order_fact(
-        src.orders(), src.shipments(), src.products(), src.inventory(), settings, DEFAULT_SKEW
+        src.orders(), src.shipments(), src.products(), src.inventory(), settings
     )
     return materialize(select_orders(fact, sel.category, sel.product), "page_orders")
 
@@ -74,7 +74,7 @@ def inventory_analytics_page(src: Sources, sel: Selection = Selection(), setting
     stock = _stock(src, sel)
     # Receipts need only the selected orders' product and quantity.
     orders = select_orders(
-        facts.build_order_fact(src.orders(), src.shipments(), src.products(), src.inventory(), settings, DEFAULT_SKEW),
+        facts.build_order_fact(src.orders(), src.shipments(), src.products(), src.inventory(), settings),
         sel.category,
         sel.product,
     )

@@ -12,7 +12,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depotline.config import DEFAULT_SETTINGS, DEFAULT_SKEW
+from depotline.config import DEFAULT_SETTINGS
 from depotline.operators import delivery, executive, finance, freight, inventory, selection, supplier
 from depotline.plans import facts, pages
 from depotline.plans.storage import materialize
@@ -30,9 +30,7 @@ def order_fact(spark: SparkSession, data_dir: str, with_products: bool = True) -
     src = Sources(spark, data_dir)
     if not with_products:
         return facts.build_order_fact(src.orders(), src.shipments())
-    return facts.build_order_fact(
-        src.orders(), src.shipments(), src.products(), src.inventory(), DEFAULT_SETTINGS, DEFAULT_SKEW
-    )
+    return facts.build_order_fact(src.orders(), src.shipments(), src.products(), src.inventory())
 
 
 def hubs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,7 +291,7 @@ def freight_extremes(spark, data_dir):
 
 def approx_shipments_by_carrier(spark, data_dir):
     src = Sources(spark, data_dir)
-    return freight.approx_shipments_from_lines(src.orders(), src.shipments())
+    return freight.approx_shipments_by_carrier(src.orders(), src.shipments())
 
 
 # -- suppliers -----------------------------------------------------------------

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,34 +41,8 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
     return reader.format(fmt).load(path)
 
 
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A table stored as one large row group is read by a single task, which
-    would then type every line alone.  Such a scan is redistributed
-    round-robin (deterministically, so retried tasks see the same rows) to
-    the default parallelism; scans that already have enough partitions, as
-    any large table does, are left untouched.  Filters and column pruning
-    still reach the file scan below the redistribution.
-    """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except (AttributeError, NotImplementedError, PySparkException):
-        # Sessions without access to the underlying RDDs keep the scan as is.
-        return df
-    return df.repartition(target) if splits < target else df
-
-
 class Sources:
-    """The five source tables of one data folder.
-
-    The order export drives every order report (it is the streamed side of
-    the order fact's joins); its scan is spread over the cluster's cores when
-    the files offer too few splits.
-    """
-
-    SPREAD = ("supplier_orders",)
+    """The five source tables of one data folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str, fmt: str = "parquet"):
         self.spark = spark
@@ -77,8 +50,7 @@ class Sources:
         self.fmt = fmt
 
     def raw(self, name: str) -> DataFrame:
-        df = read_table(self.spark, table_path(self.data_dir, name, self.fmt), name, self.fmt)
-        return spread_scan(df) if name in self.SPREAD else df
+        return read_table(self.spark, table_path(self.data_dir, name, self.fmt), name, self.fmt)
 
     def products(self) -> DataFrame:
         return typed_products(self.raw("products"))
@@ -87,7 +59,8 @@ class Sources:
         return typed_inventory(self.raw("inventory"))
 
     def orders(self) -> DataFrame:
-        return typed_orders(self.raw("supplier_orders"))
+        """Order lines, spread by OrderID before their text is read, as the join with shipments needs them."""
+        return typed_orders(self.raw("supplier_orders").repartition("OrderID"))
 
     def shipments(self) -> DataFrame:
         return typed_shipments(self.raw("transportation"))

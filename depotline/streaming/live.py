@@ -75,7 +75,9 @@ def _cached_counts(df: DataFrame, name: str) -> DataFrame:
 
 def stream_location(spark: SparkSession, job: str, source: str) -> str:
     """Checkpoint folder of ``job`` reading ``source``, stable across restarts."""
-    digest = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:16]
+    path = spark._jvm.org.apache.hadoop.fs.Path(source)
+    qualified = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    digest = hashlib.sha1(qualified.encode("utf-8")).hexdigest()[:16]
     return os.path.join(shared_root(spark), "streams", f"{job}-{_LAYOUT}-{digest}")
 
 

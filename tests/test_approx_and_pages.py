@@ -11,8 +11,9 @@ from depotline.plans import pages
 from depotline.sources.readers import Sources
 
 
-def test_approx_shipments_within_bound(spark, data_root):
-    data = os.path.join(data_root, "sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_approx_shipments_within_bound(spark, data_root, folder):
+    data = os.path.join(data_root, folder)
     got = {r.CarrierName: r for r in reports.approx_shipments_by_carrier(spark, data).collect()}
     exact = {r.CarrierName: r for r in reports.carrier_freight_ranking(spark, data).collect()}
     assert set(got) == set(exact)
@@ -25,15 +26,6 @@ def test_approx_shipments_within_bound(spark, data_root):
         assert got[name].FreightCost == pytest.approx(row.FreightCost)
 
 
-def test_approx_small_carriers_exact_with_forced_threshold(spark, data_root):
-    orders = reports.order_fact(spark, os.path.join(data_root, "sf0.001"), False)
-    got = freight.approx_shipments_by_carrier(orders, exact_below=10**9)
-    exact = freight.carrier_freight_ranking(orders)
-    assert sorted((r.CarrierName, r.ApproxShipments) for r in got.collect()) == sorted(
-        (r.CarrierName, r.Shipments) for r in exact.collect()
-    )
-
-
 def test_inventory_page_with_selection(spark, data_root, tmp_path):
     data = os.path.join(data_root, "sf0.001")
     sel = pages.Selection(warehouse="Southbay Warehouse", category="Phones")
@@ -83,11 +75,11 @@ def test_order_pages_follow_category_and_product(spark, data_root):
     assert _rows(tower.headline) == _rows(executive.kpi_ribbon(stock, orders))
 
 
-def test_approx_from_lines_equals_fact_version(spark, data_root):
+def test_approx_shipments_of_odd_rows(spark, data_root):
     data = os.path.join(data_root, "odd")
     src = Sources(spark, data)
-    from_lines = freight.approx_shipments_from_lines(src.orders(), src.shipments(), exact_below=10**9)
-    from_fact = freight.approx_shipments_by_carrier(reports.order_fact(spark, data, False), exact_below=10**9)
-    got = {r.CarrierName: (r.ApproxShipments, round(r.FreightCost, 4)) for r in from_lines.collect()}
-    want = {r.CarrierName: (r.ApproxShipments, round(r.FreightCost, 4)) for r in from_fact.collect()}
-    assert got == want
+    got = freight.approx_shipments_by_carrier(src.orders(), src.shipments()).collect()
+    want = freight.carrier_freight_ranking(reports.order_fact(spark, data, False)).collect()
+    assert sorted((r.CarrierName, r.ApproxShipments, round(r.FreightCost, 4)) for r in got) == sorted(
+        (r.CarrierName, r.Shipments, round(r.FreightCost, 4)) for r in want
+    )

@@ -1,12 +1,14 @@
-"""Distributed numbering, the salted product join and scan pushdown."""
+"""Distributed numbering, the product join with a hot product, and scan pushdown."""
 
 import os
+from collections import Counter
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from depotline.config import SkewPolicy
-from depotline.plans.joins import salted_left_join
+from depotline import reports
+from depotline.plans import facts
 from depotline.plans.ranking import number_rows, top_rows
 from depotline.sources.readers import Sources
 
@@ -27,43 +29,6 @@ def test_top_rows(spark):
     assert got == [(1, 999), (2, 998), (3, 997)]
 
 
-def test_salted_join_equals_plain_join(spark):
-    fact = spark.range(0, 20000).select(
-        F.when(F.col("id") % 3 == 0, F.lit("HOT")).otherwise((F.col("id") % 500).cast("string")).alias("k"),
-        F.col("id"),
-    )
-    dim = spark.range(0, 400).select(F.col("id").cast("string").alias("k"), (F.col("id") * 2).alias("v")).union(
-        spark.createDataFrame([("HOT", -1)], "k string, v long")
-    )
-    policy = SkewPolicy(top_keys=4, min_rows=1000, rows_per_split=500, max_splits=16)
-    salted = salted_left_join(fact, dim, "k", policy)
-    plain = fact.join(dim, "k", "left")
-    assert sorted(salted.collect()) == sorted(plain.select(*salted.columns).collect())
-
-
-
-def test_salted_join_spreads_hot_key_in_shuffle_join(spark):
-    fact = spark.range(0, 20000).select(
-        F.when(F.col("id") % 3 == 0, F.lit("HOT")).otherwise((F.col("id") % 500).cast("string")).alias("k"),
-        F.col("id"),
-    )
-    dim = spark.range(0, 500).select(F.col("id").cast("string").alias("k"), F.lit(1).alias("v")).union(
-        spark.createDataFrame([("HOT", -1)], "k string, v int")
-    )
-    policy = SkewPolicy(top_keys=4, min_rows=1000, rows_per_split=500, max_splits=16)
-    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        joined = salted_left_join(fact, dim, "k", policy)
-        tasks = joined.where(F.col("v") == -1).select(F.spark_partition_id().alias("p")).distinct().count()
-    finally:
-        for k, v in saved.items():
-            spark.conf.set(k, v)
-    # A third of all rows share one key; the join spreads them over several tasks.
-    assert tasks > 1
-
-
 def test_scan_prunes_columns_and_pushes_filters(spark, data_root):
     src = Sources(spark, os.path.join(data_root, "sf0.001"))
     df = src.raw("supplier_orders").where(F.col("SupplierName") == "x").select("OrderID")
@@ -77,8 +42,6 @@ def _plan(df) -> str:
 
 
 def test_stock_reports_aggregate_before_joining(spark, data_root):
-    from depotline import reports
-
     data = os.path.join(data_root, "sf0.001")
     for name in ("warehouse_inventory", "turnover_by_product", "inventory_kpis"):
         plan = _plan(getattr(reports, name)(spark, data))
@@ -86,26 +49,52 @@ def test_stock_reports_aggregate_before_joining(spark, data_root):
 
 
 def test_reports_without_product_columns_skip_the_catalog(spark, data_root):
-    from depotline import reports
-
     data = os.path.join(data_root, "sf0.001")
     for name in ("delivery_kpis", "transport_kpis", "freight_by_mode", "supplier_summary"):
         plan = _plan(getattr(reports, name)(spark, data))
         assert "products.parquet" not in plan and "inventory.parquet" not in plan, name
 
 
-def test_order_fact_same_with_hot_products_split(spark, data_root):
-    from depotline.plans import facts
-
-    src = Sources(spark, os.path.join(data_root, "sf0.001"))
-    forced = SkewPolicy(top_keys=8, min_rows=50, rows_per_split=40, max_splits=16)
-    args = (src.orders(), src.shipments(), src.products(), src.inventory())
-    salted = facts.build_order_fact(*args, skew=forced)
-    plain = facts.build_order_fact(*args, skew=SkewPolicy(enabled=False))
-    assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
-    stock_salted = facts.build_inventory_fact(src.inventory(), src.products(), SkewPolicy(min_rows=2, rows_per_split=1))
-    stock_plain = facts.build_inventory_fact(src.inventory(), src.products(), SkewPolicy(enabled=False))
-    assert stock_salted.exceptAll(stock_plain).count() == 0 and stock_plain.exceptAll(stock_salted).count() == 0
+@pytest.fixture
+def small_skew_limits(spark):
+    """Settings under which some ten kilobytes count as a skewed partition."""
+    limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20KB",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    saved = {key: spark.conf.get(key, None) for key in limits}
+    for key, value in limits.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in saved.items():
+        spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def test_lines_of_a_hot_product_are_split_over_tasks(spark, data_root, small_skew_limits):
+    src = Sources(spark, os.path.join(data_root, "sf0.01"))
+    hot = src.products().orderBy("ProductID").first().ProductID
+    half = F.when(F.xxhash64("OrderID") % 2 == 0, hot).otherwise(F.col("ProductID"))
+    orders = src.orders().withColumn("ProductID", half)
+    fact = facts.build_order_fact(orders, src.shipments(), src.products(), src.inventory())
+    tasks = fact.select("ProductID", "ProductName", "Revenue", F.spark_partition_id().alias("task"))
+    rows = tasks.collect()
+    assert "SortMergeJoin(skew=true)" in _plan(tasks)
+
+    per_task = Counter(row.task for row in rows if row.ProductID == hot)
+    assert len(per_task) > 2 and max(per_task.values()) < sum(per_task.values()) / 2
+
+    names = {row.ProductID: row.ProductName for row in src.products().collect()}
+    assert all(row.ProductName == names.get(row.ProductID) for row in rows)
+    assert len(rows) == facts.build_order_fact(src.orders(), src.shipments()).count()
+
+
+def test_scorecard_reads_orders_once(spark, data_root):
+    plan = _plan(reports.supplier_scorecard_a(spark, os.path.join(data_root, "sf0.001")))
+    assert plan.count("supplier_orders.parquet") == 1
 
 
 def test_number_rows_of_nothing(spark):
