@@ -31,7 +31,7 @@ scorecard_rates AS (
       OnTimeOrders::DOUBLE / Orders * 100 AS OTDPercent,
       DefectQuantity::DOUBLE / (CASE WHEN QuantityReceived = 0 THEN 1 ELSE QuantityReceived END) * 100 AS DefectRate,
       QuantityReceived::DOUBLE / (CASE WHEN QuantityOrdered = 0 THEN 1 ELSE QuantityOrdered END) * 100 AS OrderAccuracy,
-      TotalProcurementCost / (CASE WHEN QuantityReceived = 0 THEN 1 ELSE QuantityReceived END) AS CostPerUnit
+      round(TotalProcurementCost / (CASE WHEN QuantityReceived = 0 THEN 1 ELSE QuantityReceived END), 9) AS CostPerUnit
     FROM (
       SELECT SupplierName, CAST(count(*) AS BIGINT) AS Orders,
         CAST(sum(QuantityOrdered) AS BIGINT) AS QuantityOrdered,

@@ -56,7 +56,8 @@ def supplier_scorecard(orders: DataFrame, preset: str = "a", settings: Settings
         (c("OnTimeOrders").cast("double") / c("Orders") * 100).alias("OTDPercent"),
         (ratio_nonzero("DefectQuantity", "QuantityReceived") * 100).alias("DefectRate"),
         (ratio_nonzero("QuantityReceived", "QuantityOrdered") * 100).alias("OrderAccuracy"),
-        (c("TotalProcurementCost") / nonzero(c("QuantityReceived").cast("double"))).alias("CostPerUnit"),
+        # Rounded, so that suppliers with the same unit cost tie exactly.
+        F.round(c("TotalProcurementCost") / nonzero(c("QuantityReceived").cast("double")), 9).alias("CostPerUnit"),
     ).withColumn("QualityRate", F.lit(100.0) - c("DefectRate"))
     scored = rates.withColumn("SpeedScore", inverse_minmax("AvgLeadTime")).withColumn(
         "CostScore", inverse_minmax("CostPerUnit")

@@ -13,9 +13,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from depotline.config import DEFAULT_SETTINGS
-from depotline.operators import delivery, executive, finance, freight, inventory, selection, supplier
+from depotline.operators import delivery, executive, finance, freight, inventory, selection, supplier, transfers
 from depotline.plans import facts, pages
-from depotline.plans.storage import materialize
+from depotline.plans.storage import materialize, new_table_path
+from depotline.sources import reconcile
 from depotline.sources.readers import Sources, table_path
 from depotline.sources.validate import validate_sources as _validate
 from depotline.streaming import live
@@ -59,9 +60,19 @@ def validate_sources(spark, data_dir):
     return _validate({t: src.raw(t) for t in ("products", "inventory", "supplier_orders", "transportation")})
 
 
+def reconcile_sources(spark, data_dir, out_dir=None):
+    """Number of contradictory lines per check; the lines themselves go to a table per export in ``out_dir``."""
+    tables = (Sources(spark, data_dir).raw(t) for t in ("supplier_orders", "transportation", "inventory", "products"))
+    return reconcile.set_aside(reconcile.contradictions(*tables), out_dir or new_table_path(spark, "contradictions"))
+
+
 # -- inventory ---------------------------------------------------------------
 
 
+def replenishment_plan(spark, data_dir):
+    return transfers.replenishment_plan(Sources(spark, data_dir).inventory())
+
+
 def inventory_kpis(spark, data_dir):
     return inventory.inventory_kpis(stock_fact(spark, data_dir))
 
@@ -301,6 +312,11 @@ def supplier_scorecard_a(spark, data_dir):
     return supplier.supplier_scorecard(order_fact(spark, data_dir), "a")
 
 
+def supplier_scorecard_selected(spark, data_dir, category="Cases & Cables", product=None):
+    """The logistics page's scorecard over the orders of one category or product (None for all)."""
+    return supplier.supplier_scorecard(selection.select_orders(order_fact(spark, data_dir), category, product), "a")
+
+
 def supplier_scorecard_b(spark, data_dir):
     return supplier.supplier_scorecard(order_fact(spark, data_dir), "b")
 
