@@ -6,11 +6,12 @@ task; counts of the others are joined to the documents that hold them.
 The attention model says which class of subwords follows the text so far.  From
 there a word is either picked whole, by its frequency among the words that begin
 with this class, or spelled subword by subword.  The probability of a word is a
-mixture of both; only frequent words can be picked whole.
+mixture of both; a word that the training documents don't hold can only be spelled.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import cache
@@ -27,7 +28,7 @@ from depotline.llm.attention import AttentionModel, train
 from depotline.llm.text import utf8_values
 from depotline.plans.storage import materialize
 
-#: Most frequent words that every task holds; some 5 MB.
+#: Most frequent words that every task holds, some 5 MB; the others are joined, with the same result.
 FREQUENT_WORDS = 200_000
 #: Training documents that the attention weights are fitted to, about; chosen by a hash.
 SAMPLE_DOCUMENTS = 1_500
@@ -58,6 +59,26 @@ def _subwords(path: str) -> sentencepiece.SentencePieceProcessor:
     return sentencepiece.SentencePieceProcessor(model_file=path)
 
 
+def _subword_counter(path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Turns word counts into counts of the subwords that spell the words."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = _subwords(path)
+        counts = np.zeros(model.get_piece_size(), np.int64)
+        for batch in batches:
+            spelled = _spell(model, batch.column(0).to_pylist())
+            times = np.repeat(batch.column(1).to_numpy(zero_copy_only=False), [len(ids) for ids in spelled])
+            np.add.at(counts, np.fromiter(chain.from_iterable(spelled), np.int64, len(times)), times)
+        found = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], names=["subword", "n"])
+
+    return count
+
+
+def _spell(model: sentencepiece.SentencePieceProcessor, words: list[bytes]) -> list[list[int]]:
+    return [ids or [model.unk_id()] for ids in model.encode([w.decode() for w in words], num_threads=1)]
+
+
 class WordTable:
     """Subword ids and frequency of each word, numbered as they appear."""
 
@@ -68,13 +89,14 @@ class WordTable:
     def clear(self) -> None:
         # Number 0 is the end of a text, which is no word.
         self.number: dict[bytes, int] = {}
-        self.ids, self.lengths, self.counts = [[self.model.eos_id()]], [1], [0]
+        self.words, self.ids, self.lengths, self.counts = [b""], [[self.model.eos_id()]], [1], [0]
 
     def learn(self, words: list[bytes]) -> None:
-        for word, ids in zip(words, self.model.encode([w.decode() for w in words], num_threads=1)):
+        for word, ids in zip(words, _spell(self.model, words)):
             self.number[word] = len(self.ids)
-            self.ids.append(ids or [self.model.unk_id()])
-            self.lengths.append(len(self.ids[-1]))
+            self.words.append(word)
+            self.ids.append(ids)
+            self.lengths.append(len(ids))
             self.counts.append(self.frequent.get(word, 0))
 
     def look_up(self, texts: list[list[bytes]]) -> list[np.ndarray]:
@@ -87,7 +109,11 @@ class WordTable:
 
 
 def _scorer(path: str, shared: Broadcast, ends: int, space: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Gives for each row its number of tokens, frequency scores, rare words and model score."""
+    """Gives for each row its number of tokens, the scores of its frequent words and end, and its other words.
+
+    Each of the others comes with two natural logarithms: the share of the mixture that
+    spells it, and the share that picks it whole, which is still to be multiplied by its count.
+    """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, model = shared.value
@@ -109,40 +135,39 @@ def _scorer(path: str, shared: Broadcast, ends: int, space: float) -> Callable[[
                 count = np.fromiter(map(table.counts.__getitem__, places), float, len(word))
                 end = first + sizes - 1
                 frequent_word = count > 0
-                begins = start[frequent_word]
-                whole = classes[begins] + np.log(count[frequent_word] / model.class_counts[model.class_of[subwords[begins]]])
+                whole = classes[start] - np.log(model.class_counts[model.class_of[subwords[start]]]) + np.log(WHOLE_SHARE)
                 mixed = spelled + np.log(1 - WHOLE_SHARE)
-                mixed[frequent_word] = np.logaddexp(mixed[frequent_word], whole + np.log(WHOLE_SHARE))
                 mixed[end] = spelled[end]
-                count[end] = ends
-                known = frequent_word
+                known = frequent_word.copy()
                 known[end] = True
+                rare = np.flatnonzero(~known)
+                rare_words = pa.StructArray.from_arrays(
+                    [pa.array([table.words[i] for i in word[rare].tolist()], pa.binary()), pa.array(mixed[rare]), pa.array(whole[rare])],
+                    names=["word", "spelled", "whole"],
+                )
+                rare_ends = np.searchsorted(rare, np.append(first, len(word)))
+                mixed[frequent_word] = np.logaddexp(mixed[frequent_word], whole[frequent_word] + np.log(count[frequent_word]))
+                count[end] = ends
                 frequency = np.log10((count + 0.5) / space)
-                rare = [Counter(text[i] for i in np.flatnonzero(~known[a : a + n]).tolist()) for text, a, n in zip(texts, first.tolist(), sizes.tolist())]
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0),
                         pa.array(sizes),
                         pa.array(np.add.reduceat(known.astype(np.int64), first)),
                         pa.array(np.add.reduceat(np.where(known, frequency, 0.0), first)),
-                        pa.array(np.add.reduceat(mixed, first) / np.log(10)),
-                        pa.array([list(r.items()) for r in rare], pa.map_(pa.binary(), pa.int64())),
+                        pa.array(np.add.reduceat(np.where(known, mixed, 0.0), first) / np.log(10)),
+                        pa.ListArray.from_arrays(pa.array(rare_ends, pa.int32()), rare_words),
                     ],
-                    names=["doc_id", "n_tokens", "n_frequent", "frequent_score", "score", "rare"],
+                    names=["doc_id", "n_tokens", "n_frequent", "frequent_score", "known_score", "rare"],
                 )
 
     return score
 
 
-def _fit(sample: list[bytes], frequent: dict[bytes, int], path: str) -> AttentionModel:
-    """Fit the attention model; subword counts follow from the counts of the frequent words."""
+def _fit(sample: list[bytes], counts: np.ndarray, path: str) -> AttentionModel:
+    """Fit the attention model to sample texts, given the counts of all subwords."""
     model = _subwords(path)
-    counts = np.zeros(model.get_piece_size())
-    words = list(frequent)
-    for word, ids in zip(words, model.encode([w.decode() for w in words], num_threads=1)):
-        np.add.at(counts, ids, frequent[word])
-    texts = [[i for ids in model.encode([w.decode() for w in text.lower().split()], num_threads=1) for i in ids] + [model.eos_id()] for text in sample]
-    counts[model.eos_id()] += sum(frequent.values()) * len(texts) / max(1, sum(map(len, texts)))
+    texts = [[i for ids in _spell(model, text.lower().split()) for i in ids] + [model.eos_id()] for text in sample]
     return train(np.concatenate(texts), np.array([len(t) for t in texts]), counts)
 
 
@@ -181,16 +206,24 @@ def score_texts(docs: DataFrame, training: Column, subword_model: str) -> DataFr
     part = SAMPLE_DOCUMENTS / max(texts, 1)
     chosen = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_003)) < F.lit(int(part * 1_000_003))
     sample = [(row.text or "").encode() for row in narrow.where("training").where(chosen | F.lit(part >= 1)).limit(2 * SAMPLE_DOCUMENTS).select("text").collect()]
-    model = _fit(sample or [b""], top, subword_model)
+    subwords = np.zeros(_subwords(subword_model).get_piece_size())
+    for row in counts.mapInArrow(_subword_counter(subword_model), "subword long, n long").groupBy("subword").agg(F.sum("n").alias("n")).collect():
+        subwords[row.subword] = row.n
+    subwords[_subwords(subword_model).eos_id()] += texts
+    model = _fit(sample or [b""], subwords, subword_model)
     shared = docs.sparkSession.sparkContext.broadcast((top, model))
     scorer = _scorer(subword_model, shared, texts, space)
-    schema = "doc_id long, n_tokens long, n_frequent long, frequent_score double, score double, rare map<binary, long>"
+    schema = "doc_id long, n_tokens long, n_frequent long, frequent_score double, known_score double, rare array<struct<word binary, spelled double, whole double>>"
     scored = narrow.select(F.col("doc_id").cast("long"), "text").mapInArrow(scorer, schema)
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "text_scores")
-    rare = scored.select("row", F.explode("rare").alias("word", "times"))
+    rare = scored.select("row", F.inline("rare"))
+    picked = F.col("whole") + F.log("n")
+    # The logarithm of the sum of both shares, without leaving the range of numbers.
+    mixed = F.greatest("spelled", picked) + F.log1p(F.exp(-F.abs(F.col("spelled") - picked)))
     found = rare.join(counts, "word", "left").groupBy("row").agg(
-        F.sum(F.when(F.col("n") > 0, F.col("times"))).alias("rare_known"),
-        F.sum(F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 0.5) / space)).alias("rare_score"),
+        F.count("n").alias("rare_known"),
+        F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / space)).alias("rare_frequency"),
+        (F.sum(F.when(F.col("n") > 0, mixed).otherwise(F.col("spelled"))) / math.log(10)).alias("rare_score"),
     )
     zero = lambda name: F.coalesce(name, F.lit(0))
     end_known = 0 if texts else -1
@@ -199,6 +232,6 @@ def score_texts(docs: DataFrame, training: Column, subword_model: str) -> DataFr
         "n_tokens",
         (F.col("n_frequent") + zero("rare_known") + end_known).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("frequent_score") + zero("rare_score")).alias("base_score"),
-        "score",
+        (F.col("frequent_score") + zero("rare_frequency")).alias("base_score"),
+        (F.col("known_score") + zero("rare_score")).alias("score"),
     )

@@ -4,6 +4,7 @@ import hashlib
 import os
 
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 
 from depotline.llm import credentials, exact_duplicates, language_model, near_duplicates, packing, page_text, quality, source_mix, token_counts, toxicity
@@ -69,6 +70,22 @@ def test_operators_with_tokenizers(docs):
     assert {row.doc_id: row.n_known for row in scores}[6] == 1
 
 
+@pytest.fixture(scope="module")
+def subword_model(tmp_path_factory):
+    """A small subword model of its own, so that no tokenizer folder is needed."""
+    prefix = str(tmp_path_factory.mktemp("subwords") / "small")
+    sentencepiece.SentencePieceTrainer.train(sentence_iterator=iter([f"word{i} other short {i * i}" for i in range(500)]), model_prefix=prefix, vocab_size=200, model_type="bpe", hard_vocab_limit=False, minloglevel=2)
+    return f"{prefix}.model"
+
+
+def test_rare_words_count_like_frequent_ones(docs, subword_model, monkeypatch):
+    score = lambda: sorted((row.doc_id or 0, row.n_known, row.base_score, row.score) for row in language_model.score_texts(docs, F.col("doc_id") != 6, subword_model).collect())
+    everywhere = score()
+    monkeypatch.setattr(language_model, "FREQUENT_WORDS", 5)
+    for joined, expected in zip(score(), everywhere, strict=True):
+        assert joined == pytest.approx(expected, rel=1e-4)
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     pages = spark.createDataFrame([], "page_id long, url string, html string")
