@@ -1,13 +1,16 @@
 """A small causal self-attention model over subword ids, trained and run with numpy.
 
 The model predicts the class of the next subword; which subword of the class it
-is follows from counts.  A text is read in overlapping windows: each window
+is follows from counts.  So does the table of classes that follow each subword;
+only the other weights are fitted, by many tasks at a time, whose results are
+averaged.  A text is read in overlapping windows: each window
 scores its last ``STRIDE`` subwords, with the ones before them as context, so
 every subword is scored once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +21,12 @@ CLASSES, WIDTH = 128, 16
 OWN_VECTORS = 2_000
 #: Windows computed together.
 WINDOWS_AT_ONCE = 1_000
+#: Frequent subwords that tell others apart by standing next to them.
+MARKERS = 64
+#: Windows of one step of learning, and windows that are shuffled together.
+STEP_WINDOWS, SHUFFLED_WINDOWS = 256, 16_384
+#: Table rows lean on the overall class frequencies as if these had been seen so often.
+PRIOR = 20
 
 
 def window_inputs(inputs: np.ndarray, starts: np.ndarray, lengths: np.ndarray, padding: int) -> tuple[np.ndarray, np.ndarray]:
@@ -50,6 +59,14 @@ class AttentionModel:
     def padding(self) -> int:
         return len(self.weights["embed"]) - 1
 
+    def windows(self, subwords: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The windows over sequences stored one after another, and the scored places."""
+        starts = np.cumsum(lengths) - lengths
+        inputs = np.empty(len(subwords), np.int64)
+        inputs[1:] = self.input_of[subwords[:-1]]
+        inputs[starts] = self.padding - 1
+        return window_inputs(inputs, starts, lengths, self.padding)
+
     def forward(self, windows: np.ndarray) -> tuple[np.ndarray, ...]:
         """Class scores after each scored place, the logarithm of their summed exponentials, and what training needs."""
         w = self.weights
@@ -70,11 +87,7 @@ class AttentionModel:
 
     def score(self, subwords: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Natural logarithm of the probability of each subword's class, for sequences stored one after another."""
-        starts = np.cumsum(lengths) - lengths
-        inputs = np.empty(len(subwords), np.int64)
-        inputs[1:] = self.input_of[subwords[:-1]]
-        inputs[starts] = self.padding - 1
-        windows, places = window_inputs(inputs, starts, lengths, self.padding)
+        windows, places = self.windows(subwords, lengths)
         classes, result = self.class_of[subwords], np.zeros(len(subwords))
         for at in range(0, len(windows), WINDOWS_AT_ONCE):
             place = places[at : at + WINDOWS_AT_ONCE].ravel()
@@ -88,17 +101,21 @@ class AttentionModel:
 _MASK = np.where(np.arange(WINDOW) <= np.arange(WINDOW - STRIDE, WINDOW)[:, None], 0, -1e9).astype(np.float32)
 
 
-def group_subwords(sample: np.ndarray, counts: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """A class for each subword: frequent ones alone, the others by the frequent subwords around them."""
+def markers(counts: np.ndarray) -> np.ndarray:
+    """The most frequent subwords."""
+    return np.argsort(-counts, kind="stable")[:MARKERS]
+
+
+def group_subwords(around: np.ndarray, counts: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """A class for each subword: frequent ones alone, the others by the markers around them.
+
+    ``around`` has a row for each subword: how often each marker, or any other
+    subword, stands before it, and the same for those after it.
+    """
     alone = CLASSES // 2
     order = np.argsort(-counts, kind="stable")
     classes = np.full(len(counts), CLASSES - 1)
-    classes[order[:alone]] = np.arange(alone)
-    rank = np.full(len(counts), 64)
-    rank[order[:64]] = np.arange(64)
-    around = np.zeros((len(counts), 130), np.float32)
-    np.add.at(around, (sample[1:], rank[sample[:-1]]), 1)
-    np.add.at(around, (sample[:-1], 65 + rank[sample[1:]]), 1)
+    classes[order[:alone]] = np.arange(len(order[:alone]))
     seen = np.flatnonzero((around.sum(axis=1) >= 5) & (classes == CLASSES - 1))
     if len(seen) < CLASSES:
         return classes
@@ -111,54 +128,83 @@ def group_subwords(sample: np.ndarray, counts: np.ndarray, random: np.random.Gen
     return classes
 
 
-def train(sample: np.ndarray, lengths: np.ndarray, counts: np.ndarray, steps: int = 600, batch: int = 256, seed: int = 1) -> AttentionModel:
-    """Fit a model to sample sequences, given the counts of all subwords in the corpus.
-
-    Uses cross entropy of the next class and the Adam method.
-    """
+def new_model(counts: np.ndarray, around: np.ndarray, seed: int = 1) -> AttentionModel:
+    """A model that knows subwords and classes, given their counts in the corpus, but not yet what follows what."""
     random = np.random.default_rng(seed)
     counts = counts + 0.1
-    class_of = group_subwords(sample, counts, random)
+    class_of = group_subwords(around, counts, random)
     class_counts = np.bincount(class_of, counts, CLASSES)
     input_of = OWN_VECTORS + class_of
     order = np.argsort(-counts, kind="stable")[:OWN_VECTORS]
     input_of[order] = np.arange(len(order))
     rows = OWN_VECTORS + CLASSES + 2  # the last two: beginning of a text, padding
     normal = lambda *shape, scale=0.1: random.normal(0, scale, shape).astype(np.float32)
-    frequency = np.log(np.maximum(class_counts, 1e-3) / counts.sum())
     weights = {
         "embed": normal(rows, WIDTH), "place": normal(WINDOW, WIDTH, scale=0.02), "q": normal(WIDTH, WIDTH), "k": normal(WIDTH, WIDTH),
-        "v": normal(WIDTH, WIDTH), "out": normal(WIDTH, CLASSES), "next": np.tile(frequency, (rows, 1)).astype(np.float32),
+        "v": normal(WIDTH, WIDTH), "out": normal(WIDTH, CLASSES), "next": np.zeros((rows, CLASSES), np.float32),
     }
-    model = AttentionModel(weights, class_of, input_of, np.log(counts / class_counts[class_of]), class_counts)
-    starts = np.cumsum(lengths) - lengths
-    inputs = np.empty(len(sample), np.int64)
-    inputs[1:] = input_of[sample[:-1]]
-    inputs[starts] = model.padding - 1
-    windows, places = window_inputs(inputs, starts, lengths, model.padding)
-    mean, square = ({name: np.zeros_like(value) for name, value in weights.items()} for _ in range(2))
-    for step in range(1, steps + 1):
-        chosen = random.integers(0, len(windows), batch)
-        for name, gradient in _gradients(model, windows[chosen], places[chosen].ravel(), class_of[sample]).items():
-            mean[name] += 0.1 * (gradient - mean[name])
-            square[name] += 0.01 * (gradient**2 - square[name])
-            rate = 0.02 * (1 - step / (steps + 1))
-            weights[name] -= rate * (mean[name] / (1 - 0.9**step)) / (np.sqrt(square[name] / (1 - 0.99**step)) + 1e-7)
-    return model
-
-
-def _gradients(model: AttentionModel, windows: np.ndarray, places: np.ndarray, classes: np.ndarray) -> dict[str, np.ndarray]:
-    """Gradients of the mean cross entropy over the scored places."""
+    return AttentionModel(weights, class_of, input_of, np.log(counts / class_counts[class_of]), class_counts)
+
+
+def set_next(model: AttentionModel, followed: np.ndarray) -> None:
+    """Fill the table of next classes, given how often each class follows each input."""
+    frequency = np.maximum(model.class_counts, 1e-3) / model.class_counts.sum()
+    smoothed = (followed + PRIOR * frequency) / (followed.sum(axis=1, keepdims=True) + PRIOR)
+    model.weights["next"] = np.log(smoothed).astype(np.float32)
+
+
+def fitted(model: AttentionModel) -> list[str]:
+    """Names of the weights that are fitted, in the order in which they are handed on."""
+    return [name for name in model.weights if name != "next"]
+
+
+def learn(model: AttentionModel, sequences: Iterator[tuple[np.ndarray, np.ndarray]], passes: int, rate: float) -> int:
+    """Fit the weights in place to all sequences; returns the number of their windows.
+
+    ``sequences`` gives subwords and lengths of some sequences at a time.  Uses
+    cross entropy of the next class and the Adam method.
+    """
+    random = np.random.default_rng(1)
+    model.weights = {name: value if name == "next" else value.copy() for name, value in model.weights.items()}
+    mean, square = ({name: np.zeros_like(model.weights[name]) for name in fitted(model)} for _ in range(2))
+    seen = step = waiting = 0
+    gathered: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def fit() -> None:
+        nonlocal step
+        windows, classes = map(np.concatenate, zip(*gathered))
+        order = np.concatenate([random.permutation(len(windows)) for _ in range(passes)])
+        for at in range(0, len(order), STEP_WINDOWS):
+            step += 1
+            chosen = order[at : at + STEP_WINDOWS]
+            for name, gradient in _gradients(model, windows[chosen], classes[chosen].ravel()).items():
+                mean[name] += 0.1 * (gradient - mean[name])
+                square[name] += 0.01 * (gradient**2 - square[name])
+                model.weights[name] -= rate * (mean[name] / (1 - 0.9**step)) / (np.sqrt(square[name] / (1 - 0.99**step)) + 1e-7)
+
+    for subwords, lengths in sequences:
+        windows, places = model.windows(subwords, lengths)
+        gathered.append((windows, np.where(places >= 0, model.class_of[subwords[places]], -1)))
+        seen, waiting = seen + len(windows), waiting + len(windows)
+        if waiting >= SHUFFLED_WINDOWS:
+            fit()
+            gathered.clear()
+            waiting = 0
+    if waiting:
+        fit()
+    return seen
+
+
+def _gradients(model: AttentionModel, windows: np.ndarray, classes: np.ndarray) -> dict[str, np.ndarray]:
+    """Gradients of the mean cross entropy over the scored places; those beyond the end of a text have class -1."""
     w = model.weights
     logits, total, x, last, q, k, v, attention, hidden = model.forward(windows)
     error = np.exp(logits - total[:, None])
-    real = places >= 0
-    error[np.flatnonzero(real), classes[places[real]]] -= 1
+    real = classes >= 0
+    error[np.flatnonzero(real), classes[real]] -= 1
     error[~real] = 0
     error /= max(1, real.sum())
-    grad = {name: np.zeros_like(value) for name, value in w.items()}
-    np.add.at(grad["next"], windows[:, WINDOW - STRIDE :].ravel(), error)
-    grad["out"] = hidden.reshape(-1, WIDTH).T @ error
+    grad = {"out": hidden.reshape(-1, WIDTH).T @ error}
     d_hidden = (error @ w["out"].T).reshape(hidden.shape)
     d_attention = d_hidden @ v.transpose(0, 2, 1)
     d_v = attention.transpose(0, 2, 1) @ d_hidden
@@ -169,5 +215,6 @@ def _gradients(model: AttentionModel, windows: np.ndarray, places: np.ndarray, c
     d_x = d_k @ w["k"].T + d_v @ w["v"].T
     d_x[:, WINDOW - STRIDE :] += d_hidden + d_q @ w["q"].T
     grad["place"] = d_x.sum(axis=0)
-    np.add.at(grad["embed"], windows.ravel(), flat(d_x))
+    cells = windows.reshape(-1, 1) * WIDTH + np.arange(WIDTH)
+    grad["embed"] = np.bincount(cells.ravel(), d_x.ravel(), w["embed"].size).reshape(-1, WIDTH).astype(np.float32)
     return grad

@@ -1,7 +1,10 @@
 """Language-model scores of texts: word frequencies mixed with a self-attention model.
 
 Word counts come from all training documents.  The frequent words go to every
-task; counts of the others are joined to the documents that hold them.
+task; counts of the others are joined to the documents that hold them.  The
+attention model learns from all of them too: Spark counts which subwords follow
+each other, and the other weights are fitted in rounds, in which every task
+learns from its own documents and the weights of all tasks are averaged.
 
 The attention model says which class of subwords follows the text so far.  From
 there a word is either picked whole, by its frequency among the words that begin
@@ -14,6 +17,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Callable, Iterator
+from dataclasses import replace
 from functools import cache
 from itertools import chain
 
@@ -24,14 +28,19 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depotline.llm.attention import AttentionModel, train
+from depotline.llm import attention
+from depotline.llm.attention import AttentionModel
 from depotline.llm.text import utf8_values
 from depotline.plans.storage import materialize
 
 #: Most frequent words that every task holds, some 5 MB; the others are joined, with the same result.
 FREQUENT_WORDS = 200_000
-#: Training documents that the attention weights are fitted to, about; chosen by a hash.
-SAMPLE_DOCUMENTS = 1_500
+#: Times that the weights of all tasks are averaged.
+ROUNDS = 8
+#: Windows of text to learn from at least; a smaller corpus is read several times.
+LEAST_WINDOWS = 150_000
+#: Pairs of subwords counted before a partition hands them on.
+PAIRS_AT_ONCE = 2_000_000
 #: Part of the mixture that picks whole words.
 WHOLE_SHARE = 0.5
 #: Distinct words counted before a partition hands them on, and remembered while scoring.
@@ -164,11 +173,123 @@ def _scorer(path: str, shared: Broadcast, ends: int, space: float) -> Callable[[
     return score
 
 
-def _fit(sample: list[bytes], counts: np.ndarray, path: str) -> AttentionModel:
-    """Fit the attention model to sample texts, given the counts of all subwords."""
-    model = _subwords(path)
-    texts = [[i for ids in _spell(model, text.lower().split()) for i in ids] + [model.eos_id()] for text in sample]
-    return train(np.concatenate(texts), np.array([len(t) for t in texts]), counts)
+def _encoder(path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Turns texts into subword ids, stored as 32-bit numbers."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = WordTable(path, {})
+        for received in batches:
+            for at in range(0, received.num_rows, DOCUMENTS_AT_ONCE):
+                batch = received.slice(at, DOCUMENTS_AT_ONCE)
+                numbers = table.look_up([text.lower().split() for text in utf8_values(batch.column(0))])
+                ids = [np.fromiter(chain.from_iterable(map(table.ids.__getitem__, [*n.tolist(), 0])), "<i4") for n in numbers]
+                windows = [-(-len(i) // attention.STRIDE) for i in ids]
+                yield pa.RecordBatch.from_arrays([pa.array([i.tobytes() for i in ids], pa.binary()), pa.array(windows, pa.int64()), batch.column(1)], names=["ids", "windows", "part"])
+
+    return encode
+
+
+def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for received in batches:
+        for at in range(0, received.num_rows, DOCUMENTS_AT_ONCE):
+            values = received.column(0).slice(at, DOCUMENTS_AT_ONCE).to_pylist()
+            yield np.frombuffer(b"".join(values), "<i4").astype(np.int64), np.array([len(v) // 4 for v in values])
+
+
+def _pair_counter(subwords: int, end: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts which subwords follow each other; the first one of a text follows the end token."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows() -> pa.RecordBatch:
+            pairs, n = np.unique(np.concatenate(gathered), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(pairs // subwords), pa.array(pairs % subwords), pa.array(n)], names=["before", "after", "n"])
+
+        gathered, size = [np.zeros(0, np.int64)], 0
+        for ids, _ in _sequences(batches):
+            # Every text ends with the end token, so the one before it gives the first pair.
+            gathered.append(np.append(end, ids[:-1]) * subwords + ids)
+            size += len(ids)
+            if size > PAIRS_AT_ONCE:
+                yield rows()
+                gathered, size = [np.zeros(0, np.int64)], 0
+        yield rows()
+
+    return count
+
+
+def _follow_counter(input_of: np.ndarray, class_of: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Sums counts of pairs by input of the model and class that follows."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((input_of.max() + 1) * attention.CLASSES, np.int64)
+        for batch in batches:
+            before, after, n = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+            np.add.at(sums, input_of[before] * attention.CLASSES + class_of[after], n)
+        cells = np.flatnonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(sums[cells])], names=["cell", "n"])
+
+    return count
+
+
+def _learner(shared: Broadcast, passes: int, rate: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Fits the weights to the texts of a partition and gives them, with the number of windows they come from."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = replace(shared.value)
+        windows = attention.learn(model, _sequences(batches), passes, rate)
+        if windows:
+            values = np.concatenate([model.weights[name].ravel() for name in attention.fitted(model)]).astype(float)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values), pa.array(np.full(len(values), windows))], names=["place", "value", "windows"])
+
+    return fit
+
+
+def _filled(sums: DataFrame, size: int) -> np.ndarray:
+    """An array from rows of place and value; other places are 0."""
+    table, result = sums.toArrow(), np.zeros(size)
+    result[table.column(0).to_numpy()] = table.column(1).to_numpy()
+    return result
+
+
+def _fit(learned: DataFrame, counts: np.ndarray, path: str) -> AttentionModel:
+    """Fit the attention model to all texts, given the counts of all subwords."""
+    context, end, size = learned.sparkSession.sparkContext, _subwords(path).eos_id(), len(counts)
+    parted = learned.select("text", (F.monotonically_increasing_id() % ROUNDS).alias("part"))
+    encoded = materialize(parted.mapInArrow(_encoder(path), "ids binary, windows long, part long"), "subwords")
+    pairs = encoded.select("ids").mapInArrow(_pair_counter(size, end), "before long, after long, n long")
+    pairs = materialize(pairs.groupBy("before", "after").agg(F.sum("n").alias("n")), "subword_pairs")
+
+    # Slots of a subword: the markers before it and any other, then the same after it.
+    slots = attention.MARKERS + 1
+    marker = F.array(*[F.lit(int(i)).cast("long") for i in attention.markers(counts)])
+    slot = lambda of, name: (F.col(of) * 2 * slots + F.array_position(marker, F.col(name))).alias("cell")
+    around = pairs.select(slot("after", "before"), "n").unionByName(pairs.select((slot("before", "after") + slots).alias("cell"), "n"))
+    around = _filled(around.groupBy("cell").agg(F.sum("n")), size * 2 * slots).reshape(size, -1)
+
+    model = attention.new_model(counts, around.astype(np.float32))
+    input_of = model.input_of.copy()
+    input_of[end] = model.padding - 1  # the beginning of a text
+    shape = model.weights["next"].shape
+    followed = pairs.mapInArrow(_follow_counter(input_of, model.class_of), "cell long, n long").groupBy("cell").agg(F.sum("n"))
+    attention.set_next(model, _filled(followed, shape[0] * shape[1]).reshape(shape))
+
+    windows = encoded.agg(F.sum("windows")).first()[0] or 0
+    passes = -(-LEAST_WINDOWS // max(windows, 1))
+    # Each round reads another part of a large corpus, and all of a small one.
+    parts = max(1, ROUNDS // passes)
+    for at in range(ROUNDS if windows else 0):
+        shared = context.broadcast(model)
+        texts = encoded.where(F.col("part") % parts == at % parts).select("ids")
+        fit = _learner(shared, -(-passes * parts // ROUNDS), 0.01 * (1 - at / ROUNDS))
+        weights = texts.mapInArrow(fit, "place long, value double, windows long").groupBy("place").agg(F.sum(F.col("value") * F.col("windows")) / F.sum("windows"))
+        names = attention.fitted(model)
+        sizes = [model.weights[name].size for name in names]
+        values = _filled(weights, sum(sizes))
+        if values.any():
+            new = {name: value.reshape(model.weights[name].shape).astype(np.float32) for name, value in zip(names, np.split(values, np.cumsum(sizes)[:-1]))}
+            model = replace(model, weights=model.weights | new)
+        shared.destroy()
+    return model
 
 
 def _least_frequent(counts: DataFrame) -> int:
@@ -203,14 +324,11 @@ def score_texts(docs: DataFrame, training: Column, subword_model: str) -> DataFr
     total, distinct = words + texts, distinct + (texts > 0)
     space = total + 0.5 * (distinct + 1)
     top = {bytes(row.word): row.n for row in counts.where(F.col("n") >= _least_frequent(counts)).toLocalIterator()}
-    part = SAMPLE_DOCUMENTS / max(texts, 1)
-    chosen = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_003)) < F.lit(int(part * 1_000_003))
-    sample = [(row.text or "").encode() for row in narrow.where("training").where(chosen | F.lit(part >= 1)).limit(2 * SAMPLE_DOCUMENTS).select("text").collect()]
     subwords = np.zeros(_subwords(subword_model).get_piece_size())
     for row in counts.mapInArrow(_subword_counter(subword_model), "subword long, n long").groupBy("subword").agg(F.sum("n").alias("n")).collect():
         subwords[row.subword] = row.n
     subwords[_subwords(subword_model).eos_id()] += texts
-    model = _fit(sample or [b""], subwords, subword_model)
+    model = _fit(learned, subwords, subword_model)
     shared = docs.sparkSession.sparkContext.broadcast((top, model))
     scorer = _scorer(subword_model, shared, texts, space)
     schema = "doc_id long, n_tokens long, n_frequent long, frequent_score double, known_score double, rare array<struct<word binary, spelled double, whole double>>"

@@ -86,6 +86,16 @@ def test_rare_words_count_like_frequent_ones(docs, subword_model, monkeypatch):
         assert joined == pytest.approx(expected, rel=1e-4)
 
 
+def test_model_learns_from_every_training_text(spark, subword_model, monkeypatch):
+    sums, fill = [], language_model.attention.set_next
+    monkeypatch.setattr(language_model.attention, "set_next", lambda model, followed: (sums.append(followed.sum()), fill(model, followed)))
+    many = spark.range(4_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("word"), F.col("id")).alias("text"))
+    scores = language_model.score_texts(many, F.lit(True), subword_model)
+    subwords = sentencepiece.SentencePieceProcessor(model_file=subword_model)
+    assert sums == [sum(len(subwords.encode(row.text)) + 1 for row in many.collect())]
+    assert scores.where("score < 0").count() == 4_000
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     pages = spark.createDataFrame([], "page_id long, url string, html string")

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer, models
 
-from depotline.llm import credentials, exact_duplicates, near_duplicates, packing, page_text, quality, source_mix, token_counts, toxicity
+from depotline.llm import attention, credentials, exact_duplicates, near_duplicates, packing, page_text, quality, source_mix, token_counts, toxicity
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
 needs_tokenizers = pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR names no folder")
@@ -102,6 +102,20 @@ def test_grammar_tells_plain_negated_reported_and_directed_insults():
     assert kinds("Kill the process. You win.") == set()
 
 
+def test_attention_learns_from_all_sequences():
+    chance = np.random.default_rng(1)
+    lengths = np.full(2_000, 20)
+    # The tenth subword before decides, which a table of neighbours can't tell.
+    texts = chance.integers(0, 4, (2_000, 10))
+    subwords = np.hstack([texts, texts]).ravel()
+    counts = np.bincount(subwords, minlength=200).astype(float)
+    model = attention.new_model(counts, np.zeros((200, 2 * attention.MARKERS + 2), np.float32))
+    attention.set_next(model, np.zeros_like(model.weights["next"]))
+    before = model.score(subwords, lengths).mean()
+    assert attention.learn(model, iter([(subwords[:20_000], lengths[:1_000]), (subwords[20_000:], lengths[1_000:])]), 20, 0.01) == 4_000
+    assert model.score(subwords, lengths).mean() > before + 0.1
+
+
 def test_page_blocks_leave_furniture_out():
     html = "<nav>Menu</nav><div class='ad'>Buy</div><article><h1>A &amp; B</h1><p>One<br>two<p>Three</article><footer>End"
     paths = {path for path, kind, *_ in page_text.style_nodes(html) if kind == "furniture"}
