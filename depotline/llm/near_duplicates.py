@@ -210,6 +210,15 @@ def similar_sets(sketches: DataFrame) -> DataFrame:
     return pairs.join(sets, "node").groupBy("bucket", "i", "j").applyInPandas(_link, "a long, b long")
 
 
+def _classes(rows: DataFrame, *keys: str) -> DataFrame:
+    """The columns ``keys`` of each row, and as root the same number for all rows of a class."""
+    sketched = rows.select(*keys, _sketch.asNondeterministic()("text").alias("s")).select(*keys, "s.*")
+    sketches = materialize(sketched, "sketches")
+    roots = components(similar_sets(sketches))
+    found = sketches.select(*keys, "node").join(roots, "node", "left").select(*keys, F.coalesce("root", "node").alias("root"))
+    return materialize(found, "classes")
+
+
 def mark_near_duplicates(docs: DataFrame) -> DataFrame:
     """The class of near-duplicates that each document belongs to.
 
@@ -222,11 +231,7 @@ def mark_near_duplicates(docs: DataFrame) -> DataFrame:
     and empty texts are equal.  One row of each class is kept, also if its
     doc_id stands in several rows or is null in all of them.
     """
-    sketched = docs.select("doc_id", _sketch.asNondeterministic()("text").alias("s")).select("doc_id", "s.*")
-    sketches = materialize(sketched, "sketches")
-    roots = components(similar_sets(sketches))
-    rows = sketches.select("doc_id", "node").join(roots, "node", "left").select("doc_id", F.coalesce("root", "node").alias("root"))
-    rows = materialize(rows, "classes")
+    rows = _classes(docs, "doc_id")
     classes = rows.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
     first = F.row_number().over(Window.partitionBy("root", "doc_id").orderBy("doc_id")) == 1
     joined = rows.join(classes, "root").withColumn("first", first)
@@ -234,9 +239,19 @@ def mark_near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each class of near-duplicates, with the columns of ``docs``.
+    """One row of each class of near-duplicates, with the columns of ``docs``.
 
-    Expects that no doc_id stands in several rows; rows without a doc_id stay.
+    The row with the smallest doc_id stays.  Rows are told apart by a number of
+    their own, so a doc_id may stand in several rows or be null.
     """
-    dropped = materialize(mark_near_duplicates(docs).where("NOT kept").select("doc_id"), "near_duplicates")
-    return docs.join(_broadcast_if_small(dropped), "doc_id", "left_anti")
+    row = "row_number"
+    while row in docs.columns:
+        row += "_"
+    # Written first: the numbers must be the same each time that they are read.
+    numbered = materialize(docs.withColumn(row, F.monotonically_increasing_id()), "numbered_documents")
+    rows = _classes(numbered.select(F.col(row).alias("row"), "doc_id", "text"), "row", "doc_id")
+    # Nulls come last.
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    kept = rows.groupBy("root").agg(F.min_by("row", order).alias("row"))
+    dropped = materialize(rows.select("row").join(kept, "row", "left_anti").select(F.col("row").alias(row)), "near_duplicates")
+    return numbered.join(_broadcast_if_small(dropped), row, "left_anti").drop(row).select(docs.columns)

@@ -38,6 +38,18 @@ def test_near_duplicates(docs):
     assert sum(row.kept for row in rows) == len({row.class_id for row in rows})
 
 
+def test_near_duplicates_are_dropped_by_row(spark):
+    other = " ".join(f"another{i}" for i in range(100))
+    near = BASE.replace("word50", "changed")
+    rows = [(1, BASE), (1, near), (2, near), (2, other), (None, BASE), (None, "no id"), (None, "no id"), (3, None), (3, "")]
+    docs = spark.createDataFrame([(i, text, "s", "old", n) for n, (i, text) in enumerate(rows)], SCHEMA)
+    left = near_duplicates.drop_near_duplicates(docs)
+    assert left.columns == docs.columns
+    found = [(row.doc_id, row.text) for row in left.collect()]
+    assert len(found) == 4 and (2, other) in found and (None, "no id") in found
+    assert sum(i == 1 for i, _ in found) == 1 and sum(i == 3 for i, _ in found) == 1
+
+
 def test_mix_takes_the_target_words(spark, docs):
     rows = source_mix.mix_report(docs).collect()
     assert len(rows) == 10 and all(row.taken <= 2 * row.size for row in rows)
