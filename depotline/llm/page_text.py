@@ -4,7 +4,7 @@ The pages of one host are laid over each other: nodes with the same path of
 elements and classes merge.  A node matters as far as its text and its layout
 differ from page to page, measured by their entropy, unless its element or
 class already says what it is.  Branches that matter little are cut from every
-page of the host.
+page of the host, but never with the article of a page in them.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,6 +46,10 @@ LEAST_PAGES = 5
 BROADCAST_HOSTS = 100_000
 
 
+#: The outermost element of content that a path leads into.
+_CONTENT_NODE = re.compile("(.*?/(?:article|main)(?:[.][^/]*)?)(?:/|$)", re.S)
+
+
 class _Page(HTMLParser):
     """Splits a page into blocks of text, each with the path of its node."""
 
@@ -100,15 +105,21 @@ def node_kind(path: str) -> str:
     """What element and class say about the last node of a path: content, furniture or nothing."""
     above, _, node = path.rpartition("/")
     tag, _, style = node.partition(".")
-    if tag in CONTENT:
+    if tag in CONTENT or tag in ("html", "body"):
         return "content"
     in_content = any(step.partition(".")[0] in CONTENT for step in above.split("/"))
     heads_content = in_content and "header" in (tag, style)
-    if tag not in ("html", "body") and not heads_content and (tag in FURNITURE or FURNITURE_CLASS.search(style)):
+    if not heads_content and (tag in FURNITURE or FURNITURE_CLASS.search(style)):
         return "furniture"
     return "content" if in_content else ""
 
 
+def _holders(paths: set[str]) -> set[str]:
+    """The nodes above the content of a page."""
+    found = {match[1] for match in map(_CONTENT_NODE.match, paths) if match}
+    return {path[:at] for path in found for at in range(1, len(path)) if path[at] == "/"}
+
+
 def style_nodes(html: str) -> Iterator[tuple[str, str, int, int]]:
     """For the style tree: path, kind, fingerprint of the text and of the layout of each node of a page."""
     nodes: dict[str, list[int]] = {}
@@ -124,15 +135,21 @@ def style_nodes(html: str) -> Iterator[tuple[str, str, int, int]]:
 
 
 def page_blocks(html: str, cut: frozenset[str]) -> list[str]:
-    """Texts of the blocks of a page that don't lie below one of the paths in ``cut``."""
+    """Texts of the blocks of a page that don't lie below one of the paths in ``cut``.
+
+    A node above the content of the page is only cut if it is furniture.
+    """
+    blocks = _Page(html).blocks
+    holders = _holders({path for path, _ in blocks})
     lost: dict[str, bool] = {"": False}
 
     def is_lost(path: str) -> bool:
         if path not in lost:
-            lost[path] = path in cut or is_lost(path.rpartition("/")[0])
+            here = path in cut and (path not in holders or node_kind(path) == "furniture")
+            lost[path] = here or is_lost(path.rpartition("/")[0])
         return lost[path]
 
-    return [text for path, text in _Page(html).blocks if not is_lost(path)]
+    return [text for path, text in blocks if not is_lost(path)]
 
 
 def _host() -> Column:
@@ -140,10 +157,14 @@ def _host() -> Column:
 
 
 def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["host", "path", "kind", "content", "layout"]
-    types = [pa.string(), pa.string(), pa.string(), pa.int64(), pa.int64()]
+    names = ["host", "page", "path", "kind", "content", "layout"]
+    types = [pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64()]
     for batch in batches:
-        rows = [(host, *node) for host, html in zip(*(column.to_pylist() for column in batch.columns)) for node in style_nodes(html or "")]
+        rows = []
+        for host, html in zip(*(column.to_pylist() for column in batch.columns)):
+            nodes = list(style_nodes(html or ""))
+            page = xxhash.xxh3_64_intdigest(repr(nodes).encode()) >> 1
+            rows += [(host, page, *node) for node in nodes]
         columns = zip(*rows) if rows else [[]] * len(names)
         yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(columns, types)], names=names)
 
@@ -152,11 +173,12 @@ def style_tree(pages: DataFrame) -> DataFrame:
     """Importance of every node of every host: host, path, kind, pages, importance.
 
     The importance is the larger of the entropies of the node's texts and of
-    its layouts over the pages, relative to the largest possible entropy.
+    its layouts over the pages, relative to the largest possible entropy.  Pages
+    of a host with equal texts and layout count once.
     """
-    nodes = pages.select(_host().alias("host"), "html").mapInArrow(_nodes, "host string, path string, kind string, content long, layout long")
+    nodes = pages.select(_host().alias("host"), "html").mapInArrow(_nodes, "host string, page long, path string, kind string, content long, layout long")
     node = ["host", "path", "kind"]
-    both = nodes.groupBy(*node, "content", "layout").agg(F.count("*").alias("n"))
+    both = nodes.distinct().groupBy(*node, "content", "layout").agg(F.count("*").alias("n"))
     seen = F.sum("n").alias("n")
     stacked = both.groupBy(*node, F.lit("content").alias("of"), F.col("content").alias("value")).agg(seen).unionByName(
         both.groupBy(*node, F.lit("layout").alias("of"), F.col("layout").alias("value")).agg(seen)

@@ -108,6 +108,20 @@ def test_model_learns_from_every_training_text(spark, subword_model, monkeypatch
     assert scores.where("score < 0").count() == 4_000
 
 
+def _main_texts(spark, pages, url="http://shop.example/"):
+    table = spark.createDataFrame([(i, url, html) for i, html in enumerate(pages)], "page_id long, url string, html string")
+    return {row.page_id: row.text for row in page_text.main_text(table).collect()}
+
+
+@pytest.mark.parametrize("url", ["http://shop.example/", None])
+def test_copies_of_a_page_do_not_empty_the_site(spark, url):
+    page = "<html><body><div><article><p>{}</p></article></div></body></html>"
+    texts = ["same"] * 8 + ["one", "two"]
+    assert _main_texts(spark, [page.format(text) for text in texts], url) == dict(enumerate(texts))
+    plain = "<html><body><div><p>{}</p></div></body></html>"
+    assert _main_texts(spark, [plain.format(text) for text in texts], url) == dict(enumerate(texts))
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     pages = spark.createDataFrame([], "page_id long, url string, html string")
