@@ -27,6 +27,8 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never shown as text of the page.
 HIDDEN = frozenset("head title script style noscript template svg math iframe object select textarea button audio video canvas".split())
+#: Elements of the head that aren't void; any other one ends it, as its end tag may be missing.
+HEAD = frozenset("head title style script noscript template".split())
 #: An open element of the first kind ends where one of the second kind begins.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}, "option": {"option"}}
 
@@ -35,8 +37,11 @@ FURNITURE = frozenset({"nav", "footer", "header", "aside", "form", "menu", "dial
 #: Words in a class or id that name furniture.
 FURNITURE_CLASS = re.compile(
     r"(?:^|[^a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|login|masthead|menu|modal|nav|navbar|navigation"
-    r"|newsletter|notices?|popup|promo\w*|related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widgets?)(?![a-z])"
+    r"|newsletter|notices?|popup|promo\w*|related|replies|search|share|sharing|social|sponsor\w*|subscribe|toolbar|widgets?)(?![a-z])"
+    r"|(?:^| )sidebar(?: |$)"
 )
+#: Classes that tell which furniture a layout has; they stand at the wrapper of the whole page.
+LAYOUT_CLASS = re.compile(r"(?:^|(?<= ))(?:has|no|with|without)[-_][^ ]*")
 
 #: Nodes whose importance is below this are cut; it lies between 0 and 1.
 LEAST_IMPORTANCE = 0.3
@@ -76,6 +81,8 @@ class _Page(HTMLParser):
         del self.open[at:], self.paths[at + 1 :]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if "head" in self.open and (tag == "body" or self.open[-1] == "head" and tag not in HEAD | VOID):
+            self._shut(self.open.index("head"))
         if tag in INLINE:
             return
         if tag in VOID:
@@ -109,15 +116,33 @@ def node_kind(path: str) -> str:
         return "content"
     in_content = any(step.partition(".")[0] in CONTENT for step in above.split("/"))
     heads_content = in_content and "header" in (tag, style)
-    if not heads_content and (tag in FURNITURE or FURNITURE_CLASS.search(style)):
+    if not heads_content and (tag in FURNITURE or FURNITURE_CLASS.search(LAYOUT_CLASS.sub("", style))):
         return "furniture"
     return "content" if in_content else ""
 
 
+def _above(nodes: set[str]) -> set[str]:
+    return {path[:at] for path in nodes for at in range(1, len(path)) if path[at] == "/"}
+
+
 def _holders(paths: set[str]) -> set[str]:
-    """The nodes above the content of a page."""
-    found = {match[1] for match in map(_CONTENT_NODE.match, paths) if match}
-    return {path[:at] for path in found for at in range(1, len(path)) if path[at] == "/"}
+    """The nodes of a page that hold content and so can't be cut.
+
+    Forms and nodes with a class of furniture count if they hold all content of
+    the page: then they are wrappers, and no list of other articles.  In a page
+    without an article, a form that holds the main heading is one too.
+    """
+    content = {match[1] for match in map(_CONTENT_NODE.match, paths) if match}
+    marked = bool(content)
+    content = content or {path for path in paths if re.search("/h1(?:[.][^/]*)?$", path)}
+
+    def holds(path: str) -> bool:
+        if node_kind(path) != "furniture":
+            return marked
+        tag = path.rpartition("/")[2].partition(".")[0]
+        return (tag == "form" or marked and tag not in FURNITURE) and all(node.startswith(f"{path}/") for node in content)
+
+    return set(filter(holds, _above(content)))
 
 
 def style_nodes(html: str) -> Iterator[tuple[str, str, int, int]]:
@@ -137,7 +162,7 @@ def style_nodes(html: str) -> Iterator[tuple[str, str, int, int]]:
 def page_blocks(html: str, cut: frozenset[str]) -> list[str]:
     """Texts of the blocks of a page that don't lie below one of the paths in ``cut``.
 
-    A node above the content of the page is only cut if it is furniture.
+    Wrappers of the page's content stay.
     """
     blocks = _Page(html).blocks
     holders = _holders({path for path, _ in blocks})
@@ -145,8 +170,7 @@ def page_blocks(html: str, cut: frozenset[str]) -> list[str]:
 
     def is_lost(path: str) -> bool:
         if path not in lost:
-            here = path in cut and (path not in holders or node_kind(path) == "furniture")
-            lost[path] = here or is_lost(path.rpartition("/")[0])
+            lost[path] = path in cut and path not in holders or is_lost(path.rpartition("/")[0])
         return lost[path]
 
     return [text for path, text in blocks if not is_lost(path)]

@@ -121,3 +121,20 @@ def test_page_blocks_leave_furniture_out():
     paths = {path for path, kind, *_ in page_text.style_nodes(html) if kind == "furniture"}
     assert page_text.page_blocks(html, frozenset(paths)) == ["A & B", "One two", "Three"]
     assert page_text.page_blocks("", frozenset()) == []
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<body><form id=main><nav>Menu</nav><article>Text</article></form>",
+        "<body><form id=main><nav>Menu</nav><h1>Text</h1></form>",
+        "<body><div class='page has-sidebar'><div class=sidebar>Menu</div><p>Text</div>",
+        "<body class=no-sidebar><div class='widget'><main>Text</main></div>",
+        "<html><head><title>Title</title><body><p>Text",
+        "<html><head><title>Title</title><p>Text",
+        "<body><main>Text</main><div class=related><article>Other</article></div><form><p>Name</form>",
+    ],
+)
+def test_wrappers_of_the_text_are_no_furniture(html):
+    paths = {path for path, kind, *_ in page_text.style_nodes(html) if kind == "furniture"}
+    assert page_text.page_blocks(html, frozenset(paths)) == ["Text"]
