@@ -3,7 +3,8 @@
 The pages of one host are laid over each other: nodes with the same path of
 elements and classes merge.  A node matters as far as its text and its layout
 differ from page to page, measured by their entropy, unless its element or
-class already says what it is.  Branches that matter little are cut from every
+class already says what it is; what repeats within articles is found like
+anything else.  Branches that matter little are cut from every
 page of the host, but never with the article of a page in them.
 """
 
@@ -118,7 +119,7 @@ def node_kind(path: str) -> str:
     heads_content = in_content and "header" in (tag, style)
     if not heads_content and (tag in FURNITURE or FURNITURE_CLASS.search(LAYOUT_CLASS.sub("", style))):
         return "furniture"
-    return "content" if in_content else ""
+    return ""
 
 
 def _above(nodes: set[str]) -> set[str]:

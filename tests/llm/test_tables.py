@@ -122,6 +122,11 @@ def test_copies_of_a_page_do_not_empty_the_site(spark, url):
     assert _main_texts(spark, [plain.format(text) for text in texts], url) == dict(enumerate(texts))
 
 
+def test_repeated_notice_within_articles_is_cut(spark):
+    page = "<html><body><article><h1>Title {0}</h1><p>Text {0}</p><div><b>Order</b> now</div></article></body></html>"
+    assert _main_texts(spark, [page.format(i) for i in range(6)]) == {i: f"Title {i}\n\nText {i}" for i in range(6)}
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     pages = spark.createDataFrame([], "page_id long, url string, html string")
