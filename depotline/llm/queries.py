@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotline.llm import credentials, exact_duplicates, language_model, near_duplicates, packing, quality, source_mix, toxicity
+from depotline.llm import centroids, credentials, exact_duplicates, language_model, near_duplicates, packing, quality, source_mix
+from depotline.llm import token_alignment, toxicity, vector_search
 from depotline.llm import page_text as page_texts
 from depotline.llm import token_counts as token_counter
 
@@ -85,3 +86,23 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     scores = language_model.score_texts(_documents(spark, data_dir), ~held_out, _tokenizer("piece_bpe_32k.model"))
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every embedding vector, with the distances to its centroid."""
+    clustered = centroids.cluster_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+    return clustered.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", centroids.centroid_digest("centroid").alias("centroid_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers meet in every document, and how usual these pairs are in all documents."""
+    paths = _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model")
+    aligned = token_alignment.align_tokens(_documents(spark, data_dir), *paths)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    columns = ("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), digest, "links")
+    return token_alignment.rate_links(aligned.select(*columns), *paths)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors most similar to every twentieth embedding vector, found among all."""
+    return vector_search.top_scores(spark.read.parquet(f"{data_dir}/embeddings.parquet"), F.col("vec_id") % 20 == 0)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -21,6 +23,18 @@ def utf8_values(texts: pa.Array) -> list[bytes]:
     return [value or b"" for value in texts.cast(pa.binary()).to_pylist()]
 
 
+def parts_by_size(texts: list, size: int) -> Iterator[slice]:
+    """Consecutive parts of a batch that hold about ``size`` characters or bytes each; a longer text is a part of its own."""
+    start = held = 0
+    for at, text in enumerate(texts):
+        if held and held + len(text) > size:
+            yield slice(start, at)
+            start, held = at, 0
+        held += len(text)
+    if start < len(texts):
+        yield slice(start, len(texts))
+
+
 def word_count(text: Column) -> Column:
     """Number of words of a text; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
