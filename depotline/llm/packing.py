@@ -25,7 +25,7 @@ CACHE_WORDS = 1_600_000
 #: Input rows whose pieces are handed on together.
 ROWS_PER_BATCH = 500
 #: Words given to the tokenizer in one call.
-WORDS_PER_CALL = 1_000
+WORDS_PER_CALL = 100
 #: Stands between them; a single token, and no part of ordinary text.
 SEPARATOR = b" \x01 "
 
@@ -65,7 +65,7 @@ class WordTokenizer:
                 self.known.update((word, np.array(self._ids(word.decode()), "<u4").tobytes()) for word in part)
 
     def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids  # without offsets, which cost time
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         if self.lowers:  # fewer distinct words; special tokens are found before letters are lowered

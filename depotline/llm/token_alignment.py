@@ -35,7 +35,7 @@ ENTRY_BYTES = 400
 #: Characters of text that are handled together.
 BATCH_CHARACTERS = 2_000_000
 #: Parts given to the tokenizers in one call.
-PARTS_PER_CALL = 1_000
+PARTS_PER_CALL = 200
 
 
 def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
