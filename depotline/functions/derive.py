@@ -101,7 +101,7 @@ def with_replenishment(df: DataFrame) -> DataFrame:
 
 def with_holding_cost(df: DataFrame, rate: str = "0.02") -> DataFrame:
     """Monthly holding cost: StockValue × rate."""
-    factor = F.lit(Decimal(rate)).cast("decimal(6,4)")
+    factor = F.lit(Decimal(rate))
     return df.withColumn("MonthlyHoldingCost", (F.col("StockValue") * factor).cast("decimal(38,6)"))
 
 

@@ -18,10 +18,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted shapes of trimmed text, one per kind of value.
-INTEGER_PATTERN = r"^-?[0-9]+$"
-MONEY_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# Accepted shapes of trimmed text, one per kind of value; \z, unlike $, allows no line feed at the end.
+INTEGER_PATTERN = r"^-?[0-9]+\z"
+MONEY_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 MONEY_TYPE = "decimal(18,4)"
 

@@ -240,6 +240,15 @@ def _leader(df: DataFrame, label: str, name_col: str, value_col: str) -> DataFra
     )
 
 
+def best_supplier(card: DataFrame, preset: str) -> DataFrame:
+    """The first supplier of scorecard ``a`` or ``b``, as a row of the leaders."""
+    return card.where(F.col("Rank") == 1).select(
+        F.lit(f"Best supplier {preset.upper()}").alias("Leader"),
+        F.col("SupplierName").alias("Name"),
+        F.col("PerformanceScore").cast("double").alias("Value"),
+    )
+
+
 def top_performers(
     orders: DataFrame,
     settings: Settings = DEFAULT_SETTINGS,
@@ -254,16 +263,8 @@ def top_performers(
         _leader(sales_by_product(orders), "Best seller", "ProductName", "QuantityReceived"),
         _leader(profit_by_product(orders), "Top profit product", "ProductName", "Profit"),
     ]
-    cards = {"a": card_a, "b": card_b}
-    for preset, label in (("a", "Best supplier A"), ("b", "Best supplier B")):
-        card = cards[preset] if cards[preset] is not None else supplier_scorecard(orders, preset, settings)
-        parts.append(
-            card.where(F.col("Rank") == 1).select(
-                F.lit(label).alias("Leader"),
-                F.col("SupplierName").alias("Name"),
-                F.col("PerformanceScore").cast("double").alias("Value"),
-            )
-        )
+    for preset, card in (("a", card_a), ("b", card_b)):
+        parts.append(best_supplier(card if card is not None else supplier_scorecard(orders, preset, settings), preset))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -393,12 +393,12 @@ def approx_shipments_by_carrier(orders: DataFrame, shipments: DataFrame, sketch_
 
     One theta sketch of ``2 ** sketch_bits`` entries per carrier counts the
     orders: exactly up to that many, and within about 1 % (one standard
-    deviation at 14 bits) beyond.
+    deviation at 14 bits) beyond.  It gets hashes of the ids, since a sketch ignores empty text.
     """
     per_order = orders.where(F.col("OrderID").isNotNull()).groupBy("OrderID").agg(F.count(F.lit(1)).alias("_w"))
     lines = shipments.where(F.col("CarrierName").isNotNull()).join(per_order, "OrderID")
     cost = F.coalesce(F.col("ShippingCost"), F.lit(0)) * F.col("_w")
     return lines.groupBy("CarrierName").agg(
-        F.theta_sketch_estimate(F.theta_sketch_agg("OrderID", sketch_bits)).cast("bigint").alias("ApproxShipments"),
+        F.theta_sketch_estimate(F.theta_sketch_agg(F.xxhash64("OrderID"), sketch_bits)).cast("bigint").alias("ApproxShipments"),
         _dsum(cost).alias("FreightCost"),
     )

@@ -145,7 +145,7 @@ def turnover_by_product(inv: DataFrame, orders: DataFrame) -> DataFrame:
 
 def holding_cost_by_product(inv: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Monthly holding cost per product name: rate × Σ StockValue."""
-    rate = F.lit(Decimal(settings.holding_rate)).cast("decimal(6,4)")
+    rate = F.lit(Decimal(settings.holding_rate))  # with all its digits
     return (
         inv.where(F.col("ProductName").isNotNull())
         .groupBy("ProductName")

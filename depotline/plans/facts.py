@@ -7,8 +7,8 @@
   columns, the product's primary warehouse and the delivery and money
   measures.
 
-Both are lazy plans; callers that feed many outputs from one fact write it
-once with :func:`depotline.plans.storage.materialize`.
+Both are lazy plans.  ``stored_stock`` and ``stored_orders`` keep them written for all
+reports over the same sources.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ from depotline.functions.derive import (
     units_for_cost,
 )
 from depotline.functions.parsing import MONEY_TYPE
+from depotline.plans.storage import StoredFacts
+from depotline.sources.readers import Sources
 
 INVENTORY_FACT_COLUMNS = [
     "LineNo",
@@ -241,3 +243,38 @@ def build_order_fact(
     dim = product_dimension(products, inventory)
     lines = orders.join(shipments, "OrderID", "left")
     return _order_columns(lines.join(dim.hint("rebalance"), "ProductID", "left"), settings)
+
+
+_STOCK_SOURCES = ("inventory", "products")
+_ORDER_SOURCES = ("supplier_orders", "transportation", "products", "inventory")
+
+
+def _order_fact_name(settings: Settings) -> str:
+    """The default hub is the one setting that the order fact depends on."""
+    return f"order_fact-{settings.default_hub}".replace(" ", "_")
+
+
+def stored_stock(src: Sources) -> DataFrame:
+    """The stock fact of some sources, built once for as long as they don't change."""
+    build = lambda: build_inventory_fact(src.inventory(), src.products())
+    return StoredFacts(src.spark).get("stock_fact", src.paths(*_STOCK_SOURCES), build)
+
+
+def stored_orders(src: Sources, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """The order fact of some sources, built once for as long as they don't change."""
+    build = lambda: build_order_fact(src.orders(), src.shipments(), src.products(), src.inventory(), settings)
+    return StoredFacts(src.spark).get(_order_fact_name(settings), src.paths(*_ORDER_SOURCES), build)
+
+
+def stock_fact(src: Sources) -> DataFrame:
+    """The stored stock fact if there is one, else a lazy one."""
+    stored = StoredFacts(src.spark).find("stock_fact", src.paths(*_STOCK_SOURCES))
+    return build_inventory_fact(src.inventory(), src.products()) if stored is None else stored
+
+
+def order_fact(src: Sources, with_products: bool = True) -> DataFrame:
+    """The stored order fact if there is one, else a lazy one, which may do without product columns."""
+    stored = StoredFacts(src.spark).find(_order_fact_name(DEFAULT_SETTINGS), src.paths(*_ORDER_SOURCES))
+    if stored is not None:
+        return stored
+    return build_order_fact(src.orders(), src.shipments(), *((src.products(), src.inventory()) if with_products else ()))

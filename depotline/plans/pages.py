@@ -1,9 +1,8 @@
 """Page jobs: every output of one report page from one read of the sources.
 
-A page job applies its slicer selections to the facts, writes the selected
-facts once to the shared folder (so the work of reading, typing and joining
-the sources runs once and lineage is cut), then derives the page's headline
-result and its side outputs from those written tables.  The executive
+A page job reads the stored facts, which are built once for all pages over the same
+sources, applies its slicer selections (and writes what they leave once), then derives
+the page's headline result and its side outputs.  The executive
 summary and supplier ranking, which several outputs of their page build on,
 are written once as well.
 
@@ -28,7 +27,7 @@ from depotline.config import DEFAULT_SETTINGS, Settings
 from depotline.operators import delivery, executive, finance, freight, inventory, supplier
 from depotline.operators.selection import select_orders, select_stock
 from depotline.plans import facts
-from depotline.plans.storage import materialize, shared_root
+from depotline.plans.storage import materialize, move_folder, shared_root
 from depotline.sources.readers import Sources
 
 
@@ -50,19 +49,18 @@ class Selection:
 
 
 def _stock(src: Sources, sel: Selection) -> DataFrame:
-    fact = facts.build_inventory_fact(src.inventory(), src.products())
-    return materialize(select_stock(fact, sel.warehouse, sel.category, sel.product), "page_stock")
+    selected = select_stock(facts.stored_stock(src), sel.warehouse, sel.category, sel.product)
+    return selected if sel == Selection() else src.once((sel,), lambda: materialize(selected, "page_stock"))
 
 
 def _orders(src: Sources, sel: Selection, settings: Settings) -> DataFrame:
-    fact = facts.build_order_fact(
-        src.orders(), src.shipments(), src.products(), src.inventory(), settings
-    )
-    return materialize(select_orders(fact, sel.category, sel.product), "page_orders")
+    selected = select_orders(facts.stored_orders(src, settings), sel.category, sel.product)
+    chosen = (sel.category, sel.product)
+    return selected if chosen == (None, None) else src.once(chosen, lambda: materialize(selected, "page_orders"))
 
 
 def _both(src: Sources, sel: Selection, settings: Settings) -> tuple[DataFrame, DataFrame]:
-    """Stock and order facts of a page, written concurrently."""
+    """Stock and order facts of a page, written concurrently if they aren't stored yet."""
     with ThreadPoolExecutor(max_workers=2) as pool:
         stock = pool.submit(_stock, src, sel)
         orders = pool.submit(_orders, src, sel, settings)
@@ -71,13 +69,7 @@ def _both(src: Sources, sel: Selection, settings: Settings) -> tuple[DataFrame,
 
 def inventory_analytics_page(src: Sources, sel: Selection = Selection(), settings: Settings = DEFAULT_SETTINGS) -> Page:
     """Stock KPIs, stock and status by product, turnover, holding cost, low-stock lines and detail."""
-    stock = _stock(src, sel)
-    # Receipts need only the selected orders' product and quantity.
-    orders = select_orders(
-        facts.build_order_fact(src.orders(), src.shipments(), src.products(), src.inventory(), settings),
-        sel.category,
-        sel.product,
-    )
+    stock, orders = _both(src, sel, settings)
     return Page(
         inventory.inventory_kpis(stock),
         {
@@ -116,7 +108,7 @@ def executive_logistics_page(
     return Page(
         card_a,
         {
-            "top_performers": executive.top_performers(orders, settings, card_a=card_a),
+            "top_performers": executive.best_supplier(card_a, "a"),
             "transport_kpis": freight.transport_kpis(orders, settings),
             "monthly_freight": freight.monthly_freight(orders),
             "freight_by_hub": freight.freight_by_hub(orders),
@@ -199,6 +191,15 @@ def control_tower_page(src: Sources, sel: Selection = Selection(), settings: Set
     )
 
 
+#: The report that each page's headline equals over the selected rows.
+HEADLINES = {
+    "inventory_analytics_page": "inventory_kpis",
+    "delivery_operations_page": "delivery_kpis",
+    "executive_logistics_page": "supplier_scorecard_a",
+    "executive_summary_page": "executive_summary",
+    "control_tower_page": "kpi_ribbon",
+}
+
 PAGES = {
     "inventory_analytics_page": inventory_analytics_page,
     "delivery_operations_page": delivery_operations_page,
@@ -238,3 +239,33 @@ def run_page(
     target = out_dir or os.path.join(shared_root(spark), "pages", f"{page}-{uuid.uuid4().hex}")
     write_page(result, target)
     return result.headline
+
+
+def publish_pages(src: Sources, out_dir: str, sel: Selection = Selection(), settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Publish all pages below ``out_dir``, one Parquet table per output at ``PAGE/OUTPUT``.
+
+    All tables are written beside their places first.  Then each page's folder moves in as a whole, and an
+    earlier one moves to ``_replaced/<run>``, from where nothing is deleted.  So a run that
+    stops while it computes leaves the published pages as they were.
+    Returns one row per table: Page, Output, Location (below ``out_dir``) and Rows.
+    """
+    spark, run = src.spark, uuid.uuid4().hex
+    staging = os.path.join(out_dir, "_staged", run)
+
+    def write(item: tuple[str, str, DataFrame]) -> tuple[str, str, str, int]:
+        page, output, rows = item
+        path = os.path.join(staging, page, output)
+        rows.write.parquet(path)
+        return page, output, f"{page}/{output}", spark.read.parquet(path).count()
+
+    tables = []
+    for name, build in PAGES.items():
+        page = build(src, sel, settings)
+        tables += [(name, output, rows) for output, rows in ({HEADLINES[name]: page.headline} | page.outputs).items()]
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        delivered = list(pool.map(write, tables))
+    for name in PAGES:
+        move_folder(spark, os.path.join(out_dir, name), os.path.join(out_dir, "_replaced", run, name))
+        if not move_folder(spark, os.path.join(staging, name), os.path.join(out_dir, name)):
+            raise OSError(f"{name} stays in {staging}")
+    return spark.createDataFrame(delivered, "Page string, Output string, Location string, Rows long")

@@ -8,30 +8,28 @@ product join never changes the number of order rows).
 
 from __future__ import annotations
 
+import os
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from depotline.config import DEFAULT_SETTINGS
-from depotline.operators import delivery, executive, finance, freight, inventory, selection, supplier, transfers
+from depotline.operators import delivery, executive, finance, freight, inventory, order_history, selection, supplier, transfers
 from depotline.plans import facts, pages
-from depotline.plans.storage import materialize, new_table_path
+from depotline.plans.storage import materialize, new_table_path, shared_root
 from depotline.sources import reconcile
-from depotline.sources.readers import Sources, table_path
+from depotline.sources.readers import ExportSources, Sources, table_path, typed_orders, typed_products
 from depotline.sources.validate import validate_sources as _validate
 from depotline.streaming import live
 
 
 def stock_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    src = Sources(spark, data_dir)
-    return facts.build_inventory_fact(src.inventory(), src.products())
+    return facts.stock_fact(Sources(spark, data_dir))
 
 
 def order_fact(spark: SparkSession, data_dir: str, with_products: bool = True) -> DataFrame:
-    src = Sources(spark, data_dir)
-    if not with_products:
-        return facts.build_order_fact(src.orders(), src.shipments())
-    return facts.build_order_fact(src.orders(), src.shipments(), src.products(), src.inventory())
+    return facts.order_fact(Sources(spark, data_dir), with_products)
 
 
 def hubs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,13 +40,24 @@ def hubs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_inventory_fact(spark, data_dir):
-    """Stock fact, written once to the shared folder for reuse."""
-    return materialize(stock_fact(spark, data_dir), "stock_fact")
+    """Stock fact, stored in the shared folder, where later reports over the same sources read it."""
+    return facts.stored_stock(Sources(spark, data_dir))
 
 
 def build_order_fact(spark, data_dir):
-    """Order fact, written once to the shared folder for reuse."""
-    return materialize(order_fact(spark, data_dir), "order_fact")
+    """Order fact, stored in the shared folder, where later reports over the same sources read it."""
+    return facts.stored_orders(Sources(spark, data_dir))
+
+
+def read_csv_exports(spark, data_dir):
+    """Both facts from CSV exports, whose text lines are in the table ``export_lines``.
+
+    Returns the order fact; the stock fact is written to the shared folder as well.
+    """
+    src = ExportSources(spark.read.parquet(table_path(data_dir, "export_lines")))
+    materialize(facts.build_inventory_fact(src.inventory(), src.products()), "exported_stock")
+    orders = facts.build_order_fact(src.orders(), src.shipments(), src.products(), src.inventory())
+    return materialize(orders, "exported_orders")
 
 
 def primary_warehouse(spark, data_dir):
@@ -66,6 +75,22 @@ def reconcile_sources(spark, data_dir, out_dir=None):
     return reconcile.set_aside(reconcile.contradictions(*tables), out_dir or new_table_path(spark, "contradictions"))
 
 
+def month_restatements(spark, data_dir):
+    """Months that each landed order file restated; the months' present sales go to the shared folder."""
+    lines = spark.read.parquet(table_path(data_dir, "export_lines"))
+    files = order_history.number_files(lines.where(F.col("ExportName") == "supplier_orders"))
+    orders = typed_orders(ExportSources(lines).listed("supplier_orders"), "FileName", "LineNo")
+    restated = materialize(order_history.month_restatements(orders, files), "month_restatements")
+    materialize(order_history.monthly_units(restated), "monthly_units")
+    return restated
+
+
+def profit_at_order_price(spark, data_dir):
+    src = ExportSources(spark.read.parquet(table_path(data_dir, "export_lines")))
+    orders = typed_orders(src.listed("supplier_orders"), "LineNo")
+    return order_history.profit_at_order_price(orders, typed_products(src.listed("products"), "LineNo"))
+
+
 # -- inventory ---------------------------------------------------------------
 
 
@@ -429,3 +454,9 @@ def executive_summary_page(spark, data_dir, warehouse=None, category=None, produ
 def control_tower_page(spark, data_dir, warehouse=None, category=None, product=None):
     """Control tower: writes its side outputs, returns the KPI ribbon."""
     return pages.run_page(spark, data_dir, "control_tower_page", pages.Selection(warehouse, category, product))
+
+
+def page_outputs(spark, data_dir, out_dir=None, warehouse=None, category=None, product=None):
+    """Publish every output of all pages below ``out_dir``, by default ``pages/published`` in the shared folder."""
+    out_dir = out_dir or os.path.join(shared_root(spark), "pages", "published")
+    return pages.publish_pages(Sources(spark, data_dir), out_dir, pages.Selection(warehouse, category, product))

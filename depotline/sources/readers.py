@@ -8,11 +8,13 @@ columns and pushes filters into the Parquet scan.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotline.functions.parsing import parse_date, parse_integer, parse_money
+from depotline.sources.exports import by_header, latest_products, text_lines
 from depotline.sources.schemas import SCHEMAS
 
 TABLES = ("products", "inventory", "supplier_orders", "transportation", "hubs")
@@ -25,20 +27,14 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one source table with its fixed schema.
 
-    ``fmt`` is ``parquet`` or ``csv`` (header row, comma separated, UTF-8,
-    blanks around values kept, since they are part of the exported text); no
-    schema inference happens for either.
+    ``fmt`` is ``parquet`` or ``csv``: a file or a folder of files, read by the rules of
+    :mod:`depotline.sources.exports`, with columns found by the names in each file's header.
     """
-    reader = spark.read.schema(SCHEMAS[name])
+    schema = SCHEMAS[name]
     if fmt == "csv":
-        return (
-            reader.option("header", True)
-            .option("mode", "PERMISSIVE")
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .csv(path)
-        )
-    return reader.format(fmt).load(path)
+        found = by_header(text_lines(spark, path), schema.names)
+        return found.select(*[F.col(field.name).try_cast(field.dataType).alias(field.name) for field in schema])
+    return spark.read.schema(schema).format(fmt).load(path)
 
 
 class Sources:
@@ -48,6 +44,16 @@ class Sources:
         self.spark = spark
         self.data_dir = data_dir
         self.fmt = fmt
+        self._kept: dict[tuple, DataFrame] = {}
+
+    def once(self, key: tuple, build: Callable[[], DataFrame]) -> DataFrame:
+        """What ``build`` returned for this key at first."""
+        if key not in self._kept:
+            self._kept[key] = build()
+        return self._kept[key]
+
+    def paths(self, *names: str) -> list[str]:
+        return [table_path(self.data_dir, name, self.fmt) for name in names]
 
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, table_path(self.data_dir, name, self.fmt), name, self.fmt)
@@ -59,8 +65,7 @@ class Sources:
         return typed_inventory(self.raw("inventory"))
 
     def orders(self) -> DataFrame:
-        """Order lines, spread by OrderID before their text is read, as the join with shipments needs them."""
-        return typed_orders(self.raw("supplier_orders").repartition("OrderID"))
+        return typed_orders(self.raw("supplier_orders"))
 
     def shipments(self) -> DataFrame:
         return typed_shipments(self.raw("transportation"))
@@ -69,8 +74,35 @@ class Sources:
         return self.raw("hubs")
 
 
-def typed_products(raw: DataFrame) -> DataFrame:
+class ExportSources(Sources):
+    """The source tables as CSV exports deliver them, from a table of the files' text lines.
+
+    ``export_lines`` has ExportName, FileName, LineNo and Line; all files of one name form that table.
+    There is no hub table among them.
+    """
+
+    def __init__(self, export_lines: DataFrame):
+        super().__init__(export_lines.sparkSession, "")
+        self.lines = export_lines
+
+    def listed(self, name: str) -> DataFrame:
+        """Every line of an export, with FileName and LineNo; products may be listed again."""
+        return read_export(self.lines, name)
+
+    def raw(self, name: str) -> DataFrame:
+        lines = self.listed(name)
+        return (latest_products(lines) if name == "products" else lines).select(*SCHEMAS[name].names)
+
+
+def read_export(export_lines: DataFrame, name: str) -> DataFrame:
+    """Text columns of all lines of export ``name``, with FileName and LineNo."""
+    columns = [column for column in SCHEMAS[name].names if column != "LineNo"]
+    return by_header(export_lines.where(F.col("ExportName") == name), columns)
+
+
+def typed_products(raw: DataFrame, *more: str) -> DataFrame:
     return raw.select(
+        *more,
         "ProductID",
         "ProductName",
         "Category",
@@ -91,8 +123,9 @@ def typed_inventory(raw: DataFrame) -> DataFrame:
     )
 
 
-def typed_orders(raw: DataFrame) -> DataFrame:
+def typed_orders(raw: DataFrame, *more: str) -> DataFrame:
     return raw.select(
+        *more,
         "OrderID",
         "ProductID",
         "SupplierName",

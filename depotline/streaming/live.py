@@ -25,6 +25,7 @@ expressions as the batch reports.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import re
 
@@ -36,7 +37,7 @@ from pyspark.storagelevel import StorageLevel
 
 from depotline.functions.derive import lead_time, on_time
 from depotline.operators.delivery import delivery_kpis_from_totals, is_delivered
-from depotline.plans.storage import shared_root
+from depotline.plans.storage import file_states, shared_root
 from depotline.sources.readers import typed_orders, typed_shipments
 from depotline.sources.schemas import SUPPLIER_ORDERS, TRANSPORTATION
 
@@ -74,11 +75,25 @@ def _cached_counts(df: DataFrame, name: str) -> DataFrame:
 
 
 def stream_location(spark: SparkSession, job: str, source: str) -> str:
-    """Checkpoint folder of ``job`` reading ``source``, stable across restarts."""
+    """Folder for the state of ``job`` reading ``source``, the same on every restart.
+
+    A stream reads each file once.  If a file that an earlier run took in was replaced or removed since, its
+    figures can't be corrected, so the job gets a new folder and reads everything again.
+    """
     path = spark._jvm.org.apache.hadoop.fs.Path(source)
     qualified = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
     digest = hashlib.sha1(qualified.encode("utf-8")).hexdigest()[:16]
-    return os.path.join(shared_root(spark), "streams", f"{job}-{_LAYOUT}-{digest}")
+    present = file_states(spark, [source])
+    for generation in itertools.count():
+        location = os.path.join(shared_root(spark), "streams", f"{job}-{_LAYOUT}-{digest}-{generation}")
+        taken = os.path.join(location, "files")
+        try:
+            changed = not spark.read.parquet(taken).join(present, present.columns, "left_anti").isEmpty()
+        except AnalysisException:  # a new folder
+            changed = False
+        if not changed:
+            present.write.mode("append").parquet(taken)
+            return location
 
 
 def _snapshot_writer(result_dir: str):

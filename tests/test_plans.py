@@ -92,6 +92,16 @@ def test_lines_of_a_hot_product_are_split_over_tasks(spark, data_root, small_ske
     assert len(rows) == facts.build_order_fact(src.orders(), src.shipments()).count()
 
 
+def test_lines_of_a_hot_order_are_split_over_tasks(spark, data_root, small_skew_limits):
+    src = Sources(spark, os.path.join(data_root, "sf0.01"))
+    hot = src.shipments().orderBy("OrderID").first().OrderID
+    half = F.when(F.xxhash64("ProductID", "OrderID") % 2 == 0, hot).otherwise(F.col("OrderID"))
+    orders = src.orders().withColumn("OrderID", half)
+    tasks = facts.build_order_fact(orders, src.shipments()).select("OrderID", "CarrierName", F.spark_partition_id().alias("task"))
+    per_task = Counter(row.task for row in tasks.where(F.col("OrderID") == hot).collect())
+    assert len(per_task) > 2 and max(per_task.values()) < sum(per_task.values()) / 2
+
+
 def test_scorecard_reads_orders_once(spark, data_root):
     plan = _plan(reports.supplier_scorecard_a(spark, os.path.join(data_root, "sf0.001")))
     assert plan.count("supplier_orders.parquet") == 1
