@@ -96,8 +96,8 @@ def test_lines_of_a_hot_order_are_split_over_tasks(spark, data_root, small_skew_
     src = Sources(spark, os.path.join(data_root, "sf0.01"))
     hot = src.shipments().orderBy("OrderID").first().OrderID
     half = F.when(F.xxhash64("ProductID", "OrderID") % 2 == 0, hot).otherwise(F.col("OrderID"))
-    orders = src.orders().withColumn("OrderID", half)
-    tasks = facts.build_order_fact(orders, src.shipments()).select("OrderID", "CarrierName", F.spark_partition_id().alias("task"))
+    orders = src.orders().withColumn("OrderID", half).repartition(8)  # as from a table of several files
+    tasks = facts.build_order_fact(orders, src.shipments()).select("OrderID", "ProductID", "SupplierName", "LeadTime", "CarrierName", F.spark_partition_id().alias("task"))
     per_task = Counter(row.task for row in tasks.where(F.col("OrderID") == hot).collect())
     assert len(per_task) > 2 and max(per_task.values()) < sum(per_task.values()) / 2
 
