@@ -22,12 +22,16 @@ from pyspark.sql import functions as F
 
 from depotline.plans.storage import materialize
 
-#: Elements within a block of text.
-INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
+#: Elements within a block of text, those of formulas among them.
+INLINE = frozenset(
+    "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var "
+    "math menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle "
+    "msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split()
+)
 #: Elements without content; those that aren't listed break nothing.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never shown as text of the page.
-HIDDEN = frozenset("head title script style noscript template svg math iframe object select textarea button audio video canvas".split())
+HIDDEN = frozenset("head title script style noscript template svg annotation annotation-xml iframe object select textarea button audio video canvas".split())
 #: Elements of the head that aren't void; any other one ends it, as its end tag may be missing.
 HEAD = frozenset("head title style script noscript template".split())
 #: An open element of the first kind ends where one of the second kind begins.
@@ -46,12 +50,12 @@ LAYOUT_CLASS = re.compile(r"(?:^|(?<= ))(?:has|no|with|without)[-_][^ ]*")
 
 #: Nodes whose importance is below this are cut; it lies between 0 and 1.
 LEAST_IMPORTANCE = 0.3
-#: On hosts with fewer pages, only elements and classes decide.
-LEAST_PAGES = 5
-#: A table of more hosts than this is joined by shuffling instead of broadcasting; a row has some hundred bytes.
-BROADCAST_HOSTS = 100_000
-
+#: Elements below this depth belong to the node there, as browsers have it too.
+DEEPEST = 500
+#: Characters of path lists up to which these are broadcast; beyond, they are joined by shuffling.
+BROADCAST_CHARACTERS = 20_000_000
 
+HEADING = re.compile("/h[1-6](?:[.][^/]*)?(?:/|$)")
 #: The outermost element of content that a path leads into.
 _CONTENT_NODE = re.compile("(.*?/(?:article|main)(?:[.][^/]*)?)(?:/|$)", re.S)
 
@@ -62,6 +66,7 @@ class _Page(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.open: list[str] = []
+        self.breaks: list[bool] = []
         self.paths = [""]
         self.hidden = 0
         self.parts: list[str] = []
@@ -77,9 +82,10 @@ class _Page(HTMLParser):
         self.parts.clear()
 
     def _shut(self, at: int) -> None:
-        self._end_block()
+        if any(self.breaks[at:]):
+            self._end_block()
         self.hidden -= sum(tag in HIDDEN for tag in self.open[at:])
-        del self.open[at:], self.paths[at + 1 :]
+        del self.open[at:], self.breaks[at:], self.paths[at + 1 :]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if "head" in self.open and (tag == "body" or self.open[-1] == "head" and tag not in HEAD | VOID):
@@ -87,17 +93,24 @@ class _Page(HTMLParser):
         if tag in INLINE:
             return
         if tag in VOID:
-            if tag == "hr":
+            if tag == "hr" and not self.hidden:
                 self._end_block()
-            self.parts.append(" ")
+            if tag != "wbr" and not self.hidden:
+                self.parts.append(" ")
             return
-        self._end_block()
-        last = self.open[-1] if self.open else ""
-        if last == "p" or tag in ENDED_BY.get(last, ()):
-            self._shut(len(self.open) - 1)
-        style = " ".join(value.lower() for name, value in attrs if value and name in ("class", "id", "role"))
+        breaks = not self.hidden and (tag == "head" or tag not in HIDDEN)  # what isn't shown parts no text
+        if breaks:
+            self._end_block()
+            last = self.open[-1] if self.open else ""
+            if last == "p" or tag in ENDED_BY.get(last, ()):
+                self._shut(len(self.open) - 1)
+        path = self.paths[-1]
+        if breaks and len(self.open) < DEEPEST:
+            style = " ".join(value.lower() for name, value in attrs if value and name in ("class", "id", "role"))
+            path += f"/{tag}" + (f".{re.sub('[0-9]+', '0', style).replace('/', '-')}" if style else "")
         self.open.append(tag)
-        self.paths.append(f"{self.paths[-1]}/{tag}" + (f".{re.sub('[0-9]+', '0', style).replace('/', '-')}" if style else ""))
+        self.breaks.append(breaks)
+        self.paths.append(path)
         self.hidden += tag in HIDDEN
 
     def handle_endtag(self, tag: str) -> None:
@@ -163,18 +176,21 @@ def style_nodes(html: str) -> Iterator[tuple[str, str, int, int]]:
 def page_blocks(html: str, cut: frozenset[str]) -> list[str]:
     """Texts of the blocks of a page that don't lie below one of the paths in ``cut``.
 
-    Wrappers of the page's content stay.
+    Wrappers of the page's content stay, and so do headings, which many articles share, unless they lie in furniture.
     """
     blocks = _Page(html).blocks
     holders = _holders({path for path, _ in blocks})
-    lost: dict[str, bool] = {"": False}
 
     def is_lost(path: str) -> bool:
-        if path not in lost:
-            lost[path] = path in cut and path not in holders or is_lost(path.rpartition("/")[0])
-        return lost[path]
+        is_heading = HEADING.search(path)
+        while path:
+            if path in cut and path not in holders and (not is_heading or node_kind(path) == "furniture"):
+                return True
+            path = path.rpartition("/")[0]
+        return False
 
-    return [text for path, text in blocks if not is_lost(path)]
+    lost = {path: is_lost(path) for path in {path for path, _ in blocks}}
+    return [text for path, text in blocks if not lost[path]]
 
 
 def _host() -> Column:
@@ -199,7 +215,8 @@ def style_tree(pages: DataFrame) -> DataFrame:
 
     The importance is the larger of the entropies of the node's texts and of
     its layouts over the pages, relative to the largest possible entropy.  Pages
-    of a host with equal texts and layout count once.
+    of a host with equal texts and layout count once.  One imagined page that differs from all
+    others is counted in, so a few equal pages are weak evidence and each further one adds to it.
     """
     nodes = pages.select(_host().alias("host"), "html").mapInArrow(_nodes, "host string, page long, path string, kind string, content long, layout long")
     node = ["host", "path", "kind"]
@@ -210,7 +227,7 @@ def style_tree(pages: DataFrame) -> DataFrame:
     )
     # With n pages of which n_i share a value, the entropy is log(n) - sum(n_i log(n_i)) / n.
     entropy = stacked.groupBy(*node, "of").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("s"))
-    relative = F.when(F.col("pages") > 1, 1 - F.col("s") / (F.col("pages") * F.log("pages"))).otherwise(1.0)
+    relative = 1 - F.col("s") / ((F.col("pages") + 1) * F.log(F.col("pages") + 1))
     return entropy.groupBy(*node).agg(F.max("pages").alias("pages"), F.max(relative).alias("importance"))
 
 
@@ -223,9 +240,10 @@ def main_text(pages: DataFrame) -> DataFrame:
     pages without a url form one site.
     """
     tree = style_tree(pages)
-    unimportant = (F.col("kind") == "") & (F.col("pages") >= LEAST_PAGES) & (F.col("importance") < LEAST_IMPORTANCE)
+    unimportant = (F.col("kind") == "") & (F.col("importance") < LEAST_IMPORTANCE)
     cuts = materialize(tree.where((F.col("kind") == "furniture") | unimportant).groupBy("host").agg(F.collect_set("path").alias("cut")), "page_furniture")
-    if cuts.count() <= BROADCAST_HOSTS:
+    size = cuts.agg(F.sum(F.length("host") + F.length(F.array_join("cut", "")))).first()[0]
+    if (size or 0) <= BROADCAST_CHARACTERS:
         cuts = F.broadcast(cuts)
 
     @F.arrow_udf("string")

@@ -127,6 +127,27 @@ def test_repeated_notice_within_articles_is_cut(spark):
     assert _main_texts(spark, [page.format(i) for i in range(6)]) == {i: f"Title {i}\n\nText {i}" for i in range(6)}
 
 
+def test_repeated_headings_stay(spark):
+    page = "<html><body><article><h1>Dish {0}</h1><p>Text {0}</p><section><h2>Ingredients</h2><p>List {0}</p></section></article><nav><h2>Menu</h2></nav></body></html>"
+    assert _main_texts(spark, [page.format(i) for i in range(9)]) == {i: f"Dish {i}\n\nText {i}\n\nIngredients\n\nList {i}" for i in range(9)}
+
+
+def test_deeply_nested_page(spark):
+    deep = "<article>" + "<div>" * 10_000 + "deep text" + "</div>" * 10_000 + "<p>end</p></article>"
+    assert _main_texts(spark, [deep, "<b>" * 10_000 + "open", "", None]) == {0: "deep text\n\nend", 1: "open", 2: "", 3: ""}
+
+
+def test_what_lies_within_a_sentence_does_not_part_it(spark):
+    page = "<article><p>If <math><mi>x</mi><mo>=</mo><msup><mn>2</mn><mn>3</mn></msup></math> then<script>run('<p>')</script> un<wbr>broken<noscript><div>no</div></noscript>.</p></article>"
+    assert _main_texts(spark, [page]) == {0: "If x=23 then unbroken."}
+
+
+def test_buckets_hold_sequences_of_one_length(spark, tmp_path):
+    pieces = spark.createDataFrame([(1, 0, 4), (1, 4, 2), (2, 0, 4)], "doc_id long, start long, length long")
+    packing.write_buckets(pieces, str(tmp_path / "buckets"))
+    assert spark.read.parquet(str(tmp_path / "buckets" / "length=4")).count() == 2
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     pages = spark.createDataFrame([], "page_id long, url string, html string")
