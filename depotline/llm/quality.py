@@ -23,16 +23,20 @@ _SPACE = b" \t\n\r\x0b\x0c"
 _SYMBOLS = b"#*$%&|<>"
 _CAPITALS = bytes(range(65, 91))
 _LETTERS = _CAPITALS + bytes(range(97, 123))
+_MARKS = bytes(byte for byte in range(33, 127) if byte not in _LETTERS)
 _CONTINUATION = bytes(range(0x80, 0xC0))
 
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_letters", "n_capitals", "n_distinct")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_letters", "n_capitals", "n_distinct", "n_marks")
 _MEASURES_TYPE = StructType([StructField(name, LongType()) for name in MEASURES])
 
 #: Fewest words, and largest percentage of words in repeated windows, of an acceptable document.
 LEAST_WORDS = 50
 MOST_REPEATED = 50
-#: Largest share of good documents that a rule may fault.
-MOST_ERRORS = 0.002
+#: How often a rule's vote is right on a good and on a bad document, before any is seen, and the share of good documents.
+EXPECTED = np.array([[0.95], [0.5]])
+EXPECTED_GOOD = 0.6
+#: Weight of these expectations, as a share of all documents.
+EXPECTATION_WEIGHT = 0.3
 
 
 def repeated_words(words: list[bytes]) -> tuple[int, int]:
@@ -64,7 +68,7 @@ def measure_text(text: bytes) -> tuple[int, ...]:
             seen.add(line)
     repeated, distinct = repeated_words(words)
     word_chars = len(text) - left(_SPACE + _CONTINUATION)
-    return len(words), word_chars, left(_SYMBOLS), again, repeated, lines, left(_LETTERS), left(_CAPITALS), distinct
+    return len(words), word_chars, left(_SYMBOLS), again, repeated, lines, left(_LETTERS), left(_CAPITALS), distinct, left(_MARKS)
 
 
 @F.arrow_udf(_MEASURES_TYPE)
@@ -93,6 +97,7 @@ def votes(of: str) -> dict[str, Column]:
         "repeated_lines": rule(m("n_dup_lines") == 0, (m("n_dup_lines") > 3) & (2 * m("n_dup_lines") > m("n_lines"))),
         "repeated_words": low(per_word("n_repeat_words"), 0.1, 0.3),
         "capitals": low(capitals, 0.2, 0.5),
+        "marks": low(m("n_marks") / F.greatest(m("word_chars"), F.lit(1)), 0.07, 0.1),
         "few_distinct_words": rule(per_word("n_distinct") >= 0.3, (per_word("n_distinct") < 0.15) & (m("n_words") < 2000)),
     }
 
@@ -103,24 +108,22 @@ def fit_accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100)
     ``patterns`` has one row per distinct combination of votes.  A rule that
     votes is right with one probability on good and another on bad documents:
     a rule that looks for one fault passes most documents with other faults, so
-    its good votes weigh little and its bad votes much.  Abstaining says nothing.
-    Rules are written to fault good documents in ``MOST_ERRORS`` of all cases at
-    most; without that bound the two groups found would be any two that differ.
-    A few imagined votes keep a rule that hardly ever speaks near its start.
+    its good votes weigh little.  Its bad votes weigh much if other rules tend to fault the
+    same documents, and little if it mostly stands alone.  So a document with one bad vote
+    can stay.  Abstaining says nothing.  Expectations of the rules take part like votes on a
+    fixed share of the documents; without them the two groups found would be any two that differ.
     """
     good, bad = (patterns == 1).astype(float), (patterns == -1).astype(float)
-    start = np.array([[1 - MOST_ERRORS], [0.3]])  # on good, on bad documents
-    accuracy = np.repeat(start, patterns.shape[1], axis=1)
-    prior, imagined = 0.6, 10.0
+    accuracy = np.repeat(EXPECTED, patterns.shape[1], axis=1)
+    prior, imagined = EXPECTED_GOOD, EXPECTATION_WEIGHT * counts.sum()
     for _ in range(rounds):
         odds = np.log(prior / (1 - prior))
         odds = odds + good @ np.log(accuracy[0] / (1 - accuracy[1])) + bad @ np.log((1 - accuracy[0]) / accuracy[1])
         posterior = 1 / (1 + np.exp(-np.clip(odds, -500, 500)))
         on_good, on_bad = posterior * counts, (1 - posterior) * counts
-        right = np.stack([on_good @ good, on_bad @ bad]) + start * imagined
+        right = np.stack([on_good @ good, on_bad @ bad]) + EXPECTED * imagined
         accuracy = right / (np.stack([on_good @ (good + bad), on_bad @ (good + bad)]) + imagined)
-        accuracy = np.clip(accuracy, [[1 - MOST_ERRORS], [0.001]], [[0.9999], [0.999]])
-        prior = float(np.clip((on_good.sum() + 0.6 * imagined) / (counts.sum() + imagined), 0.01, 0.99))
+        prior = (on_good.sum() + EXPECTED_GOOD * imagined) / (counts.sum() + imagined)
     return accuracy, posterior
 
 
@@ -159,6 +162,5 @@ def score_quality(docs: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that are probably good, with the columns of ``docs``."""
-    measured = docs.select(F.struct("*").alias("row"), measures("text").alias("m"))
-    good = _judge(materialize(measured.select("m"), "text_measures"), "m")
-    return measured.where(~_failed("m") & (good >= 0.5)).select("row.*")
+    measured = materialize(docs.select(F.struct("*").alias("row"), measures("text").alias("m")), "measured_texts")
+    return measured.where(~_failed("m") & (_judge(measured, "m") >= 0.5)).select("row.*")

@@ -81,6 +81,14 @@ def test_repeated_words_equal_a_plain_count():
         assert quality.repeated_words(words) == (len(inside), len(set(words)))
 
 
+def test_one_bad_vote_counts_as_far_as_other_rules_agree():
+    """The first two rules fault the same documents, the third one stands alone."""
+    patterns = np.array([[1, 1, 1, 1, 1], [-1, -1, 1, 1, 1], [-1, 0, 0, 0, 0], [1, 1, -1, 1, 1], [0, 0, -1, 0, 0]])
+    accuracy, good = quality.fit_accuracies(patterns, np.array([900, 90, 3, 10, 3]))
+    assert (good > 0.5).tolist() == [True, False, False, True, False]  # several good votes outweigh a lonely bad one
+    assert accuracy[1, 0] > accuracy[1, 2]
+
+
 def test_knapsack_fills_the_budget_as_far_as_possible():
     chance = random.Random(1)
     for _ in range(300):
