@@ -44,7 +44,7 @@ PAIRS_AT_ONCE = 2_000_000
 #: Part of the mixture that picks whole words.
 WHOLE_SHARE = 0.5
 #: Distinct words counted before a partition hands them on, and remembered while scoring.
-CACHE_WORDS = 800_000
+CACHE_WORDS = 300_000
 #: Documents scored together.
 DOCUMENTS_AT_ONCE = 100
 
@@ -69,14 +69,19 @@ def _subwords(path: str) -> sentencepiece.SentencePieceProcessor:
 
 
 def _subword_counter(path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Turns word counts into counts of the subwords that spell the words."""
+    """Turns word counts into counts of the subwords that spell the words, and of those that begin them.
+
+    The latter are numbered on from the size of the vocabulary.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _subwords(path)
-        counts = np.zeros(model.get_piece_size(), np.int64)
+        size = model.get_piece_size()
+        counts = np.zeros(2 * size, np.int64)
         for batch in batches:
-            spelled = _spell(model, batch.column(0).to_pylist())
-            times = np.repeat(batch.column(1).to_numpy(zero_copy_only=False), [len(ids) for ids in spelled])
+            spelled, words = _spell(model, batch.column(0).to_pylist()), batch.column(1).to_numpy(zero_copy_only=False)
+            np.add.at(counts, np.array([size + ids[0] for ids in spelled], np.int64), words)
+            times = np.repeat(words, [len(ids) for ids in spelled])
             np.add.at(counts, np.fromiter(chain.from_iterable(spelled), np.int64, len(times)), times)
         found = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], names=["subword", "n"])
@@ -125,7 +130,8 @@ def _scorer(path: str, shared: Broadcast, ends: int, space: float) -> Callable[[
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, model = shared.value
+        frequent, model, first_counts = shared.value
+        words_of_class = np.maximum(np.bincount(model.class_of, first_counts, len(model.class_counts)), 1)
         table = WordTable(path, frequent)
         for received in batches:
             for at in range(0, received.num_rows, DOCUMENTS_AT_ONCE):
@@ -144,7 +150,7 @@ def _scorer(path: str, shared: Broadcast, ends: int, space: float) -> Callable[[
                 count = np.fromiter(map(table.counts.__getitem__, places), float, len(word))
                 end = first + sizes - 1
                 frequent_word = count > 0
-                whole = classes[start] - np.log(model.class_counts[model.class_of[subwords[start]]]) + np.log(WHOLE_SHARE)
+                whole = classes[start] - np.log(words_of_class[model.class_of[subwords[start]]]) + np.log(WHOLE_SHARE)
                 mixed = spelled + np.log(1 - WHOLE_SHARE)
                 mixed[end] = spelled[end]
                 known = frequent_word.copy()
@@ -324,12 +330,13 @@ def score_texts(docs: DataFrame, training: Column, subword_model: str) -> DataFr
     total, distinct = words + texts, distinct + (texts > 0)
     space = total + 0.5 * (distinct + 1)
     top = {bytes(row.word): row.n for row in counts.where(F.col("n") >= _least_frequent(counts)).toLocalIterator()}
-    subwords = np.zeros(_subwords(subword_model).get_piece_size())
+    found = np.zeros(2 * _subwords(subword_model).get_piece_size())
     for row in counts.mapInArrow(_subword_counter(subword_model), "subword long, n long").groupBy("subword").agg(F.sum("n").alias("n")).collect():
-        subwords[row.subword] = row.n
+        found[row.subword] = row.n
+    subwords, first_counts = np.split(found, 2)
     subwords[_subwords(subword_model).eos_id()] += texts
     model = _fit(learned, subwords, subword_model)
-    shared = docs.sparkSession.sparkContext.broadcast((top, model))
+    shared = docs.sparkSession.sparkContext.broadcast((top, model, first_counts))
     scorer = _scorer(subword_model, shared, texts, space)
     schema = "doc_id long, n_tokens long, n_frequent long, frequent_score double, known_score double, rare array<struct<word binary, spelled double, whole double>>"
     scored = narrow.select(F.col("doc_id").cast("long"), "text").mapInArrow(scorer, schema)
