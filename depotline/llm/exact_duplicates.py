@@ -162,7 +162,8 @@ def drop_duplicates(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     flagged = docs.select(F.struct("*").alias("row"), may_repeat(docs, text).alias("suspect"), text.alias("content"))
     others = [F.col("row")[name].alias(name) for name in docs.columns if name not in ("doc_id", "text")]
-    best = F.max(F.struct(F.col("row.doc_id"), F.col("row.text").isNull().alias("no_text"), F.struct(*others, F.lit(0).alias("_")).alias("others")))
+    row = F.struct(F.col("row.doc_id"), F.col("row.text").isNull().alias("no_text"), F.struct(*others, F.lit(0).alias("_")).alias("others"))
+    best = F.max_by(row, F.struct(row["doc_id"], row["no_text"], F.to_json(row["others"])))  # as text, since maps have no order
     stay = flagged.where("suspect").groupBy("content").agg(best.alias("best"))
     back = {
         "doc_id": F.col("best.doc_id"),
