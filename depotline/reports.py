@@ -18,7 +18,7 @@ from depotline.config import DEFAULT_SETTINGS
 from depotline.operators import delivery, executive, finance, freight, inventory, order_history, selection, supplier, transfers
 from depotline.plans import facts, pages
 from depotline.plans.storage import materialize, new_table_path, shared_root
-from depotline.sources import reconcile
+from depotline.sources import names, reconcile
 from depotline.sources.readers import ExportSources, Sources, table_path, typed_orders, typed_products
 from depotline.sources.validate import validate_sources as _validate
 from depotline.streaming import live
@@ -91,6 +91,20 @@ def profit_at_order_price(spark, data_dir):
     return order_history.profit_at_order_price(orders, typed_products(src.listed("products"), "LineNo"))
 
 
+def standardise_names(spark, data_dir, out_dir=None):
+    """Every spelling of a name with its standard one; the four tables in standard spelling go to ``out_dir``.
+
+    ``out_dir`` is a new folder, by default in the shared folder, and can be read like ``data_dir``.
+    """
+    src = Sources(spark, data_dir)
+    tables = {name: src.raw(name) for name in names.NAMED}
+    known = materialize(names.spellings(tables), "spellings")
+    out_dir = out_dir or new_table_path(spark, "standard_names")
+    for name, lines in tables.items():
+        names.in_standard_spelling(lines, name, known).write.parquet(table_path(out_dir, name))
+    return known
+
+
 # -- inventory ---------------------------------------------------------------
 
 
