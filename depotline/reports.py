@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotline.config import DEFAULT_SETTINGS
-from depotline.operators import delivery, executive, finance, freight, inventory, order_history, selection, supplier, transfers
+from depotline.operators import delivery, executive, finance, freight, inventory, order_history, purchasing, selection, supplier, transfers
 from depotline.plans import facts, pages
 from depotline.plans.storage import materialize, new_table_path, shared_root
 from depotline.sources import names, reconcile
@@ -112,6 +112,12 @@ def replenishment_plan(spark, data_dir):
     return transfers.replenishment_plan(Sources(spark, data_dir).inventory())
 
 
+def draft_purchase_orders(spark, data_dir):
+    src, orders = Sources(spark, data_dir), order_fact(spark, data_dir)
+    card = supplier.supplier_scorecard(orders, "a")
+    return purchasing.draft_purchase_orders(transfers.replenishment_plan(src.inventory()), src.orders(), orders, card, src.products())
+
+
 def inventory_kpis(spark, data_dir):
     return inventory.inventory_kpis(stock_fact(spark, data_dir))
 
