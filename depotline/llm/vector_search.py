@@ -12,7 +12,6 @@ Queries and vectors meet in blocks of bounded size, which Spark spreads over the
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
