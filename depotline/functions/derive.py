@@ -7,13 +7,9 @@ so a user can compose their own reports from the typed source tables.
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depotline.functions.expr import month_text
-
 VALUE_TYPE = "decimal(38,4)"
 MONEY_TYPE = "decimal(18,4)"
 
@@ -76,35 +72,10 @@ def with_stock_value(df: DataFrame) -> DataFrame:
     return df.withColumn("StockValue", stock_value())
 
 
-def with_delivery_metrics(df: DataFrame) -> DataFrame:
-    """LeadTime, Delay and OnTime from the three order dates."""
-    return df.withColumns({"LeadTime": lead_time(), "Delay": delay(), "OnTime": on_time()})
-
-
-def with_transit_days(df: DataFrame) -> DataFrame:
-    return df.withColumn("TransitDays", transit_days())
-
-
-def with_units_for_cost(df: DataFrame) -> DataFrame:
-    return df.withColumn("UnitsForCost", units_for_cost())
-
-
-def with_financials(df: DataFrame) -> DataFrame:
-    """Revenue, ProductCost and Profit (freight and defects not deducted)."""
-    out = df.withColumns({"Revenue": revenue(), "ProductCost": product_cost()})
-    return out.withColumn("Profit", (F.col("Revenue") - F.col("ProductCost")).cast(VALUE_TYPE))
-
-
 def with_replenishment(df: DataFrame) -> DataFrame:
     return df.withColumn("ReplenishmentQty", replenishment_qty())
 
 
-def with_holding_cost(df: DataFrame, rate: str = "0.02") -> DataFrame:
-    """Monthly holding cost: StockValue × rate."""
-    factor = F.lit(Decimal(rate))
-    return df.withColumn("MonthlyHoldingCost", (F.col("StockValue") * factor).cast("decimal(38,6)"))
-
-
 def with_turnover(df: DataFrame) -> DataFrame:
     """TotalReceived / CurrentStock with a zero stock counted as 1."""
     stock = F.col("CurrentStock")
@@ -114,17 +85,6 @@ def with_turnover(df: DataFrame) -> DataFrame:
     return df.withColumn("InventoryTurnover", ratio)
 
 
-def with_expected_freight(df: DataFrame, rate_per_mile: str = "2.00") -> DataFrame:
-    """Freight budget: DistanceMiles × rate."""
-    rate = F.lit(Decimal(rate_per_mile)).cast("decimal(10,4)")
-    return df.withColumn("ExpectedCost", (F.col("DistanceMiles") * rate).cast("double"))
-
-
-def with_month(df: DataFrame, date_col: str, out: str) -> DataFrame:
-    """'yyyy-MM' label of a date column."""
-    return df.withColumn(out, month_text(date_col))
-
-
 def with_default_column(df: DataFrame, name: str, value) -> DataFrame:
     """Add ``name`` with a constant when the frame lacks it."""
     return df if name in df.columns else df.withColumn(name, F.lit(value))

@@ -59,21 +59,6 @@ def needs_reorder(inv: DataFrame) -> DataFrame:
     return inv.where(F.col("CurrentStock") < F.col("ReorderPoint"))
 
 
-def with_status(orders: DataFrame, status: str) -> DataFrame:
-    """Order rows whose OrderStatus is exactly ``status``."""
-    return orders.where(F.col("OrderStatus") == F.lit(status))
-
-
-def critical_delays(orders: DataFrame, days: int = 3) -> DataFrame:
-    """Order rows delivered more than ``days`` after the promised date."""
-    return orders.where(F.col("Delay") > days)
-
-
-def valid_transit(orders: DataFrame) -> DataFrame:
-    """Order rows with a known, non-negative transit time."""
-    return orders.where(F.col("TransitDays").isNotNull() & (F.col("TransitDays") >= 0))
-
-
 def slicer_options(df: DataFrame, column: str, upstream: dict[str, str] | None = None) -> DataFrame:
     """Sorted distinct non-null values of ``column`` after upstream selections.
 
