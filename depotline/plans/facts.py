@@ -245,19 +245,23 @@ def build_order_fact(
     return _order_columns(lines.join(dim.hint("rebalance"), "ProductID", "left"), settings)
 
 
+#: Part of the stored facts' names.  Raise it with every change of a reading rule or a fact's columns, so
+#: that facts stored by an earlier version aren't read any more.
+_VERSION = 1
+_STOCK_FACT = f"stock_fact-{_VERSION}"
 _STOCK_SOURCES = ("inventory", "products")
 _ORDER_SOURCES = ("supplier_orders", "transportation", "products", "inventory")
 
 
 def _order_fact_name(settings: Settings) -> str:
     """The default hub is the one setting that the order fact depends on."""
-    return f"order_fact-{settings.default_hub}".replace(" ", "_")
+    return f"order_fact-{_VERSION}-{settings.default_hub}".replace(" ", "_")
 
 
 def stored_stock(src: Sources) -> DataFrame:
     """The stock fact of some sources, built once for as long as they don't change."""
     build = lambda: build_inventory_fact(src.inventory(), src.products())
-    return StoredFacts(src.spark).get("stock_fact", src.paths(*_STOCK_SOURCES), build)
+    return StoredFacts(src.spark).get(_STOCK_FACT, src.paths(*_STOCK_SOURCES), build)
 
 
 def stored_orders(src: Sources, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -268,7 +272,7 @@ def stored_orders(src: Sources, settings: Settings = DEFAULT_SETTINGS) -> DataFr
 
 def stock_fact(src: Sources) -> DataFrame:
     """The stored stock fact if there is one, else a lazy one."""
-    stored = StoredFacts(src.spark).find("stock_fact", src.paths(*_STOCK_SOURCES))
+    stored = StoredFacts(src.spark).find(_STOCK_FACT, src.paths(*_STOCK_SOURCES))
     return build_inventory_fact(src.inventory(), src.products()) if stored is None else stored
 
 
