@@ -69,7 +69,9 @@ def _both(src: Sources, sel: Selection, settings: Settings) -> tuple[DataFrame,
 
 def inventory_analytics_page(src: Sources, sel: Selection = Selection(), settings: Settings = DEFAULT_SETTINGS) -> Page:
     """Stock KPIs, stock and status by product, turnover, holding cost, low-stock lines and detail."""
-    stock, orders = _both(src, sel, settings)
+    stock = _stock(src, sel)
+    # Receipts need only product and quantity of the orders, which isn't worth storing the whole fact.
+    orders = select_orders(facts.order_fact(src), sel.category, sel.product)
     return Page(
         inventory.inventory_kpis(stock),
         {
@@ -258,6 +260,7 @@ def publish_pages(src: Sources, out_dir: str, sel: Selection = Selection(), sett
         rows.write.parquet(path)
         return page, output, f"{page}/{output}", spark.read.parquet(path).count()
 
+    _both(src, sel, settings)  # stored before the first page asks for them
     tables = []
     for name, build in PAGES.items():
         page = build(src, sel, settings)
