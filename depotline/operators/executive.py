@@ -249,6 +249,21 @@ def best_supplier(card: DataFrame, preset: str) -> DataFrame:
     )
 
 
+#: What the leaders are found from; only delivered order rows count.
+LEADER_COLUMNS = [
+    "OrderStatus",
+    "ProductName",
+    "SupplierName",
+    "QuantityOrdered",
+    "QuantityReceived",
+    "DefectQuantity",
+    "OnTime",
+    "LeadTime",
+    "ProductCost",
+    "Profit",
+]
+
+
 def top_performers(
     orders: DataFrame,
     settings: Settings = DEFAULT_SETTINGS,

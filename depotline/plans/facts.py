@@ -30,8 +30,8 @@ from depotline.functions.derive import (
     units_for_cost,
 )
 from depotline.functions.parsing import MONEY_TYPE
-from depotline.plans.storage import StoredFacts
-from depotline.sources.readers import Sources
+from depotline.plans.storage import StoredFacts, materialize
+from depotline.sources.readers import Sources, is_status
 
 INVENTORY_FACT_COLUMNS = [
     "LineNo",
@@ -282,3 +282,15 @@ def order_fact(src: Sources, with_products: bool = True) -> DataFrame:
     if stored is not None:
         return stored
     return build_order_fact(src.orders(), src.shipments(), *((src.products(), src.inventory()) if with_products else ()))
+
+
+def order_rows(src: Sources, columns: list[str], status: str) -> DataFrame:
+    """Some columns of the order rows of one status, for reports that pass over them more than once.
+
+    Without a stored order fact they are written once, so that the joins run once and not in every pass.
+    """
+    choose = lambda fact: fact.where(is_status(status)).select(*columns)
+    stored = StoredFacts(src.spark).find(_order_fact_name(DEFAULT_SETTINGS), src.paths(*_ORDER_SOURCES))
+    if stored is not None:
+        return choose(stored)
+    return materialize(choose(build_order_fact(src.orders(), src.shipments(), src.products(), src.inventory())), "order_rows")

@@ -56,7 +56,7 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_table_path(spark, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -114,7 +114,7 @@ class StoredFacts:
             return known
         key = self._key(name, paths)  # before reading: sources that change meanwhile make the fact outdated
         location = os.path.join(self.root, f"{name}-{uuid.uuid4().hex}")
-        build().write.parquet(location)
+        build().write.option("compression", "zstd").parquet(location)
         entry = self.spark.range(1).select(F.lit(key).alias("fact"), F.lit(location).alias("location"))
         entry.write.mode("append").parquet(os.path.join(self.root, "index"))
         return self.spark.read.parquet(location)

@@ -414,7 +414,8 @@ def action_plan(spark, data_dir):
 
 
 def top_performers(spark, data_dir):
-    return executive.top_performers(order_fact(spark, data_dir))
+    delivered = facts.order_rows(Sources(spark, data_dir), executive.LEADER_COLUMNS, "Delivered")
+    return executive.top_performers(delivered)
 
 
 # -- continuously updated figures ---------------------------------------------------

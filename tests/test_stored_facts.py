@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from depotline import reports
+from depotline.operators import executive
 from depotline.plans import facts, pages
 from depotline.plans.storage import StoredFacts
 from depotline.sources.readers import Sources
@@ -41,6 +42,16 @@ def test_a_second_report_reads_the_stored_fact(spark, tables):
     assert changed.inputFiles() != stored.inputFiles() and changed.count() < stored.count()
 
 
+def test_leaders_join_the_sources_once(spark, tables):
+    joined = reports.order_fact(spark, tables)
+    leaders = reports.top_performers(spark, tables)
+    (folder,) = {os.path.dirname(file) for file in leaders.inputFiles()}
+    assert "order_rows" in folder
+    assert sorted(map(tuple, leaders.collect())) == sorted(map(tuple, executive.top_performers(joined).collect()))
+    stored = reports.build_order_fact(spark, tables)
+    assert set(reports.top_performers(spark, tables).inputFiles()) == set(stored.inputFiles())
+
+
 def test_an_unfinished_fact_is_not_used(spark, tables):
     def fail():
         raise RuntimeError("stopped")
