@@ -7,7 +7,7 @@ every second shipment line of an order is a row of its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotline.config import DEFAULT_SETTINGS, Settings
@@ -31,6 +31,34 @@ def delivered(orders: DataFrame) -> DataFrame:
     return orders.where(is_delivered())
 
 
+def order_count(orders: DataFrame) -> DataFrame:
+    """One row: the number of distinct orders as OrderCount."""
+    return orders.agg(F.count_distinct("OrderID").alias("OrderCount"))
+
+
+def totals_and_orders(orders: DataFrame, totals: list[Column], name: str, count: DataFrame | None) -> DataFrame:
+    """One row of totals with the number of distinct orders as ``name``.
+
+    Counting distinct orders moves every OrderID between tasks, with all totals beside it.  So figures over the same
+    rows can share one ``order_count``.
+    """
+    if count is None:
+        return orders.agg(*totals, F.count_distinct("OrderID").alias(name))
+    return orders.agg(*totals).crossJoin(count.select(F.col("OrderCount").alias(name)))
+
+
+def totals_and_orders_by(rows: DataFrame, keys: list[str], totals: list[Column], name: str, stored: bool) -> DataFrame:
+    """Totals per key with the number of distinct orders as ``name``, over rows without null keys.
+
+    Rows that are ``stored`` are cheap to read again: then orders are counted apart, and only keys and OrderIDs move
+    between tasks.  Other rows are computed only once.
+    """
+    count = F.count_distinct("OrderID").alias(name)
+    if not stored:
+        return rows.groupBy(*keys).agg(*totals, count)
+    return rows.groupBy(*keys).agg(*totals).join(rows.groupBy(*keys).agg(count), keys)
+
+
 def delivery_totals(orders: DataFrame) -> DataFrame:
     """Additive counters behind the delivery figures (one row).
 

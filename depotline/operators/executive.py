@@ -12,18 +12,17 @@ from pyspark.sql import functions as F
 
 from depotline.config import DEFAULT_SETTINGS, Settings
 from depotline.functions.expr import count_where, mean_or_zero, ratio_or_zero, sum_or_zero
-from depotline.operators.delivery import is_delivered, ribbon_quality, summary_quality
+from depotline.operators.delivery import is_delivered, ribbon_quality, summary_quality, totals_and_orders
 from depotline.operators.finance import profit_by_product, sales_by_product
 from depotline.operators.inventory import health_status, inventory_kpis
 from depotline.operators.supplier import supplier_scorecard, supplier_summary
 from depotline.plans.facts import VALUE_TYPE
 
 
-def _order_figures(orders: DataFrame) -> DataFrame:
+def _order_figures(orders: DataFrame, count: DataFrame | None = None) -> DataFrame:
     """All one-row order figures used by the summaries, in one pass."""
     received = F.when(is_delivered(), F.col("QuantityReceived"))
-    return orders.agg(
-        F.count_distinct("OrderID").alias("distinct_orders"),
+    totals = [
         F.coalesce(F.sum("ShippingCost"), F.lit(0)).cast(VALUE_TYPE).alias("freight"),
         F.coalesce(F.sum("Revenue"), F.lit(0)).cast(VALUE_TYPE).alias("revenue"),
         F.coalesce(F.sum("Profit"), F.lit(0)).cast(VALUE_TYPE).alias("profit"),
@@ -32,22 +31,25 @@ def _order_figures(orders: DataFrame) -> DataFrame:
         mean_or_zero(F.when(is_delivered(), F.col("LeadTime"))).alias("lead"),
         sum_or_zero(received).alias("received"),
         sum_or_zero(F.when(is_delivered(), F.col("DefectQuantity"))).alias("defects"),
-    )
+    ]
+    return totals_and_orders(orders, totals, "distinct_orders", count)
 
 
 def _otd(c=F.col):
     return ratio_or_zero(c("on_time"), c("delivered")) * 100
 
 
-def executive_summary(inv: DataFrame, orders: DataFrame, suppliers: DataFrame | None = None) -> DataFrame:
+def executive_summary(
+    inv: DataFrame, orders: DataFrame, suppliers: DataFrame | None = None, count: DataFrame | None = None
+) -> DataFrame:
     """Stock value and alerts, orders, OTD, delivery days, quality, freight,
     supplier OTD (plain mean over suppliers) and supplier count.
 
-    ``suppliers`` is the supplier summary of the same orders, when already
-    computed.
+    ``suppliers`` and ``count`` are the supplier summary and the ``order_count`` of
+    the same orders, when already computed.
     """
     stock = inventory_kpis(inv)
-    figures = _order_figures(orders)
+    figures = _order_figures(orders, count)
     ranking = supplier_summary(orders) if suppliers is None else suppliers
     suppliers = ranking.agg(
         F.coalesce(F.avg("OnTimeDeliveryRate"), F.lit(0.0)).alias("SupplierOTD"),
@@ -71,11 +73,16 @@ def executive_summary(inv: DataFrame, orders: DataFrame, suppliers: DataFrame |
     )
 
 
-def kpi_ribbon(inv: DataFrame, orders: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """The control tower's eight headline KPIs with deltas to the targets."""
+def kpi_ribbon(
+    inv: DataFrame, orders: DataFrame, settings: Settings = DEFAULT_SETTINGS, count: DataFrame | None = None
+) -> DataFrame:
+    """The control tower's eight headline KPIs with deltas to the targets.
+
+    The ``order_count`` of the same orders may be passed in.
+    """
     stock = inventory_kpis(inv)
     c = F.col
-    figures = _order_figures(orders)
+    figures = _order_figures(orders, count)
     otd = _otd()
     quality = ribbon_quality(c("received"), c("defects"), c("delivered"))
     return figures.crossJoin(stock).select(

@@ -11,20 +11,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotline.functions.expr import mean_or_zero, sum_or_zero
-from depotline.operators.delivery import is_delivered
+from depotline.operators.delivery import is_delivered, totals_and_orders
 from depotline.plans.facts import VALUE_TYPE
 from depotline.plans.ranking import number_rows
 
 
-def financial_kpis(orders: DataFrame) -> DataFrame:
-    """Units sold, revenue, profit, distinct orders, average delivery time."""
-    return orders.agg(
+def financial_kpis(orders: DataFrame, count: DataFrame | None = None) -> DataFrame:
+    """Units sold, revenue, profit, distinct orders, average delivery time.
+
+    The ``order_count`` of the same orders may be passed in.
+    """
+    totals = [
         sum_or_zero(F.when(is_delivered(), F.col("QuantityReceived"))).alias("GadgetsSold"),
         sum_or_zero("Revenue", VALUE_TYPE).cast(VALUE_TYPE).alias("Revenue"),
         sum_or_zero("Profit", VALUE_TYPE).cast(VALUE_TYPE).alias("Profit"),
-        F.count_distinct("OrderID").alias("Orders"),
         mean_or_zero(F.when(is_delivered(), F.col("LeadTime"))).alias("AvgDeliveryTime"),
-    )
+    ]
+    kpis = totals_and_orders(orders, totals, "Orders", count)
+    return kpis.select("GadgetsSold", "Revenue", "Profit", "Orders", "AvgDeliveryTime")
 
 
 def _delivered_by(orders: DataFrame, key: str) -> DataFrame:

@@ -23,7 +23,7 @@ from depotline.functions.expr import (
     ratio_or_zero,
     sum_or_zero,
 )
-from depotline.operators.delivery import is_delivered
+from depotline.operators.delivery import is_delivered, totals_and_orders, totals_and_orders_by
 from depotline.plans.ranking import number_small
 
 def _mode_is(mode: str) -> F.Column:
@@ -35,16 +35,19 @@ def _dsum(c) -> F.Column:
     return F.coalesce(F.sum(c), F.lit(0)).cast("double")
 
 
-def transport_kpis(orders: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Freight cost, fuel share, shipments, units, distance, unit costs, transit."""
+def transport_kpis(orders: DataFrame, settings: Settings = DEFAULT_SETTINGS, count: DataFrame | None = None) -> DataFrame:
+    """Freight cost, fuel share, shipments, units, distance, unit costs, transit.
+
+    The ``order_count`` of the same orders may be passed in.
+    """
     transit = F.col("TransitDays")
-    base = orders.agg(
+    totals = [
         _dsum(F.col("ShippingCost")).alias("TotalCost"),
-        F.count_distinct("OrderID").alias("Shipments"),
         sum_or_zero("UnitsForCost").alias("Units"),
         _dsum(F.col("DistanceMiles")).alias("Distance"),
         mean_or_zero(F.when(transit >= 0, transit)).alias("AvgTransitDays"),
-    )
+    ]
+    base = totals_and_orders(orders, totals, "Shipments", count)
     c = F.col
     return base.select(
         "TotalCost",
@@ -59,13 +62,13 @@ def transport_kpis(orders: DataFrame, settings: Settings = DEFAULT_SETTINGS) ->
     )
 
 
-def freight_summary(orders: DataFrame) -> DataFrame:
-    """Cost, distance, shipments, cost per shipment and per mile."""
-    base = orders.agg(
-        _dsum(F.col("ShippingCost")).alias("TotalCost"),
-        _dsum(F.col("DistanceMiles")).alias("TotalDistance"),
-        F.count_distinct("OrderID").alias("Shipments"),
-    )
+def freight_summary(orders: DataFrame, count: DataFrame | None = None) -> DataFrame:
+    """Cost, distance, shipments, cost per shipment and per mile.
+
+    The ``order_count`` of the same orders may be passed in.
+    """
+    totals = [_dsum(F.col("ShippingCost")).alias("TotalCost"), _dsum(F.col("DistanceMiles")).alias("TotalDistance")]
+    base = totals_and_orders(orders, totals, "Shipments", count)
     c = F.col
     return base.select(
         "TotalCost",
@@ -150,11 +153,15 @@ def freight_variance_total(orders: DataFrame, settings: Settings = DEFAULT_SETTI
     )
 
 
-def _by(orders: DataFrame, *keys: str):
+def _with_keys(orders: DataFrame, *keys: str) -> DataFrame:
     cond = F.lit(True)
     for k in keys:
         cond = cond & F.col(k).isNotNull()
-    return orders.where(cond).groupBy(*keys)
+    return orders.where(cond)
+
+
+def _by(orders: DataFrame, *keys: str):
+    return _with_keys(orders, *keys).groupBy(*keys)
 
 
 def freight_by_hub(orders: DataFrame) -> DataFrame:
@@ -170,32 +177,29 @@ def freight_by_mode(orders: DataFrame) -> DataFrame:
     )
 
 
-def mode_freight_ranking(orders: DataFrame) -> DataFrame:
-    grouped = _by(orders, "TransitMode").agg(
-        F.count_distinct("OrderID").alias("Shipments"), _dsum(F.col("ShippingCost")).alias("FreightCost")
-    )
+def mode_freight_ranking(orders: DataFrame, modes: DataFrame | None = None) -> DataFrame:
+    """Modes by freight cost; the ``mode_efficiency`` of the same orders may be passed in."""
+    modes = mode_efficiency(orders) if modes is None else modes
+    grouped = modes.select("TransitMode", "Shipments", F.col("TotalCost").alias("FreightCost"))
     ranked = number_small(grouped, [F.col("FreightCost").desc(), F.col("TransitMode").asc()], "Rank")
     return ranked.select("Rank", "TransitMode", "Shipments", "FreightCost")
 
 
-def carrier_freight_ranking(orders: DataFrame) -> DataFrame:
-    grouped = _by(orders, "CarrierName").agg(
-        F.count_distinct("OrderID").alias("Shipments"),
-        _dsum(F.col("ShippingCost")).alias("FreightCost"),
-        _dsum(F.col("DistanceMiles")).alias("Distance"),
-    )
+def carrier_freight_ranking(orders: DataFrame, stored: bool = False) -> DataFrame:
+    totals = [_dsum(F.col("ShippingCost")).alias("FreightCost"), _dsum(F.col("DistanceMiles")).alias("Distance")]
+    grouped = totals_and_orders_by(_with_keys(orders, "CarrierName"), ["CarrierName"], totals, "Shipments", stored)
     ranked = number_small(grouped, [F.col("FreightCost").desc(), F.col("CarrierName").asc()], "Rank")
     return ranked.select("Rank", "CarrierName", "Shipments", "FreightCost", "Distance")
 
 
-def mode_efficiency(orders: DataFrame) -> DataFrame:
+def mode_efficiency(orders: DataFrame, stored: bool = False) -> DataFrame:
     """Per mode: distinct orders, cost, distance, transit days, unit costs."""
-    grouped = _by(orders, "TransitMode").agg(
-        F.count_distinct("OrderID").alias("Shipments"),
+    totals = [
         _dsum(F.col("ShippingCost")).alias("TotalCost"),
         _dsum(F.col("DistanceMiles")).alias("TotalDistance"),
         mean("TransitDays").alias("AvgTransitDays"),
-    )
+    ]
+    grouped = totals_and_orders_by(_with_keys(orders, "TransitMode"), ["TransitMode"], totals, "Shipments", stored)
     return grouped.select(
         "TransitMode",
         "Shipments",
@@ -216,13 +220,11 @@ def mode_speed_comparison(orders: DataFrame) -> DataFrame:
     )
 
 
-def carrier_mode_cost(orders: DataFrame) -> DataFrame:
+def carrier_mode_cost(orders: DataFrame, stored: bool = False) -> DataFrame:
     """Per (mode, carrier): distinct orders, total and mean cost, ranked."""
-    grouped = _by(orders, "TransitMode", "CarrierName").agg(
-        F.count_distinct("OrderID").alias("Shipments"),
-        F.sum(F.col("ShippingCost")).alias("cost"),
-        F.count(F.lit(1)).alias("rows"),
-    )
+    keys = ["TransitMode", "CarrierName"]
+    totals = [F.sum(F.col("ShippingCost")).alias("cost"), F.count(F.lit(1)).alias("rows")]
+    grouped = totals_and_orders_by(_with_keys(orders, *keys), keys, totals, "Shipments", stored)
     shaped = grouped.select(
         "TransitMode",
         "CarrierName",
@@ -350,20 +352,21 @@ def carrier_mode_recommendation(orders: DataFrame, settings: Settings = DEFAULT_
     return with_rate.withColumn("Recommendation", advice)
 
 
-def freight_extremes(orders: DataFrame) -> DataFrame:
+def freight_extremes(orders: DataFrame, modes: DataFrame | None = None, pairs: DataFrame | None = None) -> DataFrame:
     """Dearest and cheapest mode by cost per shipment; dearest carrier-mode.
 
     Each extreme is an ``min_by`` aggregate over a small grouped result with
     the tie-break in the ordering struct, so no sort or window is needed.
+    The ``mode_efficiency`` and ``carrier_mode_cost`` of the same orders may be passed in.
     """
-    modes = mode_efficiency(orders)
+    modes = mode_efficiency(orders) if modes is None else modes
     value = F.col("CostPerShipment")
     mode_row = F.struct(F.col("TransitMode"), F.lit(None).cast("string").alias("CarrierName"), value.alias("Value"))
     mode_ext = modes.agg(
         F.min_by(mode_row, F.struct((-value).alias("v"), F.col("TransitMode"))).alias("dear"),
         F.min_by(mode_row, F.struct(value.alias("v"), F.col("TransitMode"))).alias("cheap"),
     )
-    pairs = carrier_mode_cost(orders)
+    pairs = carrier_mode_cost(orders) if pairs is None else pairs
     avg = F.col("AvgCost")
     pair_row = F.struct(F.col("TransitMode"), F.col("CarrierName"), avg.alias("Value"))
     pair_ext = pairs.agg(

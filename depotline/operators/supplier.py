@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from depotline.config import DEFAULT_SETTINGS, ScorecardPreset, Settings
 from depotline.functions.expr import band, clip, count_where, mean, mean_or_zero, nonzero, ratio_nonzero, ratio_or_zero
-from depotline.operators.delivery import is_delivered
+from depotline.operators.delivery import is_delivered, totals_and_orders_by
 from depotline.plans.ranking import number_small
 
 _CLIPPED = {"OTDPercent", "QualityRate", "OrderAccuracy"}
 
 
-def _supplier_groups(orders: DataFrame):
-    return orders.where(is_delivered() & F.col("SupplierName").isNotNull()).groupBy("SupplierName")
+def _supplied(orders: DataFrame) -> DataFrame:
+    return orders.where(is_delivered() & F.col("SupplierName").isNotNull())
 
 
 def inverse_minmax(c: str) -> F.Column:
@@ -41,7 +41,7 @@ def supplier_scorecard(orders: DataFrame, preset: str = "a", settings: Settings
     'b' the control tower scorecard.
     """
     spec: ScorecardPreset = settings.scorecard_a if preset == "a" else settings.scorecard_b
-    grouped = _supplier_groups(orders).agg(
+    grouped = _supplied(orders).groupBy("SupplierName").agg(
         F.count(F.lit(1)).alias("Orders"),
         F.sum("QuantityOrdered").alias("QuantityOrdered"),
         F.sum("QuantityReceived").alias("QuantityReceived"),
@@ -86,15 +86,15 @@ def supplier_scorecard(orders: DataFrame, preset: str = "a", settings: Settings
     return ranked.select(*cols)
 
 
-def supplier_summary(orders: DataFrame) -> DataFrame:
+def supplier_summary(orders: DataFrame, stored: bool = False) -> DataFrame:
     """Per supplier: distinct orders, on-time orders and rate, days, defects."""
-    grouped = _supplier_groups(orders).agg(
-        F.count_distinct("OrderID").alias("TotalOrders"),
+    totals = [
         count_where(F.col("OnTime")).cast("bigint").alias("OnTimeOrders"),
         mean("LeadTime").alias("AverageDeliveryTime"),
         F.sum("QuantityReceived").alias("QuantityReceived"),
         F.sum("DefectQuantity").alias("Defects"),
-    )
+    ]
+    grouped = totals_and_orders_by(_supplied(orders), ["SupplierName"], totals, "TotalOrders", stored)
     c = F.col
     shaped = grouped.select(
         "SupplierName",

@@ -3,8 +3,8 @@
 A page job reads the stored facts, which are built once for all pages over the same
 sources, applies its slicer selections (and writes what they leave once), then derives
 the page's headline result and its side outputs.  The executive
-summary and supplier ranking, which several outputs of their page build on,
-are written once as well.
+summary, the supplier ranking, the freight figures by mode and carrier and the number
+of distinct orders, which several outputs build on, are written once as well.
 
 Stock lines are filtered by warehouse, category and product; order rows by
 category and product only (orders carry only their product's primary hub).
@@ -67,6 +67,16 @@ def _both(src: Sources, sel: Selection, settings: Settings) -> tuple[DataFrame,
         return stock.result(), orders.result()
 
 
+def _order_count(src: Sources, sel: Selection, orders: DataFrame) -> DataFrame:
+    """The number of distinct orders, counted once for all figures and pages over the same order rows."""
+    return src.once(("order_count", sel.category, sel.product), lambda: materialize(delivery.order_count(orders), "page_order_count"))
+
+
+def _modes(src: Sources, sel: Selection, orders: DataFrame) -> DataFrame:
+    """The efficiency of the transit modes, computed once for all outputs and pages over the same order rows."""
+    return src.once(("modes", sel.category, sel.product), lambda: materialize(freight.mode_efficiency(orders, stored=True), "page_modes"))
+
+
 def inventory_analytics_page(src: Sources, sel: Selection = Selection(), settings: Settings = DEFAULT_SETTINGS) -> Page:
     """Stock KPIs, stock and status by product, turnover, holding cost, low-stock lines and detail."""
     stock = _stock(src, sel)
@@ -111,7 +121,7 @@ def executive_logistics_page(
         card_a,
         {
             "top_performers": executive.best_supplier(card_a, "a"),
-            "transport_kpis": freight.transport_kpis(orders, settings),
+            "transport_kpis": freight.transport_kpis(orders, settings, _order_count(src, sel, orders)),
             "monthly_freight": freight.monthly_freight(orders),
             "freight_by_hub": freight.freight_by_hub(orders),
             "freight_by_mode": freight.freight_by_mode(orders),
@@ -130,12 +140,14 @@ def executive_logistics_page(
 def executive_summary_page(src: Sources, sel: Selection = Selection(), settings: Settings = DEFAULT_SETTINGS) -> Page:
     """Executive summary with financial, stock, supplier and freight summaries, targets, risks and detail."""
     stock, orders = _both(src, sel, settings)
-    ranking = materialize(supplier.supplier_summary(orders), "page_supplier_ranking")
-    summary = materialize(executive.executive_summary(stock, orders, ranking), "page_summary")
+    ranking = materialize(supplier.supplier_summary(orders, stored=True), "page_supplier_ranking")
+    count, modes = _order_count(src, sel, orders), _modes(src, sel, orders)
+    pairs = materialize(freight.carrier_mode_cost(orders, stored=True), "page_carrier_modes")
+    summary = materialize(executive.executive_summary(stock, orders, ranking, count), "page_summary")
     return Page(
         summary,
         {
-            "financial_kpis": finance.financial_kpis(orders),
+            "financial_kpis": finance.financial_kpis(orders, count),
             "inventory_health": inventory.inventory_health(stock),
             "sales_by_product": finance.sales_by_product(orders),
             "profit_by_product": finance.profit_by_product(orders),
@@ -147,13 +159,13 @@ def executive_summary_page(src: Sources, sel: Selection = Selection(), settings:
             "supplier_kpis": supplier.supplier_kpis(orders),
             "best_and_worst_supplier": supplier.best_and_worst_supplier(ranking),
             "delivery_reliability": delivery.delivery_reliability(orders),
-            "freight_summary": freight.freight_summary(orders),
-            "mode_freight_ranking": freight.mode_freight_ranking(orders),
-            "carrier_freight_ranking": freight.carrier_freight_ranking(orders),
-            "mode_efficiency": freight.mode_efficiency(orders),
+            "freight_summary": freight.freight_summary(orders, count),
+            "mode_freight_ranking": freight.mode_freight_ranking(orders, modes),
+            "carrier_freight_ranking": freight.carrier_freight_ranking(orders, stored=True),
+            "mode_efficiency": modes,
             "mode_speed_comparison": freight.mode_speed_comparison(orders),
-            "carrier_mode_cost": freight.carrier_mode_cost(orders),
-            "freight_extremes": freight.freight_extremes(orders),
+            "carrier_mode_cost": pairs,
+            "freight_extremes": freight.freight_extremes(orders, modes, pairs),
             "inventory_insight": inventory.inventory_insight(stock),
             "category_sales": finance.category_sales(orders),
             "category_profit": finance.category_profit(orders),
@@ -168,7 +180,7 @@ def executive_summary_page(src: Sources, sel: Selection = Selection(), settings:
 def control_tower_page(src: Sources, sel: Selection = Selection(), settings: Settings = DEFAULT_SETTINGS) -> Page:
     """KPI ribbon with product, category, stock, supplier, freight and drill-down outputs and the action plan."""
     stock, orders = _both(src, sel, settings)
-    ribbon = executive.kpi_ribbon(stock, orders, settings)
+    ribbon = executive.kpi_ribbon(stock, orders, settings, _order_count(src, sel, orders))
     card_b = supplier.supplier_scorecard(orders, "b", settings)
     return Page(
         ribbon,
@@ -182,7 +194,7 @@ def control_tower_page(src: Sources, sel: Selection = Selection(), settings: Set
             "freight_savings": freight.freight_savings(orders, permissive=False),
             "supplier_scorecard_b": card_b,
             "supplier_rates_long": supplier.supplier_rates_long(card_b),
-            "mode_efficiency": freight.mode_efficiency(orders),
+            "mode_efficiency": _modes(src, sel, orders),
             "mode_speed_comparison": freight.mode_speed_comparison(orders),
             "monthly_freight_variance": freight.monthly_freight_variance(orders, settings),
             "hub_map_filled": freight.hub_map(orders, src.hubs(), "filled", settings),
@@ -217,7 +229,7 @@ def write_page(page: Page, out_dir: str, parallelism: int = 8) -> dict[str, str]
     def write(item):
         name, df = item
         path = os.path.join(out_dir, name)
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
         return name, path
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
@@ -257,7 +269,7 @@ def publish_pages(src: Sources, out_dir: str, sel: Selection = Selection(), sett
     def write(item: tuple[str, str, DataFrame]) -> tuple[str, str, str, int]:
         page, output, rows = item
         path = os.path.join(staging, page, output)
-        rows.write.parquet(path)
+        rows.write.option("compression", "zstd").parquet(path)
         return page, output, f"{page}/{output}", spark.read.parquet(path).count()
 
     _both(src, sel, settings)  # stored before the first page asks for them

@@ -2,12 +2,13 @@
 
 import os
 import shutil
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from depotline import reports
-from depotline.operators import executive
+from depotline.operators import delivery, executive, freight, supplier
 from depotline.plans import facts, pages
 from depotline.plans.storage import StoredFacts
 from depotline.sources.readers import Sources
@@ -52,6 +53,25 @@ def test_leaders_join_the_sources_once(spark, tables):
     assert set(reports.top_performers(spark, tables).inputFiles()) == set(stored.inputFiles())
 
 
+def test_figures_with_a_shared_order_count_are_the_same(spark):
+    columns = "OrderID string, OrderStatus string, SupplierName string, TransitMode string, CarrierName string, ShippingCost decimal(18,4), DistanceMiles decimal(18,4), TransitDays int, LeadTime int, OnTime boolean, QuantityReceived long, DefectQuantity long"
+    lines = [("A", "Delivered", "S", "Air", "C", 5, 10, 2, 4, True, 3, 1), ("A", "Delivered", "S", "Road", "C", 2, 30, None, 5, False, 3, 0)]
+    lines += [("B", "Delivered", "T", "Air", "D", 7, 20, 1, None, True, 2, 0), ("B", "Delivered", None, "Air", "D", 7, 20, 1, 3, True, 2, 0), ("C", "Cancelled", "S", None, None, 0, 0, None, None, False, 0, 0)]
+    orders = spark.createDataFrame([tuple(Decimal(v) if i in (5, 6) else v for i, v in enumerate(line)) for line in lines], columns)
+    for figures in (freight.mode_efficiency, freight.carrier_mode_cost, freight.carrier_freight_ranking, supplier.supplier_summary):
+        once, apart = figures(orders), figures(orders, stored=True)
+        assert once.columns == apart.columns and sorted(once.collect(), key=str) == sorted(apart.collect(), key=str) != []
+    count = delivery.order_count(orders)
+    assert count.first().OrderCount == 3
+    assert freight.freight_summary(orders, count).collect() == freight.freight_summary(orders).collect()
+
+
+def test_outputs_of_a_page_share_the_count_of_orders(spark, tables):
+    page = pages.executive_summary_page(Sources(spark, tables))
+    for output in ("financial_kpis", "freight_summary", "mode_freight_ranking", "freight_extremes"):
+        assert "count(distinct" not in page.outputs[output]._jdf.queryExecution().optimizedPlan().toString(), output
+
+
 def test_an_unfinished_fact_is_not_used(spark, tables):
     def fail():
         raise RuntimeError("stopped")
