@@ -2,6 +2,7 @@
 
 import os
 import shutil
+import tempfile
 from collections import Counter
 
 import pytest
@@ -103,10 +104,11 @@ def test_lines_of_a_hot_order_are_split_over_tasks(spark, data_root, small_skew_
     assert len(per_task) > 2 and max(per_task.values()) < sum(per_task.values()) / 2
 
 
-def test_scorecard_reads_orders_once(spark, data_root, tmp_path):
-    for name in ("products", "inventory", "supplier_orders", "transportation"):  # no facts are stored for copies
-        shutil.copyfile(os.path.join(data_root, "sf0.001", f"{name}.parquet"), tmp_path / f"{name}.parquet")
-    plan = _plan(reports.supplier_scorecard_a(spark, str(tmp_path)))
+def test_scorecard_reads_orders_once(spark, data_root):
+    with tempfile.TemporaryDirectory() as copy:  # no facts are stored for copies; plans cut longer paths off
+        for name in ("products", "inventory", "supplier_orders", "transportation"):
+            shutil.copyfile(os.path.join(data_root, "sf0.001", f"{name}.parquet"), os.path.join(copy, f"{name}.parquet"))
+        plan = _plan(reports.supplier_scorecard_a(spark, copy))
     assert plan.count("supplier_orders.parquet") == 1
 
 
