@@ -79,6 +79,9 @@ ORDER_FACT_COLUMNS = [
     "UnitsForCost",
 ]
 
+#: Up to so many products Spark may broadcast, which spares moving the order lines to them.
+BROADCAST_PRODUCTS = 100_000
+
 # Columns of the order fact that need the product dimension.
 PRODUCT_COLUMNS = {"ProductName", "Category", "UnitCost", "UnitPrice", "WarehouseLocation", "Revenue", "ProductCost", "Profit"}
 
@@ -219,6 +222,7 @@ def build_order_fact(
     products: DataFrame | None = None,
     inventory: DataFrame | None = None,
     settings: Settings = DEFAULT_SETTINGS,
+    hash_products: bool = False,
 ) -> DataFrame:
     """The order fact.
 
@@ -233,6 +237,10 @@ def build_order_fact(
     but only where both sides of the join come straight from a shuffle.  The
     product dimension is the result of an aggregate, so it is rebalanced
     first; it has one row per product and is small beside the order lines.
+
+    With ``hash_products`` each task keeps its products in a hash table.  So the
+    wide order lines need no sorting, which would spill them to disk where they
+    outgrow the memory.  This rules out a broadcast of few products.
     """
     if products is None:
         return order_lines(orders, shipments)
@@ -241,8 +249,8 @@ def build_order_fact(
             [], "ProductID string, WarehouseLocation string, LineNo bigint"
         )
     dim = product_dimension(products, inventory)
-    lines = orders.join(shipments, "OrderID", "left")
-    return _order_columns(lines.join(dim.hint("rebalance"), "ProductID", "left"), settings)
+    lines, dim = orders.join(shipments, "OrderID", "left"), dim.hint("rebalance")
+    return _order_columns(lines.join(dim.hint("shuffle_hash") if hash_products else dim, "ProductID", "left"), settings)
 
 
 #: Part of the stored facts' names.  Raise it with every change of a reading rule or a fact's columns, so
@@ -266,7 +274,11 @@ def stored_stock(src: Sources) -> DataFrame:
 
 def stored_orders(src: Sources, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """The order fact of some sources, built once for as long as they don't change."""
-    build = lambda: build_order_fact(src.orders(), src.shipments(), src.products(), src.inventory(), settings)
+
+    def build() -> DataFrame:
+        many = src.products().count() > BROADCAST_PRODUCTS
+        return build_order_fact(src.orders(), src.shipments(), src.products(), src.inventory(), settings, hash_products=many)
+
     return StoredFacts(src.spark).get(_order_fact_name(settings), src.paths(*_ORDER_SOURCES), build)
 
 

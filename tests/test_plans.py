@@ -94,6 +94,28 @@ def test_lines_of_a_hot_product_are_split_over_tasks(spark, data_root, small_ske
     assert len(rows) == facts.build_order_fact(src.orders(), src.shipments()).count()
 
 
+def test_stored_orders_join_many_products_without_sorting_the_lines(spark, small_skew_limits, monkeypatch):
+    def typed(schema, rows):
+        return spark.createDataFrame(rows, schema)
+
+    src = Sources(spark, "")
+    hot = [(f"o{i}", "p1" if i % 2 else f"p{i}", "Acme", "Delivered", None, None, None, 1, 1, 0) for i in range(4_000)]
+    orders = typed("OrderID string, ProductID string, SupplierName string, OrderStatus string, OrderDate date, ExpectedDeliveryDate date, ActualDeliveryDate date, QuantityOrdered long, QuantityReceived long, DefectQuantity long", hot)
+    shipments = typed("OrderID string, CarrierName string, TransitMode string, ShippingCost decimal(18,2), DistanceMiles decimal(18,2), ShipDate date", [("o1", "Swift", "Air", None, None, None)])
+    products = typed("ProductID string, ProductName string, Category string, UnitCost decimal(18,2), UnitPrice decimal(18,2)", [("p1", "Lamp", "Home", None, None), ("p2", "Fan", "Home", None, None)])
+    stock = typed("LineNo long, ProductID string, WarehouseLocation string", [(1, "p2", "North")])
+    for name, table in (("orders", orders), ("shipments", shipments), ("products", products), ("inventory", stock)):
+        monkeypatch.setattr(src, name, lambda table=table: table)
+    monkeypatch.setattr(facts, "BROADCAST_PRODUCTS", 1)
+    monkeypatch.setattr(facts.StoredFacts, "get", lambda self, name, paths, build: build())
+
+    fact = facts.stored_orders(src).select("OrderID", "ProductName", "CarrierName", "WarehouseLocation")
+    rows = {row.OrderID: tuple(row)[1:] for row in fact.collect()}
+    assert "ShuffledHashJoin" in _plan(fact) and _plan(fact).split("Initial Plan")[-1].count("SortMergeJoin") == 1
+    assert len(rows) == 4_000
+    assert rows["o1"] == ("Lamp", "Swift", "Central Warehouse") and rows["o2"] == ("Fan", None, "North") and rows["o4"] == (None, None, "Central Warehouse")
+
+
 def test_lines_of_a_hot_order_are_split_over_tasks(spark, data_root, small_skew_limits):
     src = Sources(spark, os.path.join(data_root, "sf0.01"))
     hot = src.shipments().orderBy("OrderID").first().OrderID
