@@ -19,8 +19,8 @@ WINDOW, STRIDE = 24, 16
 CLASSES, WIDTH = 128, 16
 #: Subwords with an input vector of their own; the others share one for each class.
 OWN_VECTORS = 2_000
-#: Windows computed together.
-WINDOWS_AT_ONCE = 1_000
+#: Windows computed together; their class figures fit into a processor's cache.
+WINDOWS_AT_ONCE = 64
 #: Frequent subwords that tell others apart by standing next to them.
 MARKERS = 64
 #: Windows of one step of learning, and windows that are shuffled together.
@@ -67,36 +67,60 @@ class AttentionModel:
         inputs[starts] = self.padding - 1
         return window_inputs(inputs, starts, lengths, self.padding)
 
-    def forward(self, windows: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Class scores after each scored place, the logarithm of their summed exponentials, and what training needs."""
+    def attend(self, windows: np.ndarray) -> tuple[np.ndarray, ...]:
+        """What the model makes of the text up to each scored place, and what led to it."""
         w = self.weights
-        x = w["embed"][windows] + w["place"]
+        x = w["embed"].take(windows, axis=0)
+        x += w["place"]
         last = x[:, WINDOW - STRIDE :]
-        q, k, v = last @ w["q"], x @ w["k"], x @ w["v"]
+        q, k, v = last @ w["q"], _times(x, w["k"]), _times(x, w["v"])
         scores = q @ k.transpose(0, 2, 1)
         scores += _MASK
-        scores += np.where(windows == self.padding, np.float32(-30), np.float32(0))[:, None, :]
+        padded = windows == self.padding
+        if padded.any():
+            scores += np.where(padded, np.float32(-30), np.float32(0))[:, None, :]
         np.exp(np.clip(scores, -60, 30, out=scores), out=scores)
         scores /= scores.sum(axis=2, keepdims=True)
-        hidden = last + scores @ v
-        logits = hidden.reshape(-1, WIDTH) @ w["out"]
-        logits += w["next"][windows[:, WINDOW - STRIDE :].ravel()]
-        np.clip(logits, -60, 60, out=logits)
-        total = np.log(np.exp(logits).sum(axis=1))
-        return logits, total, x, last, q, k, v, scores, hidden
+        hidden = scores @ v
+        hidden += last
+        return hidden, x, last, q, k, v, scores
+
+    def class_odds(self, logits: np.ndarray, before: np.ndarray, next_odds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How likely each class is after each scored place, in proportion, and the sum over all classes.
+
+        ``next_odds`` are the exponentials of the table of next classes, ``before`` its rows.  ``logits`` are overwritten.
+        """
+        if max(logits.max(), -logits.min()) > 60:
+            np.clip(logits, -60, 60, out=logits)
+        np.exp(logits, out=logits)
+        logits *= next_odds.take(before, axis=0)
+        return logits, logits @ _ONES
 
     def score(self, subwords: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Natural logarithm of the probability of each subword's class, for sequences stored one after another."""
         windows, places = self.windows(subwords, lengths)
         classes, result = self.class_of[subwords], np.zeros(len(subwords))
+        following, next_odds = self.weights["next"], np.exp(self.weights["next"])
         for at in range(0, len(windows), WINDOWS_AT_ONCE):
-            place = places[at : at + WINDOWS_AT_ONCE].ravel()
-            logits, total = self.forward(windows[at : at + WINDOWS_AT_ONCE])[:2]
-            real = np.flatnonzero(place >= 0)
-            result[place[real]] = logits[real, classes[place[real]]] - total[real]
+            tile = windows[at : at + WINDOWS_AT_ONCE]
+            place, before = places[at : at + WINDOWS_AT_ONCE].ravel(), tile[:, WINDOW - STRIDE :].ravel()
+            logits = self.attend(tile)[0].reshape(-1, WIDTH) @ self.weights["out"]
+            chosen = classes[place]
+            found = logits[np.arange(len(place)), chosen] + following[before, chosen]
+            found -= np.log(self.class_odds(logits, before, next_odds)[1])
+            real = place >= 0
+            result[place[real]] = found[real]
         return result
 
 
+_ONES = np.ones(CLASSES, np.float32)
+
+
+def _times(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """The product of every row with a matrix, computed as one."""
+    return (rows.reshape(-1, rows.shape[-1]) @ matrix).reshape(*rows.shape[:-1], -1)
+
+
 #: A place sees itself and what stands before it.
 _MASK = np.where(np.arange(WINDOW) <= np.arange(WINDOW - STRIDE, WINDOW)[:, None], 0, -1e9).astype(np.float32)
 
@@ -167,6 +191,7 @@ def learn(model: AttentionModel, sequences: Iterator[tuple[np.ndarray, np.ndarra
     random = np.random.default_rng(1)
     model.weights = {name: value if name == "next" else value.copy() for name, value in model.weights.items()}
     mean, square = ({name: np.zeros_like(model.weights[name]) for name in fitted(model)} for _ in range(2))
+    next_odds = np.exp(model.weights["next"])
     seen = step = waiting = 0
     gathered: list[tuple[np.ndarray, np.ndarray]] = []
 
@@ -177,7 +202,7 @@ def learn(model: AttentionModel, sequences: Iterator[tuple[np.ndarray, np.ndarra
         for at in range(0, len(order), STEP_WINDOWS):
             step += 1
             chosen = order[at : at + STEP_WINDOWS]
-            for name, gradient in _gradients(model, windows[chosen], classes[chosen].ravel()).items():
+            for name, gradient in _gradients(model, windows[chosen], classes[chosen], next_odds).items():
                 mean[name] += 0.1 * (gradient - mean[name])
                 square[name] += 0.01 * (gradient**2 - square[name])
                 model.weights[name] -= rate * (mean[name] / (1 - 0.9**step)) / (np.sqrt(square[name] / (1 - 0.99**step)) + 1e-7)
@@ -195,26 +220,41 @@ def learn(model: AttentionModel, sequences: Iterator[tuple[np.ndarray, np.ndarra
     return seen
 
 
-def _gradients(model: AttentionModel, windows: np.ndarray, classes: np.ndarray) -> dict[str, np.ndarray]:
+def _gradients(model: AttentionModel, windows: np.ndarray, classes: np.ndarray, next_odds: np.ndarray) -> dict[str, np.ndarray]:
     """Gradients of the mean cross entropy over the scored places; those beyond the end of a text have class -1."""
+    sums: dict[str, np.ndarray] = {}
+    inputs = np.empty((*windows.shape, WIDTH), np.float32)
+    scored = np.float32(max(1, np.count_nonzero(classes >= 0)))
+    for at in range(0, len(windows), WINDOWS_AT_ONCE):
+        tile = slice(at, at + WINDOWS_AT_ONCE)
+        gradients, inputs[tile] = _tile_gradients(model, windows[tile], classes[tile].ravel(), next_odds, scored)
+        for name, gradient in gradients.items():
+            sums[name] = sums[name] + gradient if name in sums else gradient
+    sums["place"] = inputs.sum(axis=0)
+    cells = windows.reshape(-1, 1) * WIDTH + np.arange(WIDTH)
+    embed = np.bincount(cells.ravel(), inputs.ravel(), model.weights["embed"].size)
+    return sums | {"embed": embed.reshape(-1, WIDTH).astype(np.float32)}
+
+
+def _tile_gradients(
+    model: AttentionModel, windows: np.ndarray, classes: np.ndarray, next_odds: np.ndarray, scored: np.float32
+) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """The part of some windows in the gradients of the matrices, and the gradient of each of their inputs."""
     w = model.weights
-    logits, total, x, last, q, k, v, attention, hidden = model.forward(windows)
-    error = np.exp(logits - total[:, None])
+    hidden, x, last, q, k, v, attention = model.attend(windows)
+    flat = lambda a: a.reshape(-1, WIDTH)
+    error, total = model.class_odds(flat(hidden) @ w["out"], windows[:, WINDOW - STRIDE :].ravel(), next_odds)
     real = classes >= 0
-    error[np.flatnonzero(real), classes[real]] -= 1
-    error[~real] = 0
-    error /= max(1, real.sum())
-    grad = {"out": hidden.reshape(-1, WIDTH).T @ error}
+    error *= (real / (total * scored)).astype(np.float32)[:, None]
+    error[np.flatnonzero(real), classes[real]] -= 1 / scored
+    grad = {"out": flat(hidden).T @ error}
     d_hidden = (error @ w["out"].T).reshape(hidden.shape)
     d_attention = d_hidden @ v.transpose(0, 2, 1)
     d_v = attention.transpose(0, 2, 1) @ d_hidden
-    d_scores = attention * (d_attention - (d_attention * attention).sum(axis=2, keepdims=True))
+    d_attention -= (d_attention * attention).sum(axis=2, keepdims=True)
+    d_scores = np.multiply(attention, d_attention, out=d_attention)
     d_q, d_k = d_scores @ k, d_scores.transpose(0, 2, 1) @ q
-    flat = lambda a: a.reshape(-1, WIDTH)
     grad["q"], grad["k"], grad["v"] = flat(last).T @ flat(d_q), flat(x).T @ flat(d_k), flat(x).T @ flat(d_v)
-    d_x = d_k @ w["k"].T + d_v @ w["v"].T
-    d_x[:, WINDOW - STRIDE :] += d_hidden + d_q @ w["q"].T
-    grad["place"] = d_x.sum(axis=0)
-    cells = windows.reshape(-1, 1) * WIDTH + np.arange(WIDTH)
-    grad["embed"] = np.bincount(cells.ravel(), d_x.ravel(), w["embed"].size).reshape(-1, WIDTH).astype(np.float32)
-    return grad
+    d_x = _times(d_k, w["k"].T) + _times(d_v, w["v"].T)
+    d_x[:, WINDOW - STRIDE :] += d_hidden + _times(d_q, w["q"].T)
+    return grad, d_x

@@ -23,6 +23,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -49,6 +50,16 @@ CACHE_WORDS = 300_000
 DOCUMENTS_AT_ONCE = 100
 
 
+def _split(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All words of some texts in lower case, one text after another, and how many each text has."""
+    parts = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    words, before = parts.flatten(), parts.offsets.to_numpy().astype(np.int64)
+    real = pc.not_equal(words, "")  # white space at the beginning or end leaves an empty part
+    kept = np.append(0, np.cumsum(real.to_numpy(zero_copy_only=False)))
+    ends = kept[before - before[0]]
+    return words.filter(real).cast(pa.binary()).dictionary_encode(), np.diff(ends)
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def rows() -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], names=["word", "n"])
@@ -103,23 +114,39 @@ class WordTable:
     def clear(self) -> None:
         # Number 0 is the end of a text, which is no word.
         self.number: dict[bytes, int] = {}
-        self.words, self.ids, self.lengths, self.counts = [b""], [[self.model.eos_id()]], [1], [0]
+        self.words = [b""]
+        self.ids, self.lengths, self.counts = np.array([self.model.eos_id()], np.int32), np.ones(1, np.int64), np.zeros(1)
+        self.starts = np.zeros(1, np.int64)
 
     def learn(self, words: list[bytes]) -> None:
-        for word, ids in zip(words, _spell(self.model, words)):
-            self.number[word] = len(self.ids)
-            self.words.append(word)
-            self.ids.append(ids)
-            self.lengths.append(len(ids))
-            self.counts.append(self.frequent.get(word, 0))
-
-    def look_up(self, texts: list[list[bytes]]) -> list[np.ndarray]:
-        new = set().union(*texts).difference(self.number)
+        if not words:
+            return
+        spelled = _spell(self.model, words)
+        self.number.update(zip(words, range(len(self.words), len(self.words) + len(words))))
+        self.words += words
+        lengths = np.fromiter(map(len, spelled), np.int64, len(words))
+        self.starts = np.append(self.starts, len(self.ids) + np.cumsum(lengths) - lengths)
+        self.lengths = np.append(self.lengths, lengths)
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(spelled), np.int32, int(lengths.sum())))
+        self.counts = np.append(self.counts, [self.frequent.get(word, 0) for word in words])
+
+    def look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of all words and ends of some texts, one text after another, and how many each text has."""
+        words, sizes = _split(texts)
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [word for word in distinct if word not in self.number]
         if len(self.number) + len(new) > CACHE_WORDS:
             self.clear()
-            new = set().union(*texts)
-        self.learn(list(new))
-        return [np.fromiter(map(self.number.__getitem__, words), np.int64, len(words)) for words in texts]
+            new = distinct
+        self.learn(new)
+        numbers = np.fromiter(map(self.number.__getitem__, distinct), np.int64, len(distinct))
+        return np.insert(numbers[words.indices.to_numpy()], np.cumsum(sizes), 0), sizes + 1
+
+    def spell(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The subwords of some words, one word after another, and how many each word has."""
+        lengths = self.lengths[numbers]
+        shift = self.starts[numbers] - (np.cumsum(lengths) - lengths)
+        return self.ids[np.arange(lengths.sum()) + np.repeat(shift, lengths)], lengths
 
 
 def _scorer(path: str, shared: Broadcast, ends: int, space: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -136,18 +163,13 @@ def _scorer(path: str, shared: Broadcast, ends: int, space: float) -> Callable[[
         for received in batches:
             for at in range(0, received.num_rows, DOCUMENTS_AT_ONCE):
                 batch = received.slice(at, DOCUMENTS_AT_ONCE)
-                texts = [text.lower().split() for text in utf8_values(batch.column(1))]
-                numbers = [np.append(found, 0) for found in table.look_up(texts)]
-                word = np.concatenate(numbers)
-                sizes = np.array([len(n) for n in numbers])
+                word, sizes = table.look_up(batch.column(1))
                 first = np.cumsum(sizes) - sizes
-                places = word.tolist()
-                subword_count = np.fromiter(map(table.lengths.__getitem__, places), np.int64, len(word))
-                subwords = np.fromiter(chain.from_iterable(map(table.ids.__getitem__, places)), np.int64, int(subword_count.sum()))
+                subwords, subword_count = table.spell(word)
                 start = np.cumsum(subword_count) - subword_count
                 classes = model.score(subwords, np.add.reduceat(subword_count, first))
                 spelled = np.add.reduceat(classes + model.share[subwords], start)
-                count = np.fromiter(map(table.counts.__getitem__, places), float, len(word))
+                count = table.counts[word]
                 end = first + sizes - 1
                 frequent_word = count > 0
                 whole = classes[start] - np.log(words_of_class[model.class_of[subwords[start]]]) + np.log(WHOLE_SHARE)
@@ -187,8 +209,10 @@ def _encoder(path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
         for received in batches:
             for at in range(0, received.num_rows, DOCUMENTS_AT_ONCE):
                 batch = received.slice(at, DOCUMENTS_AT_ONCE)
-                numbers = table.look_up([text.lower().split() for text in utf8_values(batch.column(0))])
-                ids = [np.fromiter(chain.from_iterable(map(table.ids.__getitem__, [*n.tolist(), 0])), "<i4") for n in numbers]
+                numbers, sizes = table.look_up(batch.column(0))
+                subwords, lengths = table.spell(numbers)
+                ends = np.cumsum(lengths)[np.cumsum(sizes) - 1]
+                ids = np.split(subwords.astype("<i4"), ends[:-1])
                 windows = [-(-len(i) // attention.STRIDE) for i in ids]
                 yield pa.RecordBatch.from_arrays([pa.array([i.tobytes() for i in ids], pa.binary()), pa.array(windows, pa.int64()), batch.column(1)], names=["ids", "windows", "part"])
 

@@ -6,10 +6,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer, models
 
-from depotline.llm import attention, credentials, exact_duplicates, near_duplicates, packing, page_text, quality, source_mix, token_counts, toxicity
+from depotline.llm import attention, credentials, exact_duplicates, language_model, near_duplicates, packing, page_text, quality, source_mix, token_counts, toxicity
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
 needs_tokenizers = pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR names no folder")
@@ -124,6 +125,42 @@ def test_attention_learns_from_all_sequences():
     assert model.score(subwords, lengths).mean() > before + 0.1
 
 
+@needs_tokenizers
+def test_word_table_spells_like_separate_words(monkeypatch):
+    monkeypatch.setattr(language_model, "CACHE_WORDS", 40)  # the table starts afresh several times
+    texts = [None, "", " \n", *_texts(["The", "cat", "ÄÖ", "İ", "\u00a0", " ", " ", "\t", "\x0b", "\x1c", "\u2003", "x1"], 200)]
+    table = language_model.WordTable(os.path.join(TOKENIZERS, "piece_bpe_32k.model"), {b"the": 3})
+    column = pa.array(["left out", *texts], pa.string()).slice(1)
+    for at in range(0, len(texts), 7):
+        split = [(text or "").encode().lower().split() for text in texts[at : at + 7]]
+        numbers, sizes = table.look_up(column.slice(at, 7))
+        words = [word for text in split for word in [*text, b""]]
+        assert sizes.tolist() == [len(text) + 1 for text in split] and [table.words[n] for n in numbers] == words
+        subwords, lengths = table.spell(numbers)
+        alone = [table.model.encode(word.decode()) or [table.model.unk_id()] if word else [table.model.eos_id()] for word in words]
+        assert subwords.tolist() == sum(alone, []) and lengths.tolist() == [len(ids) for ids in alone]
+        assert table.counts[numbers].tolist() == [3 * (word == b"the") for word in words]
+
+
+def test_attention_gradients_equal_differences_of_the_loss():
+    chance = np.random.default_rng(1)
+    subwords, lengths = chance.integers(0, 200, 2_000), np.full(50, 40)
+    model = attention.new_model(np.bincount(subwords, minlength=200), np.zeros((200, 2 * attention.MARKERS + 2), np.float32))
+    attention.set_next(model, chance.random(model.weights["next"].shape) * 50)
+    windows, places = model.windows(subwords, lengths)
+    classes = np.where(places >= 0, model.class_of[subwords[places]], -1)
+    model.weights = {name: value.astype(float) for name, value in model.weights.items()}
+    gradients = attention._gradients(model, windows, classes, np.exp(model.weights["next"]))
+    for name in attention.fitted(model):
+        place = np.unravel_index(np.abs(gradients[name]).argmax(), gradients[name].shape)
+        losses = []
+        for step in (1e-3, -2e-3):
+            model.weights[name][place] += step
+            losses.append(-model.score(subwords, lengths).mean())
+        model.weights[name][place] += 1e-3
+        assert gradients[name][place] == pytest.approx((losses[0] - losses[1]) / 2e-3, rel=0.02)
+
+
 def test_page_blocks_leave_furniture_out():
     html = "<nav>Menu</nav><div class='ad'>Buy</div><article><h1>A &amp; B</h1><p>One<br>two<p>Three</article><footer>End"
     paths = {path for path, kind, *_ in page_text.style_nodes(html) if kind == "furniture"}
