@@ -13,7 +13,7 @@ reports over the same sources.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotline.config import DEFAULT_SETTINGS, Settings
@@ -158,6 +158,26 @@ def product_dimension(products: DataFrame, inventory: DataFrame) -> DataFrame:
     )
 
 
+def _delivery_measures() -> dict[str, Column]:
+    """Measures of an order row that follow from its dates and quantities."""
+    return {
+        "LeadTime": lead_time(),
+        "Delay": delay(),
+        "TransitDays": transit_days(),
+        "OnTime": on_time(),
+        "UnitsForCost": units_for_cost(),
+    }
+
+
+def _money_measures() -> dict[str, Column]:
+    """Measures of an order row that follow from its quantity and the product's money columns."""
+    return {
+        "Revenue": revenue(),
+        "ProductCost": product_cost(),
+        "Profit": (revenue() - product_cost()).cast(VALUE_TYPE),
+    }
+
+
 def _order_columns(joined: DataFrame, settings: Settings | None) -> DataFrame:
     """Typed order and shipment columns plus derived measures.
 
@@ -182,13 +202,7 @@ def _order_columns(joined: DataFrame, settings: Settings | None) -> DataFrame:
         money_or_zero("DistanceMiles").alias("DistanceMiles"),
         "ShipDate",
     ]
-    delivery = [
-        lead_time().alias("LeadTime"),
-        delay().alias("Delay"),
-        transit_days().alias("TransitDays"),
-        on_time().alias("OnTime"),
-    ]
-    units = units_for_cost().alias("UnitsForCost")
+    *delivery, units = [measure.alias(name) for name, measure in _delivery_measures().items()]
     if settings is None:
         return joined.select(*head, *shipment, *delivery, units)
     product = [
@@ -197,11 +211,7 @@ def _order_columns(joined: DataFrame, settings: Settings | None) -> DataFrame:
         money_or_zero("UnitCost").alias("UnitCost"),
         money_or_zero("UnitPrice").alias("UnitPrice"),
     ]
-    money = [
-        revenue().alias("Revenue"),
-        product_cost().alias("ProductCost"),
-        (revenue() - product_cost()).cast(VALUE_TYPE).alias("Profit"),
-    ]
+    money = [measure.alias(name) for name, measure in _money_measures().items()]
     hub = F.coalesce(F.col("WarehouseLocation"), F.lit(settings.default_hub)).alias("WarehouseLocation")
     return joined.select(*head, *product, *shipment, hub, *delivery, *money, units)
 
@@ -255,7 +265,7 @@ def build_order_fact(
 
 #: Part of the stored facts' names.  Raise it with every change of a reading rule or a fact's columns, so
 #: that facts stored by an earlier version aren't read any more.
-_VERSION = 1
+_VERSION = 2
 _STOCK_FACT = f"stock_fact-{_VERSION}"
 _STOCK_SOURCES = ("inventory", "products")
 _ORDER_SOURCES = ("supplier_orders", "transportation", "products", "inventory")
@@ -266,6 +276,22 @@ def _order_fact_name(settings: Settings) -> str:
     return f"order_fact-{_VERSION}-{settings.default_hub}".replace(" ", "_")
 
 
+def _stored_columns(fact: DataFrame) -> DataFrame:
+    """The order fact without its measures, which would take a third of the space and are cheap to compute again."""
+    return fact.drop(*_delivery_measures(), *_money_measures())
+
+
+def _with_measures(stored: DataFrame) -> DataFrame:
+    """The whole order fact from its stored columns."""
+    return stored.withColumns(_delivery_measures() | _money_measures()).select(*ORDER_FACT_COLUMNS)
+
+
+def _find_orders(src: Sources) -> DataFrame | None:
+    """The stored order fact with the default settings, or None."""
+    stored = StoredFacts(src.spark).find(_order_fact_name(DEFAULT_SETTINGS), src.paths(*_ORDER_SOURCES))
+    return None if stored is None else _with_measures(stored)
+
+
 def stored_stock(src: Sources) -> DataFrame:
     """The stock fact of some sources, built once for as long as they don't change."""
     build = lambda: build_inventory_fact(src.inventory(), src.products())
@@ -277,9 +303,11 @@ def stored_orders(src: Sources, settings: Settings = DEFAULT_SETTINGS) -> DataFr
 
     def build() -> DataFrame:
         many = src.products().count() > BROADCAST_PRODUCTS
-        return build_order_fact(src.orders(), src.shipments(), src.products(), src.inventory(), settings, hash_products=many)
+        return _stored_columns(
+            build_order_fact(src.orders(), src.shipments(), src.products(), src.inventory(), settings, hash_products=many)
+        )
 
-    return StoredFacts(src.spark).get(_order_fact_name(settings), src.paths(*_ORDER_SOURCES), build)
+    return _with_measures(StoredFacts(src.spark).get(_order_fact_name(settings), src.paths(*_ORDER_SOURCES), build))
 
 
 def stock_fact(src: Sources) -> DataFrame:
@@ -290,7 +318,7 @@ def stock_fact(src: Sources) -> DataFrame:
 
 def order_fact(src: Sources, with_products: bool = True) -> DataFrame:
     """The stored order fact if there is one, else a lazy one, which may do without product columns."""
-    stored = StoredFacts(src.spark).find(_order_fact_name(DEFAULT_SETTINGS), src.paths(*_ORDER_SOURCES))
+    stored = _find_orders(src)
     if stored is not None:
         return stored
     return build_order_fact(src.orders(), src.shipments(), *((src.products(), src.inventory()) if with_products else ()))
@@ -302,7 +330,7 @@ def order_rows(src: Sources, columns: list[str], status: str) -> DataFrame:
     Without a stored order fact they are written once, so that the joins run once and not in every pass.
     """
     choose = lambda fact: fact.where(is_status(status)).select(*columns)
-    stored = StoredFacts(src.spark).find(_order_fact_name(DEFAULT_SETTINGS), src.paths(*_ORDER_SOURCES))
+    stored = _find_orders(src)
     if stored is not None:
         return choose(stored)
     return materialize(choose(build_order_fact(src.orders(), src.shipments(), src.products(), src.inventory())), "order_rows")
