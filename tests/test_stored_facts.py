@@ -43,6 +43,16 @@ def test_a_second_report_reads_the_stored_fact(spark, tables):
     assert changed.inputFiles() != stored.inputFiles() and changed.count() < stored.count()
 
 
+def test_stored_orders_hold_no_measures_but_return_them(spark, tables):
+    joined = reports.order_fact(spark, tables)
+    rows = sorted(map(str, joined.collect()))
+    stored = reports.build_order_fact(spark, tables)
+    written = spark.read.parquet(os.path.dirname(stored.inputFiles()[0])).columns
+    measures = {"LeadTime", "Delay", "TransitDays", "OnTime", "UnitsForCost", "Revenue", "ProductCost", "Profit"}
+    assert set(written) == set(joined.columns) - measures
+    assert stored.dtypes == joined.dtypes and sorted(map(str, stored.collect())) == rows != []
+
+
 def test_leaders_join_the_sources_once(spark, tables):
     joined = reports.order_fact(spark, tables)
     leaders = reports.top_performers(spark, tables)
