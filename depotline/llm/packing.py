@@ -10,13 +10,13 @@ needs padding.  Training batches take sequences of one length, which
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from string import ascii_lowercase, ascii_uppercase
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from depotline.llm.text import utf8_values
 
@@ -28,6 +28,9 @@ ROWS_PER_BATCH = 500
 WORDS_PER_CALL = 100
 #: Stands between them; a single token, and no part of ordinary text.
 SEPARATOR = b" \x01 "
+#: The same between words of the letters a to z only.
+PLAIN_SEPARATOR = b" . "
+PUNCTUATION = punctuation.encode()
 
 
 def piece_lengths(tokens: int, longest: int) -> list[int]:
@@ -37,35 +40,76 @@ def piece_lengths(tokens: int, longest: int) -> list[int]:
     return [longest] * (tokens // longest) + powers
 
 
+def _ids(tokenizer: Tokenizer, text: bytes) -> list[int]:
+    return tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids  # without offsets, which cost time
+
+
+def _plain_tokenizer(path: str) -> Tokenizer | None:
+    """The tokenizer without the steps that leave words of the letters a to z as they are; None if a step changes them."""
+    tokenizer = Tokenizer.from_file(path)
+    normalizer, cutter = tokenizer.normalizer, tokenizer.pre_tokenizer
+    kept = normalizer is None or normalizer.normalize_str(ascii_lowercase) == ascii_lowercase
+    if not kept or cutter is None or [part for part, _ in cutter.pre_tokenize_str(ascii_lowercase)] != [ascii_lowercase]:
+        return None
+    tokenizer.normalizer, tokenizer.pre_tokenizer = None, pre_tokenizers.WhitespaceSplit()
+    return tokenizer if len(_ids(tokenizer, PLAIN_SEPARATOR)) == 1 else None
+
+
 class WordTokenizer:
     """Token ids of texts, for tokenizers that never join or look across white space.
 
     Each distinct word goes through the tokenizer once; ids are kept as
-    little-endian unsigned 32-bit integers.
+    little-endian unsigned 32-bit integers.  Where the tokenizer always cuts between
+    a letter or digit and the punctuation after it, words that differ only in
+    their last punctuation, such as ``end.`` and ``end,``, share that one time.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
-        (self.separator,) = self._ids(SEPARATOR.decode())
+        self.plain = _plain_tokenizer(path)
         normalizer = self.tokenizer.normalizer
         self.lowers = normalizer is not None and normalizer.normalize_str(ascii_uppercase) == ascii_lowercase
         self.special = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        cutter = self.tokenizer.pre_tokenizer
+        self.cuts = cutter is not None and all(
+            [part for part, _ in cutter.pre_tokenize_str(last + mark)] == [last, mark] for last in ascii_letters + digits for mark in punctuation
+        )
 
     def learn(self, words: list[bytes]) -> None:
+        """Remember the ids of new words."""
+        joined = b" ".join(words)
+        if any(token in joined for token in self.special):
+            whole = [word for word in words if any(token in word for token in self.special)]
+            self._tokenize(whole)
+            words = list(set(words).difference(whole))
+        if not self.cuts:
+            return self._tokenize(words)
+        stems = [word.rstrip(PUNCTUATION) for word in words]
+        ended = [(word, stem, word[len(stem) :]) for word, stem in zip(words, stems) if stem != word and stem[-1:].isalnum()]
+        new = set(words).difference([word for word, _, _ in ended])
+        new.update([stem for _, stem, _ in ended], {end for _, _, end in ended})
+        self._tokenize([word for word in new if word not in self.known])
+        self.known.update([(word, self.known[stem] + self.known[end]) for word, stem, end in ended])
+
+    def _tokenize(self, words: list[bytes]) -> None:
+        if self.plain is not None:
+            self._spell(self.plain, PLAIN_SEPARATOR, [word for word in words if word.isalpha() and word.islower()])
+            words = [word for word in words if not (word.isalpha() and word.islower())]
+        self._spell(self.tokenizer, SEPARATOR, words)
+
+    def _spell(self, tokenizer: Tokenizer, between: bytes, words: list[bytes]) -> None:
+        (separator,) = _ids(tokenizer, between)
         for at in range(0, len(words), WORDS_PER_CALL):
             part = words[at : at + WORDS_PER_CALL]
-            ids = np.array(self._ids(SEPARATOR.join(part).decode()), "<u4")
-            cuts = np.flatnonzero(ids == self.separator)
+            ids = np.array(_ids(tokenizer, between.join(part)), "<u4")
+            cuts = np.flatnonzero(ids == separator)
             if len(cuts) == len(part) - 1:
                 ends = [*(4 * cuts).tolist(), 4 * len(ids)]
                 ids = ids.tobytes()
                 self.known.update((word, ids[a:b]) for word, a, b in zip(part, [0, *(end + 4 for end in ends)], ends))
             else:  # a word holds the separator itself
-                self.known.update((word, np.array(self._ids(word.decode()), "<u4").tobytes()) for word in part)
-
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids  # without offsets, which cost time
+                self.known.update((word, np.array(_ids(tokenizer, word), "<u4").tobytes()) for word in part)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         if self.lowers:  # fewer distinct words; special tokens are found before letters are lowered
@@ -74,7 +118,7 @@ class WordTokenizer:
         split = [text.split() for text in texts]
         words = set().union(*split)
         new = words.difference(self.known)
-        if len(self.known) + len(new) > CACHE_WORDS:
+        if len(self.known) + 2 * len(new) > CACHE_WORDS:  # each may bring its stem
             self.known = {word: self.known[word] for word in words.difference(new)}
         self.learn(list(new))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]

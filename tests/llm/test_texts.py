@@ -51,6 +51,15 @@ def test_word_ids_equal_whole_texts():
     assert own.encode([t.encode() for t in texts]) == [np.array(whole.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
 
 
+@needs_tokenizers
+def test_words_with_other_last_punctuation_are_tokenized_once(monkeypatch):
+    tokenizer = packing.WordTokenizer(f"{TOKENIZERS}/word_bpe_49k.json")
+    given, ids = [], packing._ids
+    monkeypatch.setattr(packing, "_ids", lambda tokenizer, text: given.append(text) or ids(tokenizer, text))
+    tokenizer.encode([b"harbour harbour. harbour,", b"harbour?! <|endoftext|>"])
+    assert b" ".join(given).count(b"harbour") == 1 and b" ".join(given).count(b"<|endoftext|>") == 1
+
+
 def test_piece_lengths_are_powers_of_two():
     for tokens in (1, 7, 4095, 4096, 10_000):
         pieces = packing.piece_lengths(tokens, 4096)
