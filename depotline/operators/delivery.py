page_outputs: add up the order rows once for all pages

Symptom: page_outputs read the stored order fact some 70 times for its 71 tables, and read each written table once more to count its rows.
Evidence: over 303,786 order lines it read 21,017,761 rows in 190 Parquet scans, with 212 exchanges, although most tables only add up the same columns by supplier, product or carrier.
Fix: the order rows are summed once by supplier, by product, and by transit mode and carrier; scorecards, KPI ribbon, action plan and mode figures start from these sums. Stock figures and the monthly freight variance are computed once. Rows are counted while they are written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3290 -> 2720 s, shuffle 8.02 -> 7.89 GB, spill 0.00 -> 0.00 GB, read 13.18 -> 8.51 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 14954 -> 12781 s, shuffle 48.69 -> 48.38 GB, spill 0.32 -> 0.16 GB, read 78.39 -> 50.58 GB, longest task 27 -> 33 s, peak JVM execution memory of a task 705 -> 906 MB; with hot keys, at 1 GB of input CPU 3243 -> 2830 s, shuffle 7.85 -> 7.74 GB, spill 0.00 -> 0.00 GB, read 12.88 -> 8.35 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -19,6 +19,7 @@ from depotline.functions.expr import (
     ratio_or_zero,
     sum_or_zero,
 )
+from depotline.operators.sums import rows_where, with_counts
 from depotline.sources.readers import is_status
 
 
@@ -47,16 +48,18 @@ def totals_and_orders(orders: DataFrame, totals: list[Column], name: str, count:
     return orders.agg(*totals).crossJoin(count.select(F.col("OrderCount").alias(name)))
 
 
-def totals_and_orders_by(rows: DataFrame, keys: list[str], totals: list[Column], name: str, stored: bool) -> DataFrame:
+def totals_and_orders_by(
+    rows: DataFrame, keys: list[str], totals: list[Column], name: str, stored: bool, sums: DataFrame | None = None
+) -> DataFrame:
     """Totals per key with the number of distinct orders as ``name``, over rows without null keys.
 
     Rows that are ``stored`` are cheap to read again: then orders are counted apart, and only keys and OrderIDs move
-    between tasks.  Other rows are computed only once.
+    between tasks.  Other rows are computed only once.  The totals can come from ``sums``, the same rows added up.
     """
     count = F.count_distinct("OrderID").alias(name)
-    if not stored:
+    if sums is None and not stored:
         return rows.groupBy(*keys).agg(*totals, count)
-    return rows.groupBy(*keys).agg(*totals).join(rows.groupBy(*keys).agg(count), keys)
+    return (rows if sums is None else sums).groupBy(*keys).agg(*totals).join(rows.groupBy(*keys).agg(count), keys)
 
 
 def delivery_totals(orders: DataFrame) -> DataFrame:
@@ -109,9 +112,8 @@ def delivery_kpis(orders: DataFrame) -> DataFrame:
 
 def otd_percent(orders: DataFrame) -> DataFrame:
     """One row: OTDPercent over delivered rows (0 without delivered rows)."""
-    return orders.agg(
-        (ratio_or_zero(count_where(is_delivered() & F.col("OnTime")), count_where(is_delivered())) * 100).alias("OTDPercent")
-    )
+    on_time, all_delivered = rows_where(is_delivered() & F.col("OnTime")), rows_where(is_delivered())
+    return with_counts(orders).agg((ratio_or_zero(on_time, all_delivered) * 100).alias("OTDPercent"))
 
 
 def otd_gauge(orders: DataFrame, high: float | None = None, low: float | None = None,

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotline.config import DEFAULT_SETTINGS, Settings
-from depotline.functions.expr import count_where, mean_or_zero, ratio_or_zero, sum_or_zero
+from depotline.functions.expr import ratio_or_zero, sum_or_zero
 from depotline.operators.delivery import is_delivered, ribbon_quality, summary_quality, totals_and_orders
 from depotline.operators.finance import profit_by_product, sales_by_product
 from depotline.operators.inventory import health_status, inventory_kpis
+from depotline.operators.sums import mean_days, rows_where, with_counts
 from depotline.operators.supplier import supplier_scorecard, supplier_summary
 from depotline.plans.facts import VALUE_TYPE
 
@@ -26,13 +27,13 @@ def _order_figures(orders: DataFrame, count: DataFrame | None = None) -> DataFra
         F.coalesce(F.sum("ShippingCost"), F.lit(0)).cast(VALUE_TYPE).alias("freight"),
         F.coalesce(F.sum("Revenue"), F.lit(0)).cast(VALUE_TYPE).alias("revenue"),
         F.coalesce(F.sum("Profit"), F.lit(0)).cast(VALUE_TYPE).alias("profit"),
-        count_where(is_delivered()).alias("delivered"),
-        count_where(is_delivered() & F.col("OnTime")).alias("on_time"),
-        mean_or_zero(F.when(is_delivered(), F.col("LeadTime"))).alias("lead"),
+        rows_where(is_delivered()).alias("delivered"),
+        rows_where(is_delivered() & F.col("OnTime")).alias("on_time"),
+        F.coalesce(mean_days("LeadTime", is_delivered()), F.lit(0.0)).alias("lead"),
         sum_or_zero(received).alias("received"),
         sum_or_zero(F.when(is_delivered(), F.col("DefectQuantity"))).alias("defects"),
     ]
-    return totals_and_orders(orders, totals, "distinct_orders", count)
+    return totals_and_orders(with_counts(orders), totals, "distinct_orders", count)
 
 
 def _otd(c=F.col):
@@ -74,13 +75,17 @@ def executive_summary(
 
 
 def kpi_ribbon(
-    inv: DataFrame, orders: DataFrame, settings: Settings = DEFAULT_SETTINGS, count: DataFrame | None = None
+    inv: DataFrame,
+    orders: DataFrame,
+    settings: Settings = DEFAULT_SETTINGS,
+    count: DataFrame | None = None,
+    stock: DataFrame | None = None,
 ) -> DataFrame:
     """The control tower's eight headline KPIs with deltas to the targets.
 
-    The ``order_count`` of the same orders may be passed in.
+    The ``order_count`` of the same orders may be passed in, which may be ``summed`` then, and the ``inventory_kpis``.
     """
-    stock = inventory_kpis(inv)
+    stock = inventory_kpis(inv) if stock is None else stock
     c = F.col
     figures = _order_figures(orders, count)
     otd = _otd()
@@ -216,14 +221,15 @@ def action_plan(
     settings: Settings = DEFAULT_SETTINGS,
     ribbon: DataFrame | None = None,
     card_b: DataFrame | None = None,
+    stock: DataFrame | None = None,
 ) -> DataFrame:
     """Low stock, stockouts, OTD, lead time, best supplier (scorecard B), quality.
 
-    The KPI ribbon and scorecard B of the same data may be passed in.
+    The KPI ribbon, scorecard B and ``inventory_kpis`` of the same data may be passed in.
     """
     ribbon = kpi_ribbon(inv, orders, settings) if ribbon is None else ribbon
     card_b = supplier_scorecard(orders, "b", settings) if card_b is None else card_b
-    stock = inventory_kpis(inv)
+    stock = inventory_kpis(inv) if stock is None else stock
     best = best_supplier_name(card_b)
     return stock.crossJoin(ribbon.select("OTDPercent", "AvgLeadTime", "QualityRate")).crossJoin(best).select(
         F.col("LowStockProducts").alias("LowStockItems"),

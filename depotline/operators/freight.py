@@ -24,6 +24,7 @@ from depotline.functions.expr import (
     sum_or_zero,
 )
 from depotline.operators.delivery import is_delivered, totals_and_orders, totals_and_orders_by
+from depotline.operators.sums import mean_days, with_counts
 from depotline.plans.ranking import number_small
 
 def _mode_is(mode: str) -> F.Column:
@@ -170,8 +171,8 @@ def freight_by_hub(orders: DataFrame) -> DataFrame:
 
 def freight_by_mode(orders: DataFrame) -> DataFrame:
     """Shipment lines (rows), cost and distance per transit mode."""
-    return _by(orders, "TransitMode").agg(
-        F.count(F.lit(1)).alias("Shipments"),
+    return _by(with_counts(orders), "TransitMode").agg(
+        F.sum("Rows").alias("Shipments"),
         _dsum(F.col("ShippingCost")).alias("TotalShippingCost"),
         _dsum(F.col("DistanceMiles")).alias("TotalDistance"),
     )
@@ -192,14 +193,19 @@ def carrier_freight_ranking(orders: DataFrame, stored: bool = False) -> DataFram
     return ranked.select("Rank", "CarrierName", "Shipments", "FreightCost", "Distance")
 
 
-def mode_efficiency(orders: DataFrame, stored: bool = False) -> DataFrame:
-    """Per mode: distinct orders, cost, distance, transit days, unit costs."""
+def mode_efficiency(orders: DataFrame, stored: bool = False, sums: DataFrame | None = None) -> DataFrame:
+    """Per mode: distinct orders, cost, distance, transit days, unit costs.
+
+    The same order rows ``summed`` by mode may be passed in.
+    """
     totals = [
         _dsum(F.col("ShippingCost")).alias("TotalCost"),
         _dsum(F.col("DistanceMiles")).alias("TotalDistance"),
-        mean("TransitDays").alias("AvgTransitDays"),
+        mean_days("TransitDays").alias("AvgTransitDays"),
     ]
-    grouped = totals_and_orders_by(_with_keys(orders, "TransitMode"), ["TransitMode"], totals, "Shipments", stored)
+    rows = _with_keys(with_counts(orders), "TransitMode")
+    sums = None if sums is None else _with_keys(sums, "TransitMode")
+    grouped = totals_and_orders_by(rows, ["TransitMode"], totals, "Shipments", stored, sums)
     return grouped.select(
         "TransitMode",
         "Shipments",
@@ -214,8 +220,8 @@ def mode_efficiency(orders: DataFrame, stored: bool = False) -> DataFrame:
 def mode_speed_comparison(orders: DataFrame) -> DataFrame:
     """Mean transit days per mode, for modes with any transit time."""
     return (
-        _by(orders, "TransitMode")
-        .agg(mean("TransitDays").alias("AvgTransitDays"))
+        _by(with_counts(orders), "TransitMode")
+        .agg(mean_days("TransitDays").alias("AvgTransitDays"))
         .where(F.col("AvgTransitDays").isNotNull())
     )
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from depotline.config import DEFAULT_SETTINGS, ScorecardPreset, Settings
 from depotline.functions.expr import band, clip, count_where, mean, mean_or_zero, nonzero, ratio_nonzero, ratio_or_zero
 from depotline.operators.delivery import is_delivered, totals_and_orders_by
+from depotline.operators.sums import mean_days, rows_where, with_counts
 from depotline.plans.ranking import number_small
 
 _CLIPPED = {"OTDPercent", "QualityRate", "OrderAccuracy"}
@@ -38,16 +39,16 @@ def supplier_scorecard(orders: DataFrame, preset: str = "a", settings: Settings
     """Weighted supplier score with rank and status band.
 
     ``preset`` 'a' is the logistics page scorecard (with order accuracy),
-    'b' the control tower scorecard.
+    'b' the control tower scorecard.  Order rows ``summed`` by status, punctuality and supplier do as well.
     """
     spec: ScorecardPreset = settings.scorecard_a if preset == "a" else settings.scorecard_b
-    grouped = _supplied(orders).groupBy("SupplierName").agg(
-        F.count(F.lit(1)).alias("Orders"),
+    grouped = _supplied(with_counts(orders)).groupBy("SupplierName").agg(
+        F.sum("Rows").alias("Orders"),
         F.sum("QuantityOrdered").alias("QuantityOrdered"),
         F.sum("QuantityReceived").alias("QuantityReceived"),
         F.sum("DefectQuantity").alias("DefectQuantity"),
-        count_where(F.col("OnTime")).cast("bigint").alias("OnTimeOrders"),
-        mean("LeadTime").alias("AvgLeadTime"),
+        rows_where(F.col("OnTime")).alias("OnTimeOrders"),
+        mean_days("LeadTime").alias("AvgLeadTime"),
         F.sum("ProductCost").cast("double").alias("TotalProcurementCost"),
     )
     c = F.col

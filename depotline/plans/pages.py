@@ -2,9 +2,9 @@
 
 A page job reads the stored facts, which are built once for all pages over the same
 sources, applies its slicer selections (and writes what they leave once), then derives
-the page's headline result and its side outputs.  The executive
-summary, the supplier ranking, the freight figures by mode and carrier and the number
-of distinct orders, which several outputs build on, are written once as well.
+the page's headline result and its side outputs.  What several outputs build on is
+written once as well, for all pages over the same selection: the number of distinct orders, the stock figures, and
+the order rows summed up per supplier, per product, and per transit mode and carrier.
 
 Stock lines are filtered by warehouse, category and product; order rows by
 category and product only (orders carry only their product's primary hub).
@@ -18,14 +18,17 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from depotline.config import DEFAULT_SETTINGS, Settings
 from depotline.operators import delivery, executive, finance, freight, inventory, supplier
 from depotline.operators.selection import select_orders, select_stock
+from depotline.operators.sums import summed
 from depotline.plans import facts
 from depotline.plans.storage import materialize, move_folder, shared_root
 from depotline.sources.readers import Sources
@@ -67,14 +70,50 @@ def _both(src: Sources, sel: Selection, settings: Settings) -> tuple[DataFrame,
         return stock.result(), orders.result()
 
 
+def _shared(src: Sources, sel: Selection, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """A result over the selected order rows, computed once for all outputs and pages that use it."""
+    return src.once((name, sel.category, sel.product), lambda: materialize(build(), f"page_{name}"))
+
+
 def _order_count(src: Sources, sel: Selection, orders: DataFrame) -> DataFrame:
-    """The number of distinct orders, counted once for all figures and pages over the same order rows."""
-    return src.once(("order_count", sel.category, sel.product), lambda: materialize(delivery.order_count(orders), "page_order_count"))
+    """The number of distinct orders."""
+    return _shared(src, sel, "order_count", lambda: delivery.order_count(orders))
+
+
+def _transport(src: Sources, sel: Selection, orders: DataFrame) -> DataFrame:
+    """Order rows summed up per transit mode and carrier, for figures of freight and of all orders."""
+    keys = ["OrderStatus", "OnTime", "TransitMode", "CarrierName"]
+    measures = ["QuantityReceived", "DefectQuantity", "ShippingCost", "DistanceMiles", "Revenue", "Profit", "LeadTime", "TransitDays"]
+    return _shared(src, sel, "transport", lambda: summed(orders, keys, measures))
+
+
+def _suppliers(src: Sources, sel: Selection, orders: DataFrame) -> DataFrame:
+    """Delivered order rows summed up per supplier."""
+    keys = ["OrderStatus", "OnTime", "SupplierName"]
+    measures = ["QuantityOrdered", "QuantityReceived", "DefectQuantity", "ProductCost", "LeadTime"]
+    return _shared(src, sel, "suppliers", lambda: summed(delivery.delivered(orders), keys, measures))
+
+
+def _products(src: Sources, sel: Selection, orders: DataFrame) -> DataFrame:
+    """Delivered order rows summed up per product name and category."""
+    keys, measures = ["OrderStatus", "ProductName", "Category"], ["QuantityReceived", "Revenue", "Profit"]
+    return _shared(src, sel, "products", lambda: summed(delivery.delivered(orders), keys, measures))
 
 
 def _modes(src: Sources, sel: Selection, orders: DataFrame) -> DataFrame:
-    """The efficiency of the transit modes, computed once for all outputs and pages over the same order rows."""
-    return src.once(("modes", sel.category, sel.product), lambda: materialize(freight.mode_efficiency(orders, stored=True), "page_modes"))
+    """The efficiency of the transit modes."""
+    transport = _transport(src, sel, orders)
+    return _shared(src, sel, "modes", lambda: freight.mode_efficiency(orders, sums=transport))
+
+
+def _month_variance(src: Sources, sel: Selection, orders: DataFrame, settings: Settings) -> DataFrame:
+    """Freight per month against its budget."""
+    return _shared(src, sel, "month_variance", lambda: freight.monthly_freight_variance(orders, settings))
+
+
+def _stock_kpis(src: Sources, sel: Selection, stock: DataFrame) -> DataFrame:
+    """The headline stock figures of the selected stock lines, computed once for all outputs and pages."""
+    return src.once(("stock_kpis", sel), lambda: materialize(inventory.inventory_kpis(stock), "page_stock_kpis"))
 
 
 def inventory_analytics_page(src: Sources, sel: Selection = Selection(), settings: Settings = DEFAULT_SETTINGS) -> Page:
@@ -83,7 +122,7 @@ def inventory_analytics_page(src: Sources, sel: Selection = Selection(), setting
     # Receipts need only product and quantity of the orders, which isn't worth storing the whole fact.
     orders = select_orders(facts.order_fact(src), sel.category, sel.product)
     return Page(
-        inventory.inventory_kpis(stock),
+        _stock_kpis(src, sel, stock),
         {
             "stock_by_product": inventory.stock_by_product(stock),
             "inventory_status_distribution": inventory.inventory_status_distribution(stock),
@@ -116,7 +155,8 @@ def executive_logistics_page(
     """Scorecard A with transport KPIs, freight by month/hub/mode, routes, hub map, mode advice and drill-down."""
     orders = _orders(src, sel, settings)
     hubs = src.hubs()
-    card_a = supplier.supplier_scorecard(orders, "a", settings)
+    transport = _transport(src, sel, orders)
+    card_a = supplier.supplier_scorecard(_suppliers(src, sel, orders), "a", settings)
     return Page(
         card_a,
         {
@@ -124,13 +164,13 @@ def executive_logistics_page(
             "transport_kpis": freight.transport_kpis(orders, settings, _order_count(src, sel, orders)),
             "monthly_freight": freight.monthly_freight(orders),
             "freight_by_hub": freight.freight_by_hub(orders),
-            "freight_by_mode": freight.freight_by_mode(orders),
+            "freight_by_mode": freight.freight_by_mode(transport),
             "route_performance": freight.route_performance(orders, settings),
             "hub_map_inner": freight.hub_map(orders, hubs, "inner", settings),
             "air_vs_road": freight.air_vs_road(orders),
             "mode_recommendation_by_category": freight.mode_recommendation_by_category(orders),
-            "otd_gauge": delivery.otd_gauge(orders, settings=settings),
-            "monthly_freight_variance": freight.monthly_freight_variance(orders, settings),
+            "otd_gauge": delivery.otd_gauge(transport, settings=settings),
+            "monthly_freight_variance": _month_variance(src, sel, orders, settings),
             "freight_variance_total": freight.freight_variance_total(orders, settings),
             "shipment_inspector": delivery.shipment_inspector(orders, "logistics", settings),
         },
@@ -180,13 +220,14 @@ def executive_summary_page(src: Sources, sel: Selection = Selection(), settings:
 def control_tower_page(src: Sources, sel: Selection = Selection(), settings: Settings = DEFAULT_SETTINGS) -> Page:
     """KPI ribbon with product, category, stock, supplier, freight and drill-down outputs and the action plan."""
     stock, orders = _both(src, sel, settings)
-    ribbon = executive.kpi_ribbon(stock, orders, settings, _order_count(src, sel, orders))
-    card_b = supplier.supplier_scorecard(orders, "b", settings)
+    transport, products, stock_kpis = _transport(src, sel, orders), _products(src, sel, orders), _stock_kpis(src, sel, stock)
+    ribbon = executive.kpi_ribbon(stock, transport, settings, _order_count(src, sel, orders), stock_kpis)
+    card_b = supplier.supplier_scorecard(_suppliers(src, sel, orders), "b", settings)
     return Page(
         ribbon,
         {
-            "product_performance": finance.product_performance(orders),
-            "category_financials": finance.category_financials(orders),
+            "product_performance": finance.product_performance(products),
+            "category_financials": finance.category_financials(products),
             "sla_benchmark": executive.sla_benchmark(ribbon, settings),
             "replenishment_list": inventory.replenishment_list(stock, 5),
             "warehouse_value": inventory.warehouse_value(stock),
@@ -195,12 +236,12 @@ def control_tower_page(src: Sources, sel: Selection = Selection(), settings: Set
             "supplier_scorecard_b": card_b,
             "supplier_rates_long": supplier.supplier_rates_long(card_b),
             "mode_efficiency": _modes(src, sel, orders),
-            "mode_speed_comparison": freight.mode_speed_comparison(orders),
-            "monthly_freight_variance": freight.monthly_freight_variance(orders, settings),
+            "mode_speed_comparison": freight.mode_speed_comparison(transport),
+            "monthly_freight_variance": _month_variance(src, sel, orders, settings),
             "hub_map_filled": freight.hub_map(orders, src.hubs(), "filled", settings),
             "carrier_mode_recommendation": freight.carrier_mode_recommendation(orders, settings),
             "shipment_inspector": delivery.shipment_inspector(orders, "tower", settings),
-            "action_plan": executive.action_plan(stock, orders, settings, ribbon=ribbon, card_b=card_b),
+            "action_plan": executive.action_plan(stock, orders, settings, ribbon, card_b, stock_kpis),
         },
     )
 
@@ -269,8 +310,9 @@ def publish_pages(src: Sources, out_dir: str, sel: Selection = Selection(), sett
     def write(item: tuple[str, str, DataFrame]) -> tuple[str, str, str, int]:
         page, output, rows = item
         path = os.path.join(staging, page, output)
-        rows.write.option("compression", "zstd").parquet(path)
-        return page, output, f"{page}/{output}", spark.read.parquet(path).count()
+        counted = Observation()
+        rows.observe(counted, F.count(F.lit(1)).alias("n")).write.option("compression", "zstd").parquet(path)
+        return page, output, f"{page}/{output}", counted.get["n"]
 
     _both(src, sel, settings)  # stored before the first page asks for them
     tables = []

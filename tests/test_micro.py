@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from depotline.operators import delivery, executive, finance, freight, inventory, supplier
+from depotline.operators.sums import summed
 from depotline.plans import facts
 from depotline.sources import schemas
 from depotline.sources.readers import typed_inventory, typed_orders, typed_products, typed_shipments
@@ -152,6 +153,33 @@ def test_scorecard_equal_lead_times(orders):
     assert card.SpeedScore == 100.0 and card.CostScore == 100.0 and card.Rank == 1
 
 
+QUANTITIES = ["QuantityOrdered", "QuantityReceived", "DefectQuantity"]
+MONEY = ["ShippingCost", "DistanceMiles", "Revenue", "ProductCost", "Profit"]
+
+
+@pytest.mark.parametrize("kept", ["true", "SupplierName = 'S2'", "OrderStatus = 'Cancelled'", "false"])
+def test_summed_rows_give_the_same_reports(orders, stock, kept):
+    """Rows with null keys, repeated rows and days that nobody knows count as before."""
+    rows = orders.unionByName(orders.where("OrderID in ('O1', 'O5', 'O6')")).where(kept)
+    count = delivery.order_count(rows)
+    sums = lambda *keys: summed(rows, ["OrderStatus", "OnTime", *keys], [*QUANTITIES, *MONEY, "LeadTime", "TransitDays"])
+    transport, products, suppliers = sums("TransitMode", "CarrierName"), sums("ProductName", "Category"), sums("SupplierName")
+    reports = {
+        "scorecard a": (supplier.supplier_scorecard(rows, "a"), supplier.supplier_scorecard(suppliers, "a")),
+        "scorecard b": (supplier.supplier_scorecard(rows, "b"), supplier.supplier_scorecard(suppliers, "b")),
+        "gauge": (delivery.otd_gauge(rows), delivery.otd_gauge(transport)),
+        "modes": (freight.freight_by_mode(rows), freight.freight_by_mode(transport)),
+        "speed": (freight.mode_speed_comparison(rows), freight.mode_speed_comparison(transport)),
+        "efficiency": (freight.mode_efficiency(rows), freight.mode_efficiency(rows, sums=transport)),
+        "ribbon": (executive.kpi_ribbon(stock, rows), executive.kpi_ribbon(stock, transport, count=count)),
+        "products": (finance.product_performance(rows), finance.product_performance(products)),
+        "categories": (finance.category_financials(rows), finance.category_financials(products)),
+    }
+    for name, (apart, shared) in reports.items():
+        assert shared.dtypes == apart.dtypes, name
+        assert sorted(map(str, shared.collect())) == sorted(map(str, apart.collect())), name
+
+
 def test_empty_inputs(spark, orders, stock):
     none_orders, none_stock = orders.limit(0), stock.limit(0)
     k = delivery.delivery_kpis(none_orders).first()

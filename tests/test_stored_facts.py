@@ -82,6 +82,13 @@ def test_outputs_of_a_page_share_the_count_of_orders(spark, tables):
         assert "count(distinct" not in page.outputs[output]._jdf.queryExecution().optimizedPlan().toString(), output
 
 
+def test_outputs_of_the_tower_share_the_sums_of_the_order_rows(spark, tables):
+    page = pages.control_tower_page(Sources(spark, tables))
+    shared = ["sla_benchmark", "category_financials", "supplier_scorecard_b", "supplier_rates_long", "mode_speed_comparison", "action_plan"]
+    for name, rows in [("kpi_ribbon", page.headline), *((name, page.outputs[name]) for name in shared)]:
+        assert not [file for file in rows.inputFiles() if "_fact-" in file], name
+
+
 def test_an_unfinished_fact_is_not_used(spark, tables):
     def fail():
         raise RuntimeError("stopped")
