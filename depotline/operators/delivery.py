executive_summary_page: take the summaries from shared sums

Symptom: executive_summary_page went over all order rows 24 times for its summaries, rankings and lists.
Evidence: over 3,038,371 order lines it read 82,393,716 rows; sales, profit, supplier, freight and delivery figures each scanned the stored order fact themselves.
Fix: these figures now start from the order rows summed once by supplier, by product, and by transit mode and carrier. Only counts of distinct orders and the order detail still read the fact. Stock figures are computed once for the summary, the health label and the insight.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2159 -> 1848 s, shuffle 7.03 -> 7.00 GB, spill 0.00 -> 0.00 GB, read 5.07 -> 3.05 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 9333 -> 8264 s, shuffle 43.39 -> 43.29 GB, spill 0.00 -> 0.00 GB, read 30.30 -> 18.23 GB, longest task 28 -> 29 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1826 -> 1987 s, shuffle 6.91 -> 6.88 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 2.97 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -133,9 +133,9 @@ def otd_gauge(orders: DataFrame, high: float | None = None, low: float | None =
 
 def delivery_reliability(orders: DataFrame) -> DataFrame:
     """Two rows: delivered rows on time, and the other delivered rows."""
-    counts = orders.agg(
-        count_where(is_delivered() & F.col("OnTime")).alias("on_time"),
-        count_where(is_delivered() & ~F.col("OnTime")).alias("late"),
+    counts = with_counts(orders).agg(
+        rows_where(is_delivered() & F.col("OnTime")).alias("on_time"),
+        rows_where(is_delivered() & ~F.col("OnTime")).alias("late"),
     )
     return counts.select(
         F.inline(

@@ -41,15 +41,20 @@ def _otd(c=F.col):
 
 
 def executive_summary(
-    inv: DataFrame, orders: DataFrame, suppliers: DataFrame | None = None, count: DataFrame | None = None
+    inv: DataFrame,
+    orders: DataFrame,
+    suppliers: DataFrame | None = None,
+    count: DataFrame | None = None,
+    stock: DataFrame | None = None,
 ) -> DataFrame:
     """Stock value and alerts, orders, OTD, delivery days, quality, freight,
     supplier OTD (plain mean over suppliers) and supplier count.
 
     ``suppliers`` and ``count`` are the supplier summary and the ``order_count`` of
-    the same orders, when already computed.
+    the same orders, when already computed; with both, the orders may be ``summed``.
+    ``stock`` are the ``inventory_kpis`` of the same stock lines.
     """
-    stock = inventory_kpis(inv)
+    stock = inventory_kpis(inv) if stock is None else stock
     figures = _order_figures(orders, count)
     ranking = supplier_summary(orders) if suppliers is None else suppliers
     suppliers = ranking.agg(
@@ -285,7 +290,7 @@ def top_performers(
 ) -> DataFrame:
     """Best seller, top profit product and best supplier of each scorecard.
 
-    Scorecards already computed for the same orders may be passed in.
+    Scorecards already computed for the same orders may be passed in; with both, the orders may be ``summed``.
     """
     parts = [
         _leader(sales_by_product(orders), "Best seller", "ProductName", "QuantityReceived"),

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotline.functions.expr import mean_or_zero, sum_or_zero
+from depotline.functions.expr import sum_or_zero
 from depotline.operators.delivery import is_delivered, totals_and_orders
+from depotline.operators.sums import mean_days, with_counts
 from depotline.plans.facts import VALUE_TYPE
 from depotline.plans.ranking import number_rows
 
@@ -19,15 +20,15 @@ from depotline.plans.ranking import number_rows
 def financial_kpis(orders: DataFrame, count: DataFrame | None = None) -> DataFrame:
     """Units sold, revenue, profit, distinct orders, average delivery time.
 
-    The ``order_count`` of the same orders may be passed in.
+    The ``order_count`` of the same orders may be passed in, which may be ``summed`` then.
     """
     totals = [
         sum_or_zero(F.when(is_delivered(), F.col("QuantityReceived"))).alias("GadgetsSold"),
         sum_or_zero("Revenue", VALUE_TYPE).cast(VALUE_TYPE).alias("Revenue"),
         sum_or_zero("Profit", VALUE_TYPE).cast(VALUE_TYPE).alias("Profit"),
-        mean_or_zero(F.when(is_delivered(), F.col("LeadTime"))).alias("AvgDeliveryTime"),
+        F.coalesce(mean_days("LeadTime", is_delivered()), F.lit(0.0)).alias("AvgDeliveryTime"),
     ]
-    kpis = totals_and_orders(orders, totals, "Orders", count)
+    kpis = totals_and_orders(with_counts(orders), totals, "Orders", count)
     return kpis.select("GadgetsSold", "Revenue", "Profit", "Orders", "AvgDeliveryTime")
 
 

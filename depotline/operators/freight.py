@@ -186,9 +186,11 @@ def mode_freight_ranking(orders: DataFrame, modes: DataFrame | None = None) -> D
     return ranked.select("Rank", "TransitMode", "Shipments", "FreightCost")
 
 
-def carrier_freight_ranking(orders: DataFrame, stored: bool = False) -> DataFrame:
+def carrier_freight_ranking(orders: DataFrame, stored: bool = False, sums: DataFrame | None = None) -> DataFrame:
+    """Carriers by freight cost; the same order rows ``summed`` by carrier may be passed in."""
     totals = [_dsum(F.col("ShippingCost")).alias("FreightCost"), _dsum(F.col("DistanceMiles")).alias("Distance")]
-    grouped = totals_and_orders_by(_with_keys(orders, "CarrierName"), ["CarrierName"], totals, "Shipments", stored)
+    sums = None if sums is None else _with_keys(sums, "CarrierName")
+    grouped = totals_and_orders_by(_with_keys(orders, "CarrierName"), ["CarrierName"], totals, "Shipments", stored, sums)
     ranked = number_small(grouped, [F.col("FreightCost").desc(), F.col("CarrierName").asc()], "Rank")
     return ranked.select("Rank", "CarrierName", "Shipments", "FreightCost", "Distance")
 
@@ -226,11 +228,15 @@ def mode_speed_comparison(orders: DataFrame) -> DataFrame:
     )
 
 
-def carrier_mode_cost(orders: DataFrame, stored: bool = False) -> DataFrame:
-    """Per (mode, carrier): distinct orders, total and mean cost, ranked."""
+def carrier_mode_cost(orders: DataFrame, stored: bool = False, sums: DataFrame | None = None) -> DataFrame:
+    """Per (mode, carrier): distinct orders, total and mean cost, ranked.
+
+    The same order rows ``summed`` by mode and carrier may be passed in.
+    """
     keys = ["TransitMode", "CarrierName"]
-    totals = [F.sum(F.col("ShippingCost")).alias("cost"), F.count(F.lit(1)).alias("rows")]
-    grouped = totals_and_orders_by(_with_keys(orders, *keys), keys, totals, "Shipments", stored)
+    totals = [F.sum(F.col("ShippingCost")).alias("cost"), F.sum("Rows").alias("rows")]
+    sums = None if sums is None else _with_keys(sums, *keys)
+    grouped = totals_and_orders_by(_with_keys(with_counts(orders), *keys), keys, totals, "Shipments", stored, sums)
     shaped = grouped.select(
         "TransitMode",
         "CarrierName",

@@ -52,9 +52,12 @@ def health_status(stockouts, low) -> F.Column:
     )
 
 
-def inventory_health(inv: DataFrame) -> DataFrame:
-    """One overall label: Critical, Needs Attention or Healthy."""
-    k = inventory_kpis(inv)
+def inventory_health(inv: DataFrame, kpis: DataFrame | None = None) -> DataFrame:
+    """One overall label: Critical, Needs Attention or Healthy.
+
+    The ``inventory_kpis`` of the same lines may be passed in.
+    """
+    k = inventory_kpis(inv) if kpis is None else kpis
     return k.select(
         health_status(F.col("Stockouts"), F.col("LowStockProducts")).alias("Status"),
         "Stockouts",
@@ -62,9 +65,12 @@ def inventory_health(inv: DataFrame) -> DataFrame:
     )
 
 
-def inventory_insight(inv: DataFrame) -> DataFrame:
-    """Health level, the number of products behind it and a message."""
-    h = inventory_health(inv)
+def inventory_insight(inv: DataFrame, kpis: DataFrame | None = None) -> DataFrame:
+    """Health level, the number of products behind it and a message.
+
+    The ``inventory_kpis`` of the same lines may be passed in.
+    """
+    h = inventory_health(inv, kpis)
     level = F.col("Status")
     return h.select(
         level.alias("Level"),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotline.config import DEFAULT_SETTINGS, ScorecardPreset, Settings
-from depotline.functions.expr import band, clip, count_where, mean, mean_or_zero, nonzero, ratio_nonzero, ratio_or_zero
+from depotline.functions.expr import band, clip, nonzero, ratio_nonzero, ratio_or_zero
 from depotline.operators.delivery import is_delivered, totals_and_orders_by
 from depotline.operators.sums import mean_days, rows_where, with_counts
 from depotline.plans.ranking import number_small
@@ -87,15 +87,19 @@ def supplier_scorecard(orders: DataFrame, preset: str = "a", settings: Settings
     return ranked.select(*cols)
 
 
-def supplier_summary(orders: DataFrame, stored: bool = False) -> DataFrame:
-    """Per supplier: distinct orders, on-time orders and rate, days, defects."""
+def supplier_summary(orders: DataFrame, stored: bool = False, sums: DataFrame | None = None) -> DataFrame:
+    """Per supplier: distinct orders, on-time orders and rate, days, defects.
+
+    The same order rows ``summed`` by status, punctuality and supplier may be passed in.
+    """
     totals = [
-        count_where(F.col("OnTime")).cast("bigint").alias("OnTimeOrders"),
-        mean("LeadTime").alias("AverageDeliveryTime"),
+        rows_where(F.col("OnTime")).alias("OnTimeOrders"),
+        mean_days("LeadTime").alias("AverageDeliveryTime"),
         F.sum("QuantityReceived").alias("QuantityReceived"),
         F.sum("DefectQuantity").alias("Defects"),
     ]
-    grouped = totals_and_orders_by(_supplied(orders), ["SupplierName"], totals, "TotalOrders", stored)
+    sums = None if sums is None else _supplied(sums)
+    grouped = totals_and_orders_by(_supplied(with_counts(orders)), ["SupplierName"], totals, "TotalOrders", stored, sums)
     c = F.col
     shaped = grouped.select(
         "SupplierName",
@@ -117,12 +121,12 @@ def supplier_summary(orders: DataFrame, stored: bool = False) -> DataFrame:
 
 def supplier_kpis(orders: DataFrame) -> DataFrame:
     """Active suppliers, lead time, OTD % and delayed orders (delivered rows)."""
-    d = orders.where(is_delivered())
+    d = with_counts(orders).where(is_delivered())
     return d.agg(
         F.count_distinct("SupplierName").alias("ActiveSuppliers"),
-        mean_or_zero("LeadTime").alias("AvgLeadTime"),
-        (ratio_or_zero(count_where(F.col("OnTime")), F.count(F.lit(1))) * 100).alias("OTDPercent"),
-        count_where(~F.col("OnTime")).cast("bigint").alias("DelayedOrders"),
+        F.coalesce(mean_days("LeadTime"), F.lit(0.0)).alias("AvgLeadTime"),
+        (ratio_or_zero(rows_where(F.col("OnTime")), F.sum("Rows")) * 100).alias("OTDPercent"),
+        rows_where(~F.col("OnTime")).alias("DelayedOrders"),
     )
 
 

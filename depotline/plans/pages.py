@@ -180,35 +180,37 @@ def executive_logistics_page(
 def executive_summary_page(src: Sources, sel: Selection = Selection(), settings: Settings = DEFAULT_SETTINGS) -> Page:
     """Executive summary with financial, stock, supplier and freight summaries, targets, risks and detail."""
     stock, orders = _both(src, sel, settings)
-    ranking = materialize(supplier.supplier_summary(orders, stored=True), "page_supplier_ranking")
-    count, modes = _order_count(src, sel, orders), _modes(src, sel, orders)
-    pairs = materialize(freight.carrier_mode_cost(orders, stored=True), "page_carrier_modes")
-    summary = materialize(executive.executive_summary(stock, orders, ranking, count), "page_summary")
+    transport, suppliers, products = _transport(src, sel, orders), _suppliers(src, sel, orders), _products(src, sel, orders)
+    count, modes, stock_kpis = _order_count(src, sel, orders), _modes(src, sel, orders), _stock_kpis(src, sel, stock)
+    ranking = materialize(supplier.supplier_summary(orders, sums=suppliers), "page_supplier_ranking")
+    pairs = materialize(freight.carrier_mode_cost(orders, sums=transport), "page_carrier_modes")
+    summary = materialize(executive.executive_summary(stock, transport, ranking, count, stock_kpis), "page_summary")
+    card_a, card_b = (supplier.supplier_scorecard(suppliers, preset, settings) for preset in "ab")
     return Page(
         summary,
         {
-            "financial_kpis": finance.financial_kpis(orders, count),
-            "inventory_health": inventory.inventory_health(stock),
-            "sales_by_product": finance.sales_by_product(orders),
-            "profit_by_product": finance.profit_by_product(orders),
-            "top_performers": executive.top_performers(orders, settings),
+            "financial_kpis": finance.financial_kpis(transport, count),
+            "inventory_health": inventory.inventory_health(stock, stock_kpis),
+            "sales_by_product": finance.sales_by_product(products),
+            "profit_by_product": finance.profit_by_product(products),
+            "top_performers": executive.top_performers(products, settings, card_a, card_b),
             "warehouse_inventory": inventory.warehouse_inventory(stock),
             "replenishment_list": inventory.replenishment_list(stock, 10),
             "low_stock_alerts": inventory.low_stock_alerts(stock, 10),
             "supplier_summary": ranking,
-            "supplier_kpis": supplier.supplier_kpis(orders),
+            "supplier_kpis": supplier.supplier_kpis(suppliers),
             "best_and_worst_supplier": supplier.best_and_worst_supplier(ranking),
-            "delivery_reliability": delivery.delivery_reliability(orders),
-            "freight_summary": freight.freight_summary(orders, count),
+            "delivery_reliability": delivery.delivery_reliability(transport),
+            "freight_summary": freight.freight_summary(transport, count),
             "mode_freight_ranking": freight.mode_freight_ranking(orders, modes),
-            "carrier_freight_ranking": freight.carrier_freight_ranking(orders, stored=True),
+            "carrier_freight_ranking": freight.carrier_freight_ranking(orders, sums=transport),
             "mode_efficiency": modes,
-            "mode_speed_comparison": freight.mode_speed_comparison(orders),
+            "mode_speed_comparison": freight.mode_speed_comparison(transport),
             "carrier_mode_cost": pairs,
             "freight_extremes": freight.freight_extremes(orders, modes, pairs),
-            "inventory_insight": inventory.inventory_insight(stock),
-            "category_sales": finance.category_sales(orders),
-            "category_profit": finance.category_profit(orders),
+            "inventory_insight": inventory.inventory_insight(stock, stock_kpis),
+            "category_sales": finance.category_sales(products),
+            "category_profit": finance.category_profit(products),
             "executive_detail": finance.executive_detail(orders),
             "performance_vs_target": executive.performance_vs_target(summary, settings),
             "risk_summary": executive.risk_summary(summary, settings),

@@ -174,6 +174,16 @@ def test_summed_rows_give_the_same_reports(orders, stock, kept):
         "ribbon": (executive.kpi_ribbon(stock, rows), executive.kpi_ribbon(stock, transport, count=count)),
         "products": (finance.product_performance(rows), finance.product_performance(products)),
         "categories": (finance.category_financials(rows), finance.category_financials(products)),
+        "finance": (finance.financial_kpis(rows), finance.financial_kpis(transport, count)),
+        "sales": (finance.sales_by_product(rows), finance.sales_by_product(products)),
+        "profit": (finance.profit_by_product(rows), finance.profit_by_product(products)),
+        "category sales": (finance.category_sales(rows), finance.category_sales(products)),
+        "reliability": (delivery.delivery_reliability(rows), delivery.delivery_reliability(transport)),
+        "suppliers": (supplier.supplier_kpis(rows), supplier.supplier_kpis(suppliers)),
+        "ranking": (supplier.supplier_summary(rows), supplier.supplier_summary(rows, sums=suppliers)),
+        "freight": (freight.freight_summary(rows), freight.freight_summary(transport, count)),
+        "carriers": (freight.carrier_freight_ranking(rows), freight.carrier_freight_ranking(rows, sums=transport)),
+        "pairs": (freight.carrier_mode_cost(rows), freight.carrier_mode_cost(rows, sums=transport)),
     }
     for name, (apart, shared) in reports.items():
         assert shared.dtypes == apart.dtypes, name

@@ -82,6 +82,12 @@ def test_outputs_of_a_page_share_the_count_of_orders(spark, tables):
         assert "count(distinct" not in page.outputs[output]._jdf.queryExecution().optimizedPlan().toString(), output
 
 
+def test_outputs_of_the_executive_page_share_the_sums_of_the_order_rows(spark, tables):
+    page = pages.executive_summary_page(Sources(spark, tables))
+    reading = {name for name, rows in page.outputs.items() if [file for file in rows.inputFiles() if "/order_fact-" in file]}
+    assert reading == {"carrier_freight_ranking", "executive_detail"}
+
+
 def test_outputs_of_the_tower_share_the_sums_of_the_order_rows(spark, tables):
     page = pages.control_tower_page(Sources(spark, tables))
     shared = ["sla_benchmark", "category_financials", "supplier_scorecard_b", "supplier_rates_long", "mode_speed_comparison", "action_plan"]
