@@ -6,5 +6,6 @@
 * :mod:`.freight` – freight cost, modes, carriers, routes and hubs
 * :mod:`.supplier` – supplier scorecards and summaries
 * :mod:`.executive` – one-row summaries, targets, risks and leaders
+* :mod:`.sums` – order rows added up once for many reports
 * :mod:`.selection` – slicer selections, slicer choices and drill-down
 """
